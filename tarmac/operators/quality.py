@@ -101,6 +101,15 @@ def _text_columns(df: DataFrame, table_name: str):
     return [f.name for f in df.schema.fields if isinstance(f.dataType, T.StringType) and f.name not in skip]
 
 
+def rule_conditions(df: DataFrame, table_name: str) -> list:
+    """(column, rule, violating condition) for every declared rule of one table."""
+    checks = [(c, "not_null", F.col(c).isNull()) for c in REQUIRED_COLUMNS.get(table_name, [])]
+    for c in _text_columns(df, table_name):
+        width = DATE_KEY_WIDTH if c == "FLIGHTDATE" else TEXT_WIDTH
+        checks.append((c, "max_length", F.length(F.col(c)) > width))
+    return checks
+
+
 def column_rule_checks(df: DataFrame, table_name: str) -> DataFrame:
     """Violations of the declared rules of one table, zero counts included.
 
@@ -109,10 +118,7 @@ def column_rule_checks(df: DataFrame, table_name: str) -> DataFrame:
     columns are time-typed in the declared schema and are not checked.
     All checks are computed in a single aggregate over one scan.
     """
-    checks = [(c, "not_null", F.col(c).isNull()) for c in REQUIRED_COLUMNS.get(table_name, [])]
-    for c in _text_columns(df, table_name):
-        width = DATE_KEY_WIDTH if c == "FLIGHTDATE" else TEXT_WIDTH
-        checks.append((c, "max_length", F.length(F.col(c)) > width))
+    checks = rule_conditions(df, table_name)
     wide = df.agg(*[F.count_if(F.coalesce(cond, F.lit(False))).alias(f"q{i}") for i, (_, _, cond) in enumerate(checks)])
     return wide.select(F.inline(F.array(*[
         F.struct(F.lit(table_name).alias("table_name"), F.lit(c).alias("column_name"),

@@ -13,6 +13,9 @@ disk, HDFS or an object store.
 
 from __future__ import annotations
 
+import hashlib
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
 SUCCESS_MARKER = "_SUCCESS"
@@ -25,6 +28,15 @@ def warehouse_root(spark: SparkSession, namespace: str = "tarmac") -> str:
     return root.rstrip("/") + "/" + namespace
 
 
+def job_root(spark: SparkSession, source_folder: str, job: str) -> str:
+    """Where a job over ``source_folder`` keeps its tables: one namespace per input and job.
+
+    Separate inputs never see each other's tables, ledgers or snapshots.
+    """
+    digest = hashlib.sha1(os.path.abspath(source_folder).encode("utf-8")).hexdigest()[:12]
+    return warehouse_root(spark, f"tarmac_{digest}") + "/" + job
+
+
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
@@ -51,23 +63,36 @@ def current_version_path(spark: SparkSession, root: str, name: str) -> str | Non
     return committed[-1] if committed else None
 
 
-def replace_table(df: DataFrame, root: str, name: str, partition_by: list | None = None) -> str:
+def replace_table(df: DataFrame, root: str, name: str, partition_by: list | None = None,
+                  sidecars: dict | None = None) -> str:
     """Write ``df`` as the next version of table ``name`` under ``root`` and return its path.
 
     The write is one Spark job; the version becomes current only when the job
     commits. The new number is above every existing folder, committed or not,
     so an interrupted attempt is never reused or overwritten.
+
+    ``sidecars`` maps names to small frames stored inside the version as hidden
+    ``_<name>`` folders (Spark skips them when reading the table). They are
+    written first, so the table's commit marker covers them too: a reader sees
+    either the table together with its sidecars or neither.
     """
     existing = _versions(df.sparkSession, f"{root}/{name}")
     number = (existing[-1][0] + 1) if existing else 1
     path = f"{root}/{name}/{VERSION_PREFIX}{number:08d}"
-    writer = df.write.mode("errorifexists")
+    for key, side in (sidecars or {}).items():
+        side.write.mode("errorifexists").parquet(f"{path}/_{key}")
+    writer = df.write.mode("append" if sidecars else "errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
     return path
 
 
+def read_sidecar(spark: SparkSession, version_path: str, key: str) -> DataFrame:
+    """A sidecar frame stored with a table version by ``replace_table``."""
+    return spark.read.parquet(f"{version_path}/_{key}")
+
+
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame | None:
     """The current version of table ``name``, or None if it was never written."""
     path = current_version_path(spark, root, name)
