@@ -116,12 +116,25 @@ def taxiin_clock(c) -> Column:
     return F.when(n.isNotNull(), seconds_to_clock(n))
 
 
+def is_script_true(c) -> Column:
+    """Ignoring case, the spelling is 1, T or TRUE (untrimmed).
+
+    Case is folded with ``lower``: for these spellings it decides exactly as
+    upper-casing would, and Spark evaluates it far faster in a list test.
+    """
+    return F.lower(_col(c)).isin(*[v.lower() for v in SCRIPT_TRUE_FLAGS])
+
+
+def is_script_false(c) -> Column:
+    """Ignoring case, the spelling is 0, F or FALSE (untrimmed)."""
+    return F.lower(_col(c)).isin(*[v.lower() for v in SCRIPT_FALSE_FLAGS])
+
+
 def normalize_flag(c) -> Column:
     """Script rule: ignoring case, 1/T/TRUE give 1 and 0/F/FALSE give 0; else null."""
-    u = F.upper(_col(c))
     return (
-        F.when(u.isin(*SCRIPT_TRUE_FLAGS), F.lit(1))
-        .when(u.isin(*SCRIPT_FALSE_FLAGS), F.lit(0))
+        F.when(is_script_true(c), F.lit(1))
+        .when(is_script_false(c), F.lit(0))
         .cast("int")
     )
 

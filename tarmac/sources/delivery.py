@@ -91,12 +91,15 @@ def judge_lines(lines: DataFrame) -> DataFrame:
     line = strip_carriage_return(F.col("txt"))
     staged = lines.select(*lines.columns, line.alias("line"))
     fields = F.transform(split_fields(F.col("line")), decode_field)
+    kind = (F.when(F.col("line_no") == 1, F.lit("header"))
+            .when(F.col("line") == "", F.lit("empty"))
+            .otherwise(F.lit("data")))
+    # The decoded array is produced by a one-row generator: later expressions
+    # then read it as a column instead of the optimizer inlining the split into
+    # each of the 31 field references, where it would run once per reference.
     staged = staged.select(
-        "*",
-        F.when(F.col("line_no") == 1, F.lit("header"))
-        .when(F.col("line") == "", F.lit("empty"))
-        .otherwise(F.lit("data")).alias("kind"),
-        fields.alias("values"),
+        *staged.columns,
+        F.inline(F.array(F.struct(kind.alias("kind"), fields.alias("values")))),
     )
     date_text = F.get(F.col("values"), 1)
     number_texts = [F.get(F.col("values"), STAGING_COLUMNS.index(c)) for c in STAGING_NUMBERS]

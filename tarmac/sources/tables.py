@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 FLIGHT_RECORDS = "flight_records"
 FLIGHT_LINES = "flight_lines"
@@ -20,14 +21,30 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, name))
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan over all cores when it yields fewer partitions than there are cores.
+
+    A table stored as a few large, unsplittable pieces (one row group, one
+    gzip file) would otherwise be cleaned by a handful of tasks. A large table
+    already scans as many partitions as the cluster has cores and is returned
+    untouched, so this never adds a shuffle at scale.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        # Hashing a per-row id spreads rows evenly without the sort that a
+        # round-robin repartition performs to stay deterministic on retries.
+        return df.repartition(cores, F.monotonically_increasing_id())
+    return df
+
+
 def read_flight_records(spark: SparkSession, folder: str) -> DataFrame:
     """Staged flights: the 31 typed columns as a bulk load produced them."""
-    return read_table(spark, folder, FLIGHT_RECORDS)
+    return spread(read_table(spark, folder, FLIGHT_RECORDS))
 
 
 def read_flight_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Raw delivery lines: file_name, line_no, received_at, txt."""
-    return read_table(spark, folder, FLIGHT_LINES)
+    return spread(read_table(spark, folder, FLIGHT_LINES))
 
 
 def read_airport_geo_table(spark: SparkSession, folder: str) -> DataFrame:

@@ -215,7 +215,7 @@ def start_running_airline_counts(lines: DataFrame, root: str, checkpoint: str,
     good = D.well_formed_lines(D.judge_lines(lines))
     counts = good.groupBy("AIRLINECODE").agg(
         F.count(F.lit(1)).alias("flights"),
-        F.count_if(F.coalesce(F.upper("CANCELLED").isin(*C.SCRIPT_TRUE_FLAGS), F.lit(False))).alias("cancelled"),
+        F.count_if(F.coalesce(C.is_script_true("CANCELLED"), F.lit(False))).alias("cancelled"),
         F.count_if(F.coalesce(F.col("DEPDELAY") > C.LATE_MINUTES, F.lit(False))).alias("late_departures"),
     )
     return _start_complete(counts, root, "airline_totals", checkpoint, available_now)
