@@ -47,6 +47,20 @@ def airport_tuples(raw: DataFrame) -> DataFrame:
     return raw.select(F.inline(F.array(role_struct("origin"), role_struct("dest"))))
 
 
+def airports_by_role(raw: DataFrame, role: str) -> DataFrame:
+    """One role's distinct raw airport tuples with the name cleaned; spellings that clean
+    to the same text leave identical rows (``airport_dim`` removes them)."""
+    code, name, city, state, state_name = _ROLE_COLUMNS[role]
+    return raw.select(code, name, city, state, state_name).distinct().select(
+        F.col(code).alias("AIRPORTCODE"), C.clean_airport_name(name).alias("AIRPORTNAME"),
+        F.col(city).alias("CITYNAME"), F.col(state).alias("STATE"), F.col(state_name).alias("STATENAME"))
+
+
+def union_airport_roles(origins: DataFrame, dests: DataFrame) -> DataFrame:
+    """Both roles stacked, duplicates kept."""
+    return origins.unionByName(dests)
+
+
 def airport_dim(raw: DataFrame) -> DataFrame:
     """Every airport seen as an origin or destination, one row per distinct cleaned tuple.
 

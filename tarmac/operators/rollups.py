@@ -102,12 +102,17 @@ def flights_per_airport(spark: SparkSession, folder: str) -> DataFrame:
     return roles.groupBy("role", "airport_code").agg(F.sum("w").cast("bigint").alias("flights"))
 
 
+def measure_totals(weighted: DataFrame, dims: list) -> DataFrame:
+    """View row count and the sums of the view's measures and flags by any fact columns."""
+    aggs = [F.sum(WEIGHT).cast("bigint").alias("FLIGHTS")]
+    aggs += [F.sum(F.col(m) * F.col(WEIGHT)).cast("bigint").alias(f"SUM_{m}") for m in VIEW_MEASURES]
+    return weighted.groupBy(*dims).agg(*aggs)
+
+
 def measure_totals_by_airline_date(spark: SparkSession, folder: str) -> DataFrame:
     """View row count and sums of the view's measures and flags per (airline, flight date)."""
     wf = weighted_fact_from_staging(spark, read_flight_records(spark, folder))
-    aggs = [F.sum(WEIGHT).cast("bigint").alias("FLIGHTS")]
-    aggs += [F.sum(F.col(m) * F.col(WEIGHT)).cast("bigint").alias(f"SUM_{m}") for m in VIEW_MEASURES]
-    return wf.groupBy("AIRLINECODE", "FLIGHTDATE").agg(*aggs)
+    return measure_totals(wf, ["AIRLINECODE", "FLIGHTDATE"])
 
 
 def flights_by_hour(spark: SparkSession, folder: str) -> DataFrame:
@@ -124,11 +129,15 @@ def flights_by_hour(spark: SparkSession, folder: str) -> DataFrame:
     return hours.groupBy("COLUMN_NAME", "HOUR").agg(F.sum("w").cast("bigint").alias("FLIGHTS"))
 
 
+def flights_by_period(weighted: DataFrame, grain: str = "year") -> DataFrame:
+    """View rows per period of FLIGHTDATE_DATE: grain 'year', 'quarter', 'month', 'week'
+    (weeks start on Monday) or 'day'; null outside the calendar."""
+    period = F.date_trunc(grain, _calendar_date(weighted.sparkSession)).cast("date")
+    return weighted.groupBy(period.alias("PERIOD")).agg(F.sum(WEIGHT).cast("bigint").alias("FLIGHTS"))
+
+
 def _flights_by_period(spark: SparkSession, folder: str, unit: str) -> DataFrame:
-    wf = weighted_fact_from_staging(spark, read_flight_records(spark, folder))
-    period = F.date_trunc(unit, _calendar_date(spark)).cast("date")
-    return (wf.groupBy(period.alias("PERIOD"))
-            .agg(F.sum(WEIGHT).cast("bigint").alias("FLIGHTS")))
+    return flights_by_period(weighted_fact_from_staging(spark, read_flight_records(spark, folder)), unit)
 
 
 def flights_by_year(spark: SparkSession, folder: str) -> DataFrame:

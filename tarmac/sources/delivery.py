@@ -188,7 +188,7 @@ def read_delivery_text(spark: SparkSession, path: str) -> DataFrame:
     numbers are exact; ``received_at`` is the file's modification time. Files
     are independent, so the read parallelises over files.
     """
-    files = (spark.read.option("wholetext", True).text(path)
+    files = (spark.read.text(path, wholetext=True)
              .select(F.col("_metadata.file_path").alias("file_name"),
                      F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("received_at"),
                      F.regexp_replace("value", r"\n\z", "").alias("value")))
@@ -198,6 +198,12 @@ def read_delivery_text(spark: SparkSession, path: str) -> DataFrame:
     ).select("file_name", (F.col("pos") + 1).cast("bigint").alias("line_no"), "received_at", "txt")
 
 
+def load_flight_raw(spark: SparkSession, path: str) -> DataFrame:
+    """Typed 31-column staging rows from delivery files at ``path``; fails on any malformed line."""
+    from tarmac.sources.tables import spread
+    return load_strict(spread(read_delivery_text(spark, path)))
+
+
 def scan_raw_lines(spark: SparkSession, path: str) -> DataFrame:
     """Delivery files as one text column TXT, header included, for a first look."""
     return spark.read.text(path).toDF("TXT")

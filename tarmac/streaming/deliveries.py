@@ -61,8 +61,8 @@ def delivery_text_stream(spark: SparkSession, landing: str, max_files_per_trigge
     Each file is read whole so line numbers are exact; received_at is the
     file's modification time.
     """
-    files = (spark.readStream.option("wholetext", True).option("maxFilesPerTrigger", max_files_per_trigger)
-             .option("maxFileAge", MAX_FILE_AGE).text(landing)
+    files = (spark.readStream.option("maxFilesPerTrigger", max_files_per_trigger)
+             .option("maxFileAge", MAX_FILE_AGE).text(landing, wholetext=True)
              .select(F.col("_metadata.file_path").alias("file_name"),
                      F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("received_at"),
                      F.regexp_replace("value", r"\n\z", "").alias("value")))
