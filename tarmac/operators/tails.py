@@ -8,11 +8,12 @@ are otherwise interchangeable, so results are deterministic.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarmac.functions import cleanse as C
 from tarmac.operators import model
+from tarmac.operators.sequence import HOT_GROUP_ROWS, sequence_within_groups
 from tarmac.schemas import FACT_COLUMNS
 from tarmac.sources.tables import read_flight_records
 
@@ -32,15 +33,15 @@ def tail_legs(fact: DataFrame) -> DataFrame:
     return fact.filter(F.col("TAILNUM").isNotNull() & (F.col("TAILNUM") != ""))
 
 
-def sequence_legs(legs: DataFrame) -> DataFrame:
-    """Adds ``seq`` (1-based leg position), ``prev_dest`` and ``prev_arrdelay`` within each tail-day."""
-    w = Window.partitionBy(*TAIL_DAY).orderBy(*leg_order())
-    return legs.select(
-        "*",
-        F.row_number().over(w).cast("int").alias("seq"),
-        F.lag("DESTAIRPORTCODE").over(w).alias("prev_dest"),
-        F.lag("ARRDELAY").over(w).alias("prev_arrdelay"),
-    )
+def sequence_legs(legs: DataFrame, hot_rows: int = HOT_GROUP_ROWS) -> DataFrame:
+    """Adds ``seq`` (1-based leg position), ``prev_dest`` and ``prev_arrdelay`` within each tail-day.
+
+    Tail-days larger than ``hot_rows`` (a junk tail shared by many flights) are
+    split across tasks instead of being numbered by a single task.
+    """
+    out = sequence_within_groups(legs, TAIL_DAY, leg_order(), ["DESTAIRPORTCODE", "ARRDELAY"], hot_rows)
+    return out.withColumnRenamed("prev_DESTAIRPORTCODE", "prev_dest").withColumnRenamed(
+        "prev_ARRDELAY", "prev_arrdelay")
 
 
 def tail_daily_utilization(spark: SparkSession, folder: str) -> DataFrame:
