@@ -13,25 +13,26 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarmac.functions.cleanse import single_value
-from tarmac.operators.rollups import WEIGHT, weighted_fact_from_staging
+from tarmac.operators.rollups import WEIGHT, WeightedFact, weigh_staging
 from tarmac.sources.geo import positions, read_airport_geo
 from tarmac.sources.tables import read_flight_records
 
 MAP_COLUMNS = ["LATITUDE", "LONGITUDE", "FLIGHTS", "AIRPORTNAME", "AVG_LATITUDE", "AVG_LONGITUDE"]
 
 
-def traffic_by_code(weighted: DataFrame, role: str) -> DataFrame:
-    """View rows and the airport-name rule per code of one role ('origin' or 'dest')."""
+def traffic_by_code(weighted: WeightedFact, role: str) -> DataFrame:
+    """View rows and the airport-name rule per code of one role ('origin' or 'dest').
+
+    Flights are summed per code first (a hash aggregate over numbers only);
+    the name rule, one value per code, is looked up afterwards.
+    """
     code = "ORIGINAIRPORTCODE" if role == "origin" else "DESTAIRPORTCODE"
-    rule = "ORIGIN_NAME_RULE" if role == "origin" else "DEST_NAME_RULE"
-    # Every row of a code carries the same rule value, so first() is exact here.
-    return weighted.groupBy(code).agg(
-        F.sum(WEIGHT).cast("bigint").alias("FLIGHTS"),
-        F.first(rule, ignorenulls=False).alias("AIRPORTNAME"),
-    )
+    counts = weighted.rows.groupBy(code).agg(F.sum(WEIGHT).cast("bigint").alias("FLIGHTS"))
+    names = weighted.airports.select(F.col("AIRPORTCODE").alias(code), F.col("name_rule").alias("AIRPORTNAME"))
+    return counts.join(names, code, "left")
 
 
-def dest_map(weighted: DataFrame, geo: DataFrame) -> DataFrame:
+def dest_map(weighted: WeightedFact, geo: DataFrame) -> DataFrame:
     """Arrivals per (destination code, position); airfields without flights kept with a null code."""
     per_code = traffic_by_code(weighted, "dest")
     pos = positions(geo)
@@ -51,7 +52,7 @@ def dest_map(weighted: DataFrame, geo: DataFrame) -> DataFrame:
     )
 
 
-def origin_map(weighted: DataFrame, geo: DataFrame) -> DataFrame:
+def origin_map(weighted: WeightedFact, geo: DataFrame) -> DataFrame:
     """Departures per (origin code, position) with the mean position of the destinations served.
 
     The averages run over the geography rows matching the destinations of the
@@ -63,7 +64,7 @@ def origin_map(weighted: DataFrame, geo: DataFrame) -> DataFrame:
     located = per_code.join(pos, per_code["ORIGINAIRPORTCODE"] == pos["local_code"], "left").select(
         "ORIGINAIRPORTCODE", F.col("latitude_deg").alias("LATITUDE"),
         F.col("longitude_deg").alias("LONGITUDE"), "FLIGHTS", "AIRPORTNAME")
-    routes = weighted.select("ORIGINAIRPORTCODE", "DESTAIRPORTCODE").distinct()
+    routes = weighted.rows.select("ORIGINAIRPORTCODE", "DESTAIRPORTCODE").distinct()
     reached = routes.join(
         geo.select("local_code", "latitude_deg", "longitude_deg"),
         routes["DESTAIRPORTCODE"] == F.col("local_code"), "inner")
@@ -76,13 +77,13 @@ def origin_map(weighted: DataFrame, geo: DataFrame) -> DataFrame:
 
 def dest_airport_map(spark: SparkSession, folder: str) -> DataFrame:
     """The destination map sheet's data from the warehouse folder."""
-    weighted = weighted_fact_from_staging(spark, read_flight_records(spark, folder))
+    weighted = weigh_staging(spark, read_flight_records(spark, folder))
     return dest_map(weighted, read_airport_geo(spark, folder))
 
 
 def origin_airport_map(spark: SparkSession, folder: str) -> DataFrame:
     """The origin map sheet's data from the warehouse folder."""
-    weighted = weighted_fact_from_staging(spark, read_flight_records(spark, folder))
+    weighted = weigh_staging(spark, read_flight_records(spark, folder))
     return origin_map(weighted, read_airport_geo(spark, folder))
 
 

@@ -56,17 +56,30 @@ def airline_lookup(airlines: DataFrame) -> DataFrame:
     return airlines.groupBy("AIRLINECODE").agg(F.count(F.lit(1)).alias("n"))
 
 
-def weighted_fact(fact: DataFrame, airlines: DataFrame, airports: DataFrame) -> DataFrame:
-    """The fact with ``VIEW_ROWS`` and each role's airport-name rule attached.
+class WeightedFact:
+    """The fact with ``VIEW_ROWS`` attached (``rows``) and the airport lookup it was weighted with.
 
-    The lookups have one row per code and are broadcast after a size check.
+    The lookup (one row per airport code: its dimension rows and the name
+    rule) is kept so that reports can attach airport names after they have
+    aggregated, never carrying text through a fact-sized aggregation.
     """
+
+    def __init__(self, rows: DataFrame, airports: DataFrame):
+        self.rows = rows
+        self.airports = airports
+
+
+def weighted_fact(fact: DataFrame, airlines: DataFrame, airports: DataFrame) -> DataFrame:
+    """The fact with ``VIEW_ROWS``: the number of view rows each fact row becomes."""
+    return weigh(fact, airlines, airports).rows
+
+
+def weigh(fact: DataFrame, airlines: DataFrame, airports: DataFrame) -> WeightedFact:
+    """Weights every fact row by its dimension matches; the lookups are broadcast after a size check."""
     al = broadcast_if_small(airline_lookup(airlines))
     ap = broadcast_if_small(airport_lookup(airports))
-    origin = ap.select(F.col("AIRPORTCODE").alias("ORIGINAIRPORTCODE"),
-                       F.col("n").alias("_w_origin"), F.col("name_rule").alias("ORIGIN_NAME_RULE"))
-    dest = ap.select(F.col("AIRPORTCODE").alias("DESTAIRPORTCODE"),
-                     F.col("n").alias("_w_dest"), F.col("name_rule").alias("DEST_NAME_RULE"))
+    origin = ap.select(F.col("AIRPORTCODE").alias("ORIGINAIRPORTCODE"), F.col("n").alias("_w_origin"))
+    dest = ap.select(F.col("AIRPORTCODE").alias("DESTAIRPORTCODE"), F.col("n").alias("_w_dest"))
     joined = (
         fact.join(al.select("AIRLINECODE", F.col("n").alias("_w_airline")), "AIRLINECODE", "left")
         .join(origin, "ORIGINAIRPORTCODE", "left")
@@ -75,13 +88,17 @@ def weighted_fact(fact: DataFrame, airlines: DataFrame, airports: DataFrame) ->
     weight = (F.coalesce(F.col("_w_airline"), F.lit(1))
               * F.coalesce(F.col("_w_origin"), F.lit(1))
               * F.coalesce(F.col("_w_dest"), F.lit(1)))
-    return joined.select(*FACT_COLUMNS, "ORIGIN_NAME_RULE", "DEST_NAME_RULE", weight.cast("bigint").alias(WEIGHT))
+    return WeightedFact(joined.select(*FACT_COLUMNS, weight.cast("bigint").alias(WEIGHT)), ap)
 
 
 def weighted_fact_from_staging(spark: SparkSession, raw: DataFrame) -> DataFrame:
     return weighted_fact(model.flight_fact(raw), model.airline_dim(raw), model.airport_dim(raw))
 
 
+def weigh_staging(spark: SparkSession, raw: DataFrame) -> WeightedFact:
+    return weigh(model.flight_fact(raw), model.airline_dim(raw), model.airport_dim(raw))
+
+
 def _calendar_date(spark: SparkSession, key: str = "FLIGHTDATE"):
     """FLIGHTDATE_DATE as the view has it: the calendar day of the text key, null outside the calendar."""
     d = F.try_to_date(F.col(key), "yyyy-MM-dd")
@@ -155,44 +172,54 @@ def _label_profile(fact: DataFrame, airlines: DataFrame, airports: DataFrame, da
     """Distinct counts and null presence of the seven label columns and FLIGHTDATE_DATE.
 
     A label's values in the view are the dimension values of the codes the fact
-    uses; it is null where a fact code finds no match or the matched value is null.
+    uses; it is null where a fact code finds no match or the matched value is
+    null. The fact is reduced once to its distinct (role, code) pairs, each
+    dimension is joined once, and all label columns are aggregated together.
     """
-    parts = []
-    dims = {"airline": (airlines, "AIRLINECODE"), "airport": (airports, "AIRPORTCODE")}
-    for column, (dim_name, fact_key, dim_col) in LABEL_SOURCES.items():
-        dim, dim_key = dims[dim_name]
-        used = fact.select(F.col(fact_key).alias("code")).distinct()
-        matched = used.join(dim.select(F.col(dim_key).alias("code"), F.col(dim_col).alias("v")), "code", "left")
-        parts.append(matched.agg(
-            F.lit(column).alias("COLUMN_NAME"),
-            distinct_fn(F.col("v")).alias("DISTINCT_COUNT"),
-            F.max(F.col("v").isNull()).alias("HAS_NULL"),
-        ))
-    used_dates = fact.select("FLIGHTDATE").distinct()
-    matched = used_dates.join(F.broadcast(dates.select("FLIGHTDATE", F.col("DAY_DATE").alias("v"))),
-                              "FLIGHTDATE", "left")
-    parts.append(matched.agg(
-        F.lit("FLIGHTDATE_DATE").alias("COLUMN_NAME"),
-        distinct_fn(F.col("v")).alias("DISTINCT_COUNT"),
-        F.max(F.col("v").isNull()).alias("HAS_NULL"),
-    ))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    codes = fact.select(F.inline(F.array(
+        F.struct(F.lit("airline").alias("role"), F.col("AIRLINECODE").alias("code")),
+        F.struct(F.lit("origin").alias("role"), F.col("ORIGINAIRPORTCODE").alias("code")),
+        F.struct(F.lit("dest").alias("role"), F.col("DESTAIRPORTCODE").alias("code")),
+        F.struct(F.lit("date").alias("role"), F.col("FLIGHTDATE").alias("code")),
+    ))).distinct()
+
+    def labelled(role_filter, dim, key, pairs):
+        used = codes.filter(role_filter)
+        joined = used.join(dim, used["code"] == dim[key], "left")
+        return joined.select(F.inline(F.array(*[
+            F.struct(name.alias("COLUMN_NAME"), F.col(src).cast("string").alias("v")) for name, src in pairs
+        ])))
+
+    is_origin = F.col("role") == "origin"
+    airport_pairs = [
+        (F.when(is_origin, F.lit("ORIGINAIRPORTNAME")).otherwise(F.lit("DESTAIRPORTNAME")), "AIRPORTNAME"),
+        (F.when(is_origin, F.lit("ORIGINACITYNAME")).otherwise(F.lit("DESTCITYNAME")), "CITYNAME"),
+        (F.when(is_origin, F.lit("ORIGINSTATENAME")).otherwise(F.lit("DESTSTATENAME")), "STATENAME"),
+    ]
+    values = (
+        labelled(F.col("role").isin("origin", "dest"), airports, "AIRPORTCODE", airport_pairs)
+        .unionByName(labelled(F.col("role") == "airline", airlines, "AIRLINECODE",
+                              [(F.lit("AIRLINENAME"), "AIRLINENAME")]))
+        .unionByName(labelled(F.col("role") == "date", F.broadcast(dates), "FLIGHTDATE",
+                              [(F.lit("FLIGHTDATE_DATE"), "DAY_DATE")]))
+    )
+    return values.groupBy("COLUMN_NAME").agg(
+        distinct_fn(F.col("v")).alias("DISTINCT_COUNT"), F.max(F.col("v").isNull()).alias("HAS_NULL"))
 
 
 def _fact_profile(fact: DataFrame, columns, distinct_fn) -> DataFrame:
-    """Distinct counts and null presence of fact columns, one aggregate over one scan."""
-    aggs = []
-    for c in columns:
-        aggs += [distinct_fn(F.col(c)).alias(f"d_{c}"), F.max(F.col(c).isNull()).alias(f"n_{c}")]
-    wide = fact.agg(*aggs)
-    return wide.select(F.inline(F.array(*[
-        F.struct(F.lit(c).alias("COLUMN_NAME"), F.col(f"d_{c}").alias("DISTINCT_COUNT"),
-                 F.col(f"n_{c}").alias("HAS_NULL"))
-        for c in columns
+    """Distinct counts and null presence of fact columns from one scan.
+
+    Columns are unpivoted into (column, value) rows by a generator and grouped
+    by column, so each group needs one counter or one sketch; values are
+    compared as text, which is exact per column (each type's text form is
+    one-to-one).
+    """
+    stacked = fact.select(F.inline(F.array(*[
+        F.struct(F.lit(c).alias("COLUMN_NAME"), F.col(c).cast("string").alias("v")) for c in columns
     ])))
+    return stacked.groupBy("COLUMN_NAME").agg(
+        distinct_fn(F.col("v")).alias("DISTINCT_COUNT"), F.max(F.col("v").isNull()).alias("HAS_NULL"))
 
 
 def _profile_view(spark: SparkSession, folder: str, distinct_fn) -> DataFrame:

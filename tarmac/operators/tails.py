@@ -51,9 +51,19 @@ def tail_daily_utilization(spark: SparkSession, folder: str) -> DataFrame:
         F.count(F.lit(1)).cast("bigint").alias("legs"),
         F.count_if(F.coalesce(F.col("CANCELLED") == 0, F.lit(False))).cast("bigint").alias("flown_legs"),
         F.coalesce(F.sum("ACTUALELAPSEDTIME"), F.lit(0)).cast("bigint").alias("block_minutes"),
-        F.min("DEPTIME").alias("first_dep"),
-        F.max("ARRTIME").alias("last_arr"),
-    )
+        F.min(_clock_seconds("DEPTIME")).alias("first_dep"),
+        F.max(_clock_seconds("ARRTIME")).alias("last_arr"),
+    ).withColumn("first_dep", _seconds_clock("first_dep")).withColumn("last_arr", _seconds_clock("last_arr"))
+
+
+def _clock_seconds(c: str):
+    """'HH:mm:ss' as seconds after midnight, so that min and max aggregate numbers, not text."""
+    return (F.substring(c, 1, 2).cast("int") * 3600 + F.substring(c, 4, 2).cast("int") * 60
+            + F.substring(c, 7, 2).cast("int"))
+
+
+def _seconds_clock(c: str):
+    return F.when(F.col(c).isNotNull(), C.seconds_to_clock(F.col(c)))
 
 
 def tail_rotation_continuity(spark: SparkSession, folder: str) -> DataFrame:

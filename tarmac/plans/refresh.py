@@ -128,7 +128,7 @@ def incremental_refresh(staging_seed: DataFrame, lines: DataFrame, geo: DataFram
     objects = [(STAGING, staging_rows, True)] + status
     if view is not None:
         stored = {name: sinks.read_table(spark, root, name) for name in SCHEMA_TABLES}
-        weighted = rollups.weighted_fact(stored["FLIGHT_FACT"], stored["AIRLINE_DIM"], stored["AIRPORT_DIM"])
+        weighted = rollups.weigh(stored["FLIGHT_FACT"], stored["AIRLINE_DIM"], stored["AIRPORT_DIM"])
         dest_rows = write_counted(maps.dest_map(weighted, geo), root, "DEST_MAP")
         origin_rows = write_counted(maps.origin_map(weighted, geo), root, "ORIGIN_MAP")
         snap = {r.TABLE_NAME: r.ROWS_INSERTED for r in snapshot(view, geo, root + "/snapshot").collect()}

@@ -20,6 +20,7 @@ def spark():
         SparkSession.builder.master("local[4]")
         .appName("tarmac-tests")
         .config("spark.sql.shuffle.partitions", "4")
+        .config("spark.driver.memory", "4g")
         .config("spark.ui.enabled", "false")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.adaptive.enabled", "true")
