@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tarmac.operators import maps, model, quality, rollups
 from tarmac.operators.deliveries import QUARANTINE_TABLE, merge_deliveries
+from tarmac.operators.joins import broadcast_if_small
 from tarmac.schemas import STAGING_COLUMNS
 from tarmac.sources import delivery as D
 from tarmac.sources import sinks
@@ -116,7 +117,7 @@ def incremental_refresh(staging_seed: DataFrame, lines: DataFrame, geo: DataFram
     else:
         base = staging_seed.select(*STAGING_COLUMNS)
         ledger = spark.createDataFrame([], "file_name string")
-    fresh = lines.join(ledger, "file_name", "left_anti")
+    fresh = lines.join(broadcast_if_small(ledger), "file_name", "left_anti")
     judged_bad = D.malformed_lines(D.judge_lines(fresh))
     sinks.replace_table(judged_bad, root, QUARANTINE_TABLE)
     merged = merge_deliveries(base, fresh)

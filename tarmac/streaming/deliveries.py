@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tarmac.functions import cleanse as C
+from tarmac.operators.joins import broadcast_if_small
 from tarmac.schemas import FLIGHT_LINE_DDL, STAGING_COLUMNS, STAGING_FIELDS
 from tarmac.sources import delivery as D
 from tarmac.sources import sinks
@@ -162,15 +163,18 @@ def start_merge_into_staging(lines: DataFrame, seed: DataFrame, root: str, check
         base_pos = F.when(F.col("_received_at").isNotNull(),
                           F.struct(F.col("_received_at").alias("a"), F.col("_file_name").alias("b"),
                                    F.col("_line_no").alias("c")))
-        # Per id, the newest position already in staging (null for rows loaded in bulk).
-        held = (base.filter(F.col("TRANSACTIONID").isNotNull()).groupBy("TRANSACTIONID")
+        # Per delivered id, the newest position already in staging (null for rows loaded
+        # in bulk). Only rows of ids in this batch are looked at: the batch's ids are
+        # broadcast after a size check and staging streams past them.
+        batch_ids = broadcast_if_small(latest.select("TRANSACTIONID"))
+        held = (base.join(batch_ids, "TRANSACTIONID", "left_semi").groupBy("TRANSACTIONID")
                 .agg(F.max(base_pos).alias("held")))
         winners = (latest.join(held, "TRANSACTIONID", "left")
                    .filter(F.col("held").isNull() | (F.struct(F.col("_received_at").alias("a"),
                                                               F.col("_file_name").alias("b"),
                                                               F.col("_line_no").alias("c")) > F.col("held")))
                    .drop("held"))
-        kept = base.join(winners.select("TRANSACTIONID"), "TRANSACTIONID", "left_anti")
+        kept = base.join(broadcast_if_small(winners.select("TRANSACTIONID")), "TRANSACTIONID", "left_anti")
         no_id = good.filter(F.col("TRANSACTIONID").isNull()).select(
             *STAGING_COLUMNS, F.col("received_at").alias("_received_at"), F.col("file_name").alias("_file_name"),
             F.col("line_no").alias("_line_no"))

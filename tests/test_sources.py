@@ -4,7 +4,6 @@ import datetime as dt
 import gzip
 import os
 
-import pytest
 
 from tarmac.schemas import GEO_COLUMNS, STAGING_COLUMNS
 from tarmac.sources import delivery as D
