@@ -347,8 +347,12 @@ def start_dedupe_lines(lines: DataFrame, root: str, checkpoint: str, available_n
                   .select(F.col("p.b").alias("file_name"), F.col("p.c").alias("line_no"), F.col("line").alias("txt"),
                           F.sha2(F.col("line"), 256).alias("hex")))
         firsts = firsts.withColumn("digest", F.unhex("hex")).drop("hex")
+        # The batch's digests (bounded by the files per trigger) are broadcast, so
+        # the remembered digests are only scanned for matches, never shuffled.
+        batch_digests = broadcast_if_small(firsts.select("digest"))
         seen = read_batches(spark, f"{root}/seen", SEEN_SCHEMA, before=batch_id)
-        new = firsts.join(seen, "digest", "left_anti")
+        repeats = seen.join(batch_digests, "digest", "left_semi").distinct()
+        new = firsts.join(repeats, "digest", "left_anti")
         new = new.persist()
         write_batch(new.select("file_name", "line_no", "txt"), f"{root}/first_copies", batch_id)
         write_batch(new.select("digest"), f"{root}/seen", batch_id)
