@@ -83,6 +83,38 @@ def route_ontime_trend(spark: SparkSession, folder: str) -> DataFrame:
         "ontime_rate", (F.col("arrivals_known") - F.col("late_arrivals")) / F.col("arrivals_known"))
 
 
+def airport_hourly_congestion(spark: SparkSession, folder: str) -> DataFrame:
+    """Scheduled movements per airport and hour of day, with the taxi times they produce.
+
+    Each flight is a departure in its scheduled departure hour at its origin
+    and an arrival in its scheduled arrival hour at its destination (both
+    roles come from one scan through a generator). Clocks are cleaned as in
+    the fact; taxi times are whole minutes. One row per (airport_code, hour)
+    with a known code and hour: departures, arrivals, movements, and the mean
+    taxi-out of those departures and taxi-in of those arrivals (null if none
+    known).
+    """
+    raw = read_flight_records(spark, folder)
+    dep_hour = F.substring(C.parse_clock("CRSDEPTIME"), 1, 2).cast("int")
+    arr_hour = F.substring(C.parse_clock("CRSARRTIME"), 1, 2).cast("int")
+    none = F.lit(None).cast("bigint")
+    moves = raw.select(F.inline(F.array(
+        F.struct(F.col("ORIGINAIRPORTCODE").alias("airport_code"), dep_hour.alias("hour"),
+                 F.lit(1).alias("dep"), F.lit(0).alias("arr"),
+                 C.whole_number("TAXIOUT").alias("taxi_out"), none.alias("taxi_in")),
+        F.struct(F.col("DESTAIRPORTCODE").alias("airport_code"), arr_hour.alias("hour"),
+                 F.lit(0).alias("dep"), F.lit(1).alias("arr"),
+                 none.alias("taxi_out"), C.whole_number("TAXIIN").alias("taxi_in")),
+    ))).filter(F.col("airport_code").isNotNull() & F.col("hour").isNotNull())
+    return moves.groupBy("airport_code", "hour").agg(
+        F.sum("dep").cast("bigint").alias("departures"),
+        F.sum("arr").cast("bigint").alias("arrivals"),
+        (F.sum("dep") + F.sum("arr")).cast("bigint").alias("movements"),
+        F.avg("taxi_out").alias("avg_taxi_out"),
+        F.avg("taxi_in").alias("avg_taxi_in"),
+    )
+
+
 # Reference SQL (DuckDB) ------------------------------------------------------------------
 
 def _minutes_sql(c: str) -> str:
@@ -130,3 +162,19 @@ FROM flight_fact
 WHERE ORIGINAIRPORTCODE IS NOT NULL AND DESTAIRPORTCODE IS NOT NULL AND ARRDELAY IS NOT NULL AND FLIGHTDATE IS NOT NULL
 GROUP BY 1, 2, 3
 """
+
+_CLOCK_HOUR_SQL = ("CASE WHEN regexp_full_match(lpad({c}, 4, '0'), '([01][0-9]|2[0-3])[0-5][0-9]') "
+                   "THEN CAST(substr(lpad({c}, 4, '0'), 1, 2) AS INTEGER) WHEN {c} = '2400' THEN 0 END")
+_WHOLE_SQL = "CASE WHEN regexp_full_match({c}, '[+-]?[0-9]+') THEN TRY_CAST({c} AS BIGINT) END"
+
+AIRPORT_HOURLY_CONGESTION_SQL = f"""
+WITH m AS (
+    SELECT ORIGINAIRPORTCODE AS airport_code, {_CLOCK_HOUR_SQL.format(c='CRSDEPTIME')} AS hour, 1 AS dep, 0 AS arr,
+           {_WHOLE_SQL.format(c='TAXIOUT')} AS taxi_out, CAST(NULL AS BIGINT) AS taxi_in FROM flight_records
+    UNION ALL
+    SELECT DESTAIRPORTCODE, {_CLOCK_HOUR_SQL.format(c='CRSARRTIME')}, 0, 1, NULL,
+           {_WHOLE_SQL.format(c='TAXIIN')} FROM flight_records)
+SELECT airport_code, hour, CAST(sum(dep) AS BIGINT) AS departures, CAST(sum(arr) AS BIGINT) AS arrivals,
+       CAST(sum(dep) + sum(arr) AS BIGINT) AS movements, avg(taxi_out) AS avg_taxi_out, avg(taxi_in) AS avg_taxi_in
+FROM m WHERE airport_code IS NOT NULL AND hour IS NOT NULL GROUP BY 1, 2
+"""

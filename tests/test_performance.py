@@ -9,6 +9,7 @@ CASES = [
     (performance.tail_turnaround_times, performance.TAIL_TURNAROUND_TIMES_SQL),
     (performance.airline_delay_buildup, performance.AIRLINE_DELAY_BUILDUP_SQL),
     (performance.route_ontime_trend, performance.ROUTE_ONTIME_TREND_SQL),
+    (performance.airport_hourly_congestion, performance.AIRPORT_HOURLY_CONGESTION_SQL),
 ]
 
 
