@@ -118,6 +118,8 @@ def pagerank(edges: DataFrame, damping: float = DAMPING, tol: float = PAGERANK_T
             (F.lit(base) + damping * F.coalesce("c", F.lit(0.0)) + damping * dangling / n).alias("rank"),
             F.abs(F.col("rank") - (F.lit(base) + damping * F.coalesce("c", F.lit(0.0)) + damping * dangling / n))
             .alias("delta"))
+        # Each iteration reads the previous ranks twice, so it is checkpointed before the next
+        # one: without it, the repeated references would recompute earlier iterations.
         new = cut_lineage(new)
         if i % PAGERANK_CHECK_EVERY == 0 or i == max_iter:
             change = new.agg(F.sum("delta")).first()[0]
