@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tarmac.functions import cleanse as C
 from tarmac.operators import model
 from tarmac.operators.sequence import sequence_within_groups
-from tarmac.operators.tails import TAIL_DAY, leg_order, tail_legs
+from tarmac.operators.tails import LEG_ORDER_COLUMNS, TAIL_DAY, leg_order, tail_legs
 from tarmac.sources.tables import read_flight_records
 
 
@@ -122,7 +122,6 @@ def _minutes_sql(c: str) -> str:
 
 
 def _turnaround_sql() -> str:
-    from tarmac.operators.tails import LEG_ORDER_COLUMNS
     order = ", ".join(c + " NULLS LAST" for c in LEG_ORDER_COLUMNS)
     ground = f"({_minutes_sql('DEPTIME')} - {_minutes_sql('prev_arr')})"
     return f"""
