@@ -2,8 +2,8 @@
 
 Every table is written as a new committed version (``tarmac.sources.sinks``),
 so a rerun replaces and never appends, and a job stopped part way leaves the
-previous versions current. Before a table is written its declared rules are
-audited in one aggregate pass; a table with any violation is refused and
+previous versions current. A star-schema table's declared rules are audited
+by the same pass that writes it; a table with any violation is refused and
 keeps its earlier version (or stays absent).
 """
 
@@ -54,13 +54,27 @@ def extract_snapshot(spark: SparkSession, folder: str) -> DataFrame:
     return snapshot(view, read_airport_geo(spark, folder), sinks.job_root(spark, folder, "snapshot"))
 
 
-def audit_counts(df: DataFrame, table_name: str) -> tuple:
-    """(rows, rows violating any rule) of one table from a single aggregate pass."""
+def write_if_clean(df: DataFrame, root: str, table_name: str) -> tuple:
+    """Write a table only if no row breaks its declared rules; returns (rows, written).
+
+    The table is computed and written once, into a pending folder, while the
+    write itself observes the row count and the rows breaking any rule. A
+    clean table's folder becomes the next version with a rename; otherwise
+    the folder this job just wrote is removed and the earlier version stays.
+    """
     bad = F.lit(False)
     for _, _, cond in quality.rule_conditions(df, table_name):
         bad = bad | F.coalesce(cond, F.lit(False))
-    row = df.agg(F.count(F.lit(1)).alias("rows"), F.count_if(bad).alias("bad")).first()
-    return int(row["rows"]), int(row["bad"])
+    obs = Observation(f"audit_{table_name}")
+    spark = df.sparkSession
+    pending = sinks.write_pending(
+        df.observe(obs, F.count(F.lit(1)).alias("rows"), F.count_if(bad).alias("bad")), root, table_name)
+    metrics = obs.get
+    if int(metrics["bad"]) == 0:
+        sinks.commit_pending(spark, pending, root, table_name)
+        return int(metrics["rows"]), True
+    sinks.discard_pending(spark, pending)
+    return int(metrics["rows"]), False
 
 
 def refresh_schema(spark: SparkSession, staging: DataFrame, root: str,
@@ -76,13 +90,9 @@ def refresh_schema(spark: SparkSession, staging: DataFrame, root: str,
     status = []
     written_all = True
     for name in SCHEMA_TABLES:
-        rows, violations = audit_counts(built[name], name)
-        if violations == 0:
-            sinks.replace_table(built[name], root, name)
-            status.append((name, rows, True))
-        else:
-            written_all = False
-            status.append((name, rows, False))
+        rows, written = write_if_clean(built[name], root, name)
+        written_all = written_all and written
+        status.append((name, rows, written))
     stored = {name: sinks.read_table(spark, root, name) for name in SCHEMA_TABLES} if written_all else built
     weighted = rollups.weighted_fact(stored["FLIGHT_FACT"], stored["AIRLINE_DIM"], stored["AIRPORT_DIM"])
     view_rows = weighted.agg(F.coalesce(F.sum(rollups.WEIGHT), F.lit(0))).first()[0]

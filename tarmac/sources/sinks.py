@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -88,6 +89,34 @@ def replace_table(df: DataFrame, root: str, name: str, partition_by: list | None
     return path
 
 
+def write_pending(df: DataFrame, root: str, name: str) -> str:
+    """Write ``df`` into a hidden folder of table ``name`` that readers ignore; returns its path.
+
+    Used when whether the rows may become the table is only known once they
+    have been written (for example from metrics observed during the write).
+    """
+    path = f"{root}/{name}/_pending-{uuid.uuid4().hex}"
+    df.write.mode("errorifexists").parquet(path)
+    return path
+
+
+def commit_pending(spark: SparkSession, pending: str, root: str, name: str) -> str:
+    """Make a pending folder the next version of table ``name`` with one directory rename."""
+    existing = _versions(spark, f"{root}/{name}")
+    number = (existing[-1][0] + 1) if existing else 1
+    fs, src, jvm = _fs(spark, pending)
+    target = f"{root}/{name}/{VERSION_PREFIX}{number:08d}"
+    if not fs.rename(src, jvm.org.apache.hadoop.fs.Path(target)):
+        raise OSError(f"could not commit {pending} as {target}")
+    return target
+
+
+def discard_pending(spark: SparkSession, pending: str) -> None:
+    """Remove a pending folder that this job wrote and that will not become a version."""
+    fs, src, _ = _fs(spark, pending)
+    fs.delete(src, True)
+
+
 def read_sidecar(spark: SparkSession, version_path: str, key: str) -> DataFrame:
     """A sidecar frame stored with a table version by ``replace_table``."""
     return spark.read.parquet(f"{version_path}/_{key}")

@@ -58,3 +58,16 @@ def test_versioned_table_replaces_and_survives_a_failed_write(spark, scratch_dir
 def test_checkpoint_dir_comes_from_session(spark):
     from tarmac.session import checkpoint_dir
     assert checkpoint_dir(spark) == spark.sparkContext.getCheckpointDir()
+
+
+def test_pending_folders_commit_or_vanish(spark, scratch_dir):
+    root = os.path.join(scratch_dir, "tables")
+    pending = sinks.write_pending(spark.createDataFrame([(1,)], "x int"), root, "T")
+    assert sinks.read_table(spark, root, "T") is None
+    path = sinks.commit_pending(spark, pending, root, "T")
+    assert path.endswith("v=00000001") and not os.path.exists(pending)
+    assert [r.x for r in sinks.read_table(spark, root, "T").collect()] == [1]
+    refused = sinks.write_pending(spark.createDataFrame([(2,)], "x int"), root, "T")
+    sinks.discard_pending(spark, refused)
+    assert not os.path.exists(refused)
+    assert [r.x for r in sinks.read_table(spark, root, "T").collect()] == [1]
