@@ -88,7 +88,7 @@ def origin_airport_map(spark: SparkSession, folder: str) -> DataFrame:
     return origin_map(weighted, read_airport_geo(spark, folder))
 
 
-# Reference SQL (DuckDB) ------------------------------------------------------------------
+# Equivalent SQL (DuckDB), which the tests compare the jobs with.
 
 def _single_value_sql(c: str) -> str:
     return (f"CASE WHEN count({c}) = 0 THEN NULL "

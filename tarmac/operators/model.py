@@ -246,7 +246,7 @@ def build_flight_view(spark: SparkSession, folder: str) -> DataFrame:
     return publish_view(view_from_staging(spark, read_flight_records(spark, folder)))
 
 
-# Reference SQL (DuckDB dialect) over the staged table ``flight_records`` --------------
+# Equivalent SQL (DuckDB) over the staged table ``flight_records``, which the tests compare the jobs with.
 
 def _clock_sql(c: str) -> str:
     p = f"lpad({c}, 4, '0')"
@@ -336,7 +336,7 @@ FROM (SELECT *, {_TAXIIN_SECONDS_SQL} AS taxiin_s, {_MILES_SQL} AS miles FROM fl
 FLIGHT_FACT_SQL = _fact_sql(taxiin_as_minutes=False)
 FACT_TAXIIN_MINUTES_SQL = _fact_sql(taxiin_as_minutes=True)
 
-# The four star-schema tables as named subqueries, for reference SQL built on the schema.
+# The four star-schema tables as named subqueries, for equivalent SQL built on the schema.
 STAR_SCHEMA_CTES = (
     f"airport_dim AS ({AIRPORT_DIM_SQL}),\n"
     f"airline_dim AS ({AIRLINE_DIM_SQL}),\n"

@@ -115,7 +115,7 @@ def airport_hourly_congestion(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB) ------------------------------------------------------------------
+# Equivalent SQL (DuckDB), which the tests compare the jobs with.
 
 def _minutes_sql(c: str) -> str:
     return f"(CAST(substr({c}, 1, 2) AS INTEGER) * 60 + CAST(substr({c}, 4, 2) AS INTEGER))"

@@ -290,7 +290,7 @@ def clock_value_anomalies(spark: SparkSession, folder: str) -> DataFrame:
     return counts.select("column_name", "raw_value", C.parse_clock("raw_value").alias("cleaned"), "rows")
 
 
-# Reference SQL (DuckDB) ------------------------------------------------------------------
+# Equivalent SQL (DuckDB), which the tests compare the jobs with.
 
 _TAILNUM_SCRIPT_SQL = "CASE WHEN NOT starts_with({c}, 'UNKNOW') THEN trim({c}, '@ -') END"
 _TAILNUM_DOC_SQL = "nullif(regexp_replace({c}, '[@ -]', '', 'g'), 'UNKNOW')"

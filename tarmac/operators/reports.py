@@ -222,7 +222,7 @@ def airport_connectivity_degree(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB) ------------------------------------------------------------------
+# Equivalent SQL (DuckDB), which the tests compare the jobs with.
 
 _FACT = f"WITH flight_fact AS ({model.FLIGHT_FACT_SQL})\n"
 

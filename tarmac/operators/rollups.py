@@ -248,7 +248,7 @@ def profile_view_columns_approx(spark: SparkSession, folder: str) -> DataFrame:
                        F.col("HAS_NULL").cast("boolean"))
 
 
-# Reference SQL (DuckDB) ------------------------------------------------------------------
+# Equivalent SQL (DuckDB), which the tests compare the jobs with.
 
 FLIGHTS_PER_AIRPORT_SQL = f"""
 WITH {model.VIEW_CTES}

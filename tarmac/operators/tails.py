@@ -90,7 +90,7 @@ def tail_delay_propagation(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB) ------------------------------------------------------------------
+# Equivalent SQL (DuckDB), which the tests compare the jobs with.
 
 _LEGS = f"""
 WITH flight_fact AS ({model.FLIGHT_FACT_SQL}),

@@ -213,8 +213,8 @@ def empty_lines_frame(spark: SparkSession) -> DataFrame:
     return spark.createDataFrame([], FLIGHT_LINE_DDL)
 
 
-# Reference SQL (DuckDB) over ``flight_lines`` --------------------------------------------
-# An independent split for the reference: with a '|' appended, every field is a
+# Equivalent SQL (DuckDB) over ``flight_lines``, which the tests compare the jobs with.
+# The SQL splits lines independently: with a '|' appended, every field is a
 # quoted run or a '|'-free run followed by a '|'.
 
 def _sql_date(v: str) -> str:

@@ -1,4 +1,4 @@
-"""Compare a Spark result with DuckDB running reference SQL over the same Parquet tables.
+"""Compare a Spark result with DuckDB running equivalent SQL over the same Parquet tables.
 
 The Spark result is written to Parquet and the two multisets are compared
 inside DuckDB with EXCEPT ALL in both directions, so large results never pass

@@ -1,4 +1,4 @@
-"""Delivery parsing and delivery jobs: hand-made lines, reference SQL and failure cases."""
+"""Delivery parsing and delivery jobs: hand-made lines, equivalent SQL and failure cases."""
 
 import datetime as dt
 

@@ -1,4 +1,4 @@
-"""Geography reports against reference SQL; network jobs against brute-force graph code."""
+"""Geography reports against equivalent SQL; network jobs against brute-force graph code."""
 
 import os
 from collections import defaultdict, deque

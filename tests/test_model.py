@@ -1,4 +1,4 @@
-"""The star schema against its reference SQL, on the clean and the odd tables."""
+"""The star schema against its equivalent SQL, on the clean and the odd tables."""
 
 import pytest
 

@@ -1,4 +1,4 @@
-"""Turnaround, delay build-up and route trend analyses against reference SQL."""
+"""Turnaround, delay build-up and route trend analyses against equivalent SQL."""
 
 import pytest
 

@@ -1,4 +1,4 @@
-"""Audits, variant reports and fact reports against their reference SQL."""
+"""Audits, variant reports and fact reports against their equivalent SQL."""
 
 import pytest
 

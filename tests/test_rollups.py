@@ -1,4 +1,4 @@
-"""View aggregates and map sheets against reference SQL that materialises the view."""
+"""View aggregates and map sheets against equivalent SQL that materialises the view."""
 
 import pytest
 

@@ -1,4 +1,4 @@
-"""Aircraft rotations against reference SQL; approximate jobs against exact counts."""
+"""Aircraft rotations against equivalent SQL; approximate jobs against exact counts."""
 
 import math
 import os
