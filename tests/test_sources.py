@@ -71,3 +71,15 @@ def test_pending_folders_commit_or_vanish(spark, scratch_dir):
     sinks.discard_pending(spark, refused)
     assert not os.path.exists(refused)
     assert [r.x for r in sinks.read_table(spark, root, "T").collect()] == [1]
+
+
+def test_header_only_delivery_loads_empty(spark, scratch_dir):
+    # A made-up delivery file holding only its header line.
+    path = os.path.join(scratch_dir, "empty")
+    os.makedirs(path)
+    with gzip.open(os.path.join(path, "flights_000009.psv.gz"), "wt", encoding="utf-8") as f:
+        f.write("|".join(STAGING_COLUMNS) + "\n")
+    loaded = D.load_flight_raw(spark, path)
+    assert loaded.count() == 0
+    assert loaded.columns == STAGING_COLUMNS
+    assert dict(loaded.dtypes)["FLIGHTDATE"] == "date" and dict(loaded.dtypes)["DEPDELAY"] == "bigint"
