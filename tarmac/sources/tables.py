@@ -22,15 +22,16 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def spread(df: DataFrame) -> DataFrame:
-    """Spread a scan over all cores when it yields fewer partitions than there are cores.
+    """Spread a scan over all cores when it would leave most of them idle.
 
     A table stored as a few large, unsplittable pieces (one row group, one
-    gzip file) would otherwise be cleaned by a handful of tasks. A large table
-    already scans as many partitions as the cluster has cores and is returned
-    untouched, so this never adds a shuffle at scale.
+    gzip file) would otherwise be cleaned by a handful of tasks. A scan that
+    already keeps at least half the cores busy is returned untouched: a large
+    table scans as many partitions as the cluster has cores, so this never
+    adds a shuffle at scale, and a shuffle is never paid for a small gain.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
+    if 2 * df.rdd.getNumPartitions() <= cores:
         # Hashing a per-row id spreads rows evenly without the sort that a
         # round-robin repartition performs to stay deterministic on retries.
         return df.repartition(cores, F.monotonically_increasing_id())
