@@ -18,9 +18,6 @@ from tarmac.operators.rollups import WEIGHT, WeightedFact, weigh_staging
 from tarmac.sources.geo import positions, read_airport_geo
 from tarmac.sources.tables import read_flight_records
 
-MAP_COLUMNS = ["LATITUDE", "LONGITUDE", "FLIGHTS", "AIRPORTNAME", "AVG_LATITUDE", "AVG_LONGITUDE"]
-
-
 def traffic_by_code(weighted: WeightedFact, role: str) -> DataFrame:
     """View rows and the airport-name rule per code of one role ('origin' or 'dest').
 

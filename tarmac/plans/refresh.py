@@ -22,7 +22,6 @@ from tarmac.sources.geo import read_airport_geo
 from tarmac.sources.tables import read_flight_lines, read_flight_records
 
 SCHEMA_TABLES = ["AIRPORT_DIM", "AIRLINE_DIM", "DATE_DIM", "FLIGHT_FACT"]
-SNAPSHOT_TABLES = ["VW_FLIGHTS", "ORIG_GEO", "DEST_GEO"]
 STAGING = "STAGING"
 MERGED_FILES = "merged_files"
 

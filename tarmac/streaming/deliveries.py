@@ -106,7 +106,6 @@ def read_batches(spark: SparkSession, path: str, schema: str, before: int | None
 # Typed staging, exactly once ----------------------------------------------------------------
 
 STAGED_LINE_SCHEMA = "file_name string, line_no bigint, " + ", ".join(f"{n} {t}" for n, t in STAGING_FIELDS)
-REJECT_SCHEMA = "file_name string, line_no bigint, txt string, reason string"
 
 
 def start_stage_flight_lines(lines: DataFrame, root: str, checkpoint: str,
@@ -120,10 +119,19 @@ def start_stage_flight_lines(lines: DataFrame, root: str, checkpoint: str,
     return _start(lines, checkpoint, available_now, apply)
 
 
+REJECT_SCHEMA = "file_name string, line_no bigint, txt string, reason string"
+
+
 def staged_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Well-formed lines staged so far: file_name, line_no and the 31 typed columns."""
     return read_batches(spark, f"{root}/staging", STAGED_LINE_SCHEMA)
 
 
+def quarantined_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Malformed lines set aside so far, with the reason for each."""
+    return read_batches(spark, f"{root}/rejected", REJECT_SCHEMA)
+
+
 # Upsert into staging, exactly once ---------------------------------------------------------
 
 PROVENANCE = ["_received_at", "_file_name", "_line_no"]

@@ -42,3 +42,4 @@ def test_text_stream_line_positions(spark, scratch_dir):
     query.awaitTermination()
     staged = sorted((r.line_no, r.TRANSACTIONID) for r in S.staged_lines(spark, root).collect())
     assert staged == [(2, "1"), (3, "2")]
+    assert S.quarantined_lines(spark, root).count() == 0
