@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tarmac.session import cut_lineage
+
 # Largest row count a dimension may have and still be shipped whole to every executor.
 # Dimension rows are a few hundred bytes, so this keeps a broadcast well under 1 GiB.
 DEFAULT_BROADCAST_ROWS = 2_000_000
@@ -14,13 +15,13 @@ DEFAULT_BROADCAST_ROWS = 2_000_000
 def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
     """Return ``df`` marked for broadcast when it has at most ``max_rows`` rows.
 
-    The frame is persisted and counted first, so the decision rests on its real
-    size and the later join reuses the cached rows instead of recomputing them.
-    A larger frame is unpersisted and returned as is, leaving Spark to shuffle
-    both sides (and adaptive execution to split skewed partitions).
+    The frame is first checkpointed to the session's shared checkpoint folder
+    and counted there, so the decision rests on its real size, the later join
+    reads the stored rows instead of recomputing them, and a lost executor
+    loses nothing. A larger frame is returned unmarked, leaving Spark to
+    shuffle both sides (and adaptive execution to split skewed partitions).
     """
-    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
-    if cached.count() <= max_rows:
-        return F.broadcast(cached)
-    cached.unpersist()
-    return df
+    measured = cut_lineage(df)
+    if measured.count() <= max_rows:
+        return F.broadcast(measured)
+    return measured
