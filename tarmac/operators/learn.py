@@ -6,8 +6,8 @@ models (logistic and linear regression, k-means) train with Spark's
 distributed optimisers, so no step gathers the data in one place. Flights are
 split into training and held-out sets by a hash of their transaction id, which
 keeps the split stable across runs and keeps re-sent copies of a flight on the
-same side. Each job returns its held-out predictions so a caller can measure
-them.
+same side. Each job scores every flight it trained or held out and flags the
+held-out ones, so a caller can measure the model on rows it never saw.
 """
 
 from __future__ import annotations
@@ -77,16 +77,17 @@ def _classifier(features: DataFrame, label, categorical: list, numeric: list) ->
     stages = _encoded(cats, numeric) + [
         LogisticRegression(maxIter=MAX_ITERATIONS, regParam=REGULARIZATION, labelCol="label")]
     fitted = Pipeline(stages=stages).fit(data.filter(~F.col("held_out")))
-    scored = fitted.transform(data.filter(F.col("held_out")))
+    scored = fitted.transform(data)
     return scored.select(
         "TRANSACTIONID", "FLIGHTDATE", "AIRLINECODE", "ORIGINAIRPORTCODE", "DESTAIRPORTCODE",
         F.col("label").cast("int").alias("label"),
         vector_to_array("probability")[1].alias("probability"),
+        "held_out",
     )
 
 
 def delay_risk_classifier(spark: SparkSession, folder: str) -> DataFrame:
-    """Held-out flights with the learned probability of departing more than 15 minutes late."""
+    """Every flight with a known delay and its learned probability of departing over 15 minutes late."""
     features = flight_features(read_flight_records(spark, folder)).filter(F.col("DEPDELAY").isNotNull())
     return _classifier(features, F.col("DEPDELAYGT15"),
                        ["AIRLINECODE", "ORIGINAIRPORTCODE", "DESTAIRPORTCODE"],
@@ -94,7 +95,7 @@ def delay_risk_classifier(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def cancellation_risk_classifier(spark: SparkSession, folder: str) -> DataFrame:
-    """Held-out flights with the learned probability of cancellation (readable flags only)."""
+    """Every flight with a readable flag and its learned probability of cancellation."""
     features = flight_features(read_flight_records(spark, folder)).filter(F.col("CANCELLED").isNotNull())
     return _classifier(features, F.col("CANCELLED"),
                        ["AIRLINECODE", "ORIGINAIRPORTCODE", "DESTAIRPORTCODE"],
@@ -102,7 +103,7 @@ def cancellation_risk_classifier(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def arrival_delay_regression(spark: SparkSession, folder: str) -> DataFrame:
-    """Held-out flights with predicted arrival delay in minutes next to the actual delay."""
+    """Every flight with both delays known, its predicted arrival delay in minutes and the actual one."""
     features = flight_features(read_flight_records(spark, folder)).filter(
         F.col("ARRDELAY").isNotNull() & F.col("DEPDELAY").isNotNull())
     categorical = ["AIRLINECODE", "ORIGINAIRPORTCODE", "DESTAIRPORTCODE"]
@@ -111,9 +112,9 @@ def arrival_delay_regression(spark: SparkSession, folder: str) -> DataFrame:
     stages = _encoded([f"{c}_cat" for c in categorical], ["dep_delay", "dep_hour", "planned_minutes", "miles"]) + [
         LinearRegression(maxIter=MAX_ITERATIONS, regParam=REGULARIZATION, labelCol="label")]
     fitted = Pipeline(stages=stages).fit(data.filter(~F.col("held_out")))
-    return fitted.transform(data.filter(F.col("held_out"))).select(
+    return fitted.transform(data).select(
         "TRANSACTIONID", "FLIGHTDATE", "AIRLINECODE", "ORIGINAIRPORTCODE", "DESTAIRPORTCODE",
-        F.col("DEPDELAY"), F.col("ARRDELAY"), F.col("prediction").alias("predicted_arrdelay"))
+        F.col("DEPDELAY"), F.col("ARRDELAY"), F.col("prediction").alias("predicted_arrdelay"), "held_out")
 
 
 def taxi_out_forecast(spark: SparkSession, folder: str, days: int = FORECAST_DAYS,

@@ -20,13 +20,15 @@ def _auc(rows):
 
 def test_delay_classifier_probabilities(spark, sf_small):
     out = learn.delay_risk_classifier(spark, sf_small)
-    rows = [(r.label, r.probability) for r in out.collect()]
+    raw_rows = spark.read.parquet(f"{sf_small}/flight_records.parquet").filter("DEPDELAY IS NOT NULL").count()
+    assert out.count() == raw_rows
+    rows = [(r.label, r.probability) for r in out.filter("held_out").collect()]
     assert rows and all(0.0 <= p <= 1.0 for _, p in rows)
     assert _auc(rows) >= 0.5
 
 
 def test_arrival_regression_beats_mean(spark, sf_mid):
-    out = learn.arrival_delay_regression(spark, sf_mid).collect()
+    out = learn.arrival_delay_regression(spark, sf_mid).filter("held_out").collect()
     mean = sum(r.ARRDELAY for r in out) / len(out)
     model_err = math.sqrt(sum((r.predicted_arrdelay - r.ARRDELAY) ** 2 for r in out) / len(out))
     base_err = math.sqrt(sum((mean - r.ARRDELAY) ** 2 for r in out) / len(out))
