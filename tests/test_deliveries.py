@@ -87,6 +87,7 @@ CASES = [
     (deliveries.delivery_reconciliation, deliveries.DELIVERY_RECONCILIATION_SQL),
     (deliveries.delivery_lag_profile, deliveries.DELIVERY_LAG_PROFILE_SQL),
     (deliveries.merge_deliveries_into_staging, deliveries.MERGE_DELIVERIES_INTO_STAGING_SQL),
+    (deliveries.delivery_file_latency, deliveries.DELIVERY_FILE_LATENCY_SQL),
 ]
 
 
