@@ -9,9 +9,9 @@ scores every document with its expected grade.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
@@ -19,25 +19,25 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarmac.llm.common import map_batches, read_documents, text_rows
+from tarmac.llm.decontaminate import words_of
 from tarmac.sources.tables import read_table
 
 # Most labelled documents the model is fitted on, chosen by a hash of their ids.
 SAMPLE_DOCUMENTS = 20_000
 # A word must be in this many sampled documents to become a feature.
 MIN_DOCUMENTS = 4
-_WORD = re.compile(r"[^\W\d_]+")
 
 
-def features(text: str | None) -> set[str]:
-    """The distinct lower-cased words of a text."""
-    return set(_WORD.findall((text or "").lower()))
+def features(text: str | None) -> set[int]:
+    """32-bit hashes of the distinct lower-cased words of a text."""
+    return set(map(crc32, set(words_of((text or "").lower().encode()))))
 
 
 @dataclass
 class OrdinalModel:
     """Word weights shared by ascending thresholds; grade k lies between thresholds k-1 and k."""
 
-    weights: dict[str, float]
+    weights: dict[int, float]
     thresholds: np.ndarray
 
     def above(self, text: str | None) -> np.ndarray:
@@ -46,93 +46,101 @@ class OrdinalModel:
         return 1 / (1 + np.exp(np.clip(self.thresholds - score, -50, 50)))
 
 
-def fit_ordinal(words: list[set[str]], grades: np.ndarray, l1: float = 2e-4, steps: int = 400) -> OrdinalModel:
+@dataclass
+class WordTable:
+    """Which sampled documents hold which words, as parallel arrays, and the words' hashes."""
+
+    rows: np.ndarray
+    cols: np.ndarray
+    hashes: np.ndarray
+    documents: int
+
+    @classmethod
+    def of(cls, hashes: np.ndarray, sizes: np.ndarray) -> WordTable:
+        words, cols = np.unique(hashes, return_inverse=True)
+        return cls(np.repeat(np.arange(len(sizes)), sizes), cols, words, len(sizes))
+
+    def counts(self, weight: np.ndarray | None = None) -> np.ndarray:
+        """Documents that hold each word, or the sum of their weights."""
+        return np.bincount(self.cols, None if weight is None else weight[self.rows], minlength=len(self.hashes))
+
+    def only(self, kept: np.ndarray) -> WordTable:
+        """The table of the flagged words."""
+        entries = kept[self.cols]
+        return WordTable(self.rows[entries], (np.cumsum(kept) - 1)[self.cols[entries]], self.hashes[kept], self.documents)
+
+
+def severity_grades(table: WordTable, toxic: np.ndarray) -> np.ndarray:
+    """Grades 0 to 2 from yes-or-no labels: how much of a toxic text's vocabulary is toxic.
+
+    A word is toxic when nearly all documents that hold it are. Toxic texts
+    with more of them than the median toxic text are graded 2, the others 1.
+    """
+    held, bad = table.counts(), table.counts(toxic.astype(float))
+    marked = (held >= MIN_DOCUMENTS) & (bad >= 0.9 * held)
+    amount = np.bincount(table.rows, marked[table.cols], minlength=len(toxic))
+    return np.where(toxic > 0, 1 + (amount > np.median(amount[toxic > 0])), 0) if toxic.any() else toxic * 0
+
+
+def fit_ordinal(table: WordTable, grades: np.ndarray, l1: float = 2e-4, steps: int = 200) -> OrdinalModel:
     """Maximum likelihood with an L1 penalty on the weights, by accelerated proximal gradient steps.
 
-    Grades are integers from 0; with fewer than two grades nothing can be
-    learnt and the model finds every document to be of grade 0.
+    Grades are integers from 0. Where all are alike nothing can be learnt, and
+    the model gives every document grade 0.
     """
-    top = int(grades.max()) if len(grades) else 0
+    top = int(grades.max(initial=0))
     if top == 0 or grades.min() == top:
         return OrdinalModel({}, np.full(max(top, 1), 50.0))
-    counts: dict[str, list] = {}
-    for own, grade in zip(words, grades, strict=True):
-        for w in own:
-            c = counts.setdefault(w, [0, 0])
-            c[0] += 1
-            c[1] += grade > 0
-    share = (grades > 0).mean()
-    # Words that graded documents hold clearly more or less often than chance would have it.
-    kept = {w for w, (n, k) in counts.items() if n >= MIN_DOCUMENTS
-            and abs(k - n * share) >= 2.5 * np.sqrt(n * share * (1 - share))}
-    vocabulary = {w: i for i, w in enumerate(sorted(kept))}
-    rows = np.repeat(np.arange(len(words)), [len(own & kept) for own in words])
-    cols = np.fromiter((vocabulary[w] for own in words for w in own & kept), np.int64, len(rows))
-
-    levels = np.arange(top)
-    over = grades[:, None] > levels
-    share_over = np.clip(over.mean(axis=0), 1e-6, 1 - 1e-6)
-    theta = np.log((1 - share_over) / share_over)
-    weight = np.zeros(len(vocabulary))
-    # Rows of the probability table: grade g has P(above g-1) - P(above g).
-    at = np.arange(len(grades))
+    held, bad, share = table.counts(), table.counts((grades > 0).astype(float)), (grades > 0).mean()
+    # Words that toxic documents hold clearly more or less often than chance would have it.
+    surprise = np.abs(bad - held * share) / np.sqrt(held * share * (1 - share))
+    own = table.only((held >= MIN_DOCUMENTS) & (surprise >= 4))
+    levels, at, size = np.arange(top), np.arange(len(grades)), len(grades)
+    above = np.clip((grades[:, None] > levels).mean(axis=0), 1e-6, 1 - 1e-6)
+    theta = np.log((1 - above) / above)
+    weight = np.zeros(len(own.hashes))
     look_w, look_t, pace = weight, theta, 1.0
-    sizes = np.bincount(rows, minlength=len(grades)).max(initial=1)
-    rate_w, rate_t = 4.0 / (1 + sizes), 1.0
+    # No document's score moves faster than this step allows.
+    rate = 4.0 / (1 + np.bincount(own.rows, minlength=size).max())
     for _ in range(steps):
-        score = np.bincount(rows, look_w[cols], minlength=len(grades))
-        up = np.pad(1 / (1 + np.exp(np.clip(look_t - score[:, None], -50, 50))), ((0, 0), (1, 1)), constant_values=(1, 0))
-        up[:, 0], up[:, -1] = 1, 0
-        slope = up * (1 - up)
-        likely = np.maximum(up[at, grades] - up[at, grades + 1], 1e-12)
+        score = np.bincount(own.rows, look_w[own.cols], minlength=size)
+        # Column g is the chance of grade g or more; a document's own grade lies between two of them.
+        reach = np.ones((size, top + 2))
+        reach[:, 1:-1] = 1 / (1 + np.exp(np.clip(look_t - score[:, None], -50, 50)))
+        reach[:, -1] = 0
+        slope = reach * (1 - reach)
+        likely = np.maximum(reach[at, grades] - reach[at, grades + 1], 1e-12)
         lower, upper = slope[at, grades] / likely, slope[at, grades + 1] / likely
-        grad_score = -(lower - upper) / len(grades)
-        grad_t = np.bincount(grades, lower, top + 1)[1:] - np.bincount(grades, upper, top + 1)[:-1]
-        new_w = look_w - rate_w * np.bincount(cols, grad_score[rows], minlength=len(weight))
-        new_w = np.sign(new_w) * np.maximum(np.abs(new_w) - rate_w * l1, 0)
-        new_t = np.maximum.accumulate(look_t - rate_t * grad_t / len(grades) + 1e-6 * levels)
+        grad_w = own.counts(upper - lower) / size
+        grad_t = (np.bincount(grades, lower, top + 1)[1:] - np.bincount(grades, upper, top + 1)[:-1]) / size
+        new_w = look_w - rate * size * share * grad_w / max(1.0, size * share * rate)
+        new_w = np.sign(new_w) * np.maximum(np.abs(new_w) - l1, 0)
+        new_t = np.maximum.accumulate(look_t - grad_t)
         next_pace = (1 + np.sqrt(1 + 4 * pace * pace)) / 2
-        look_w = new_w + (pace - 1) / next_pace * (new_w - weight)
-        look_t = np.maximum.accumulate(new_t + (pace - 1) / next_pace * (new_t - theta))
+        push = (pace - 1) / next_pace
+        look_w, look_t = new_w + push * (new_w - weight), np.maximum.accumulate(new_t + push * (new_t - theta))
         weight, theta, pace = new_w, new_t, next_pace
-    return OrdinalModel({w: float(weight[i]) for w, i in vocabulary.items() if weight[i]}, theta)
+    return OrdinalModel({int(h): float(w) for h, w in zip(own.hashes, weight, strict=True) if w}, theta)
 
 
-def severity_grades(words: list[set[str]], toxic: np.ndarray) -> np.ndarray:
-    """Grades 0 to 2 from yes-or-no labels: how much of a toxic text's vocabulary is toxic.
-
-    A word is toxic when nearly all documents that hold it are. Toxic texts
-    with more of them than the median toxic text are graded 2, the others 1.
-    """
-    counts: dict[str, list] = {}
-    for own, bad in zip(words, toxic, strict=True):
-        for w in own:
-            c = counts.setdefault(w, [0, 0])
-            c[0] += 1
-            c[1] += bad
-    marked = {w for w, (n, k) in counts.items() if n >= MIN_DOCUMENTS and k >= 0.9 * n}
-    amount = np.array([len(own & marked) for own in words])
-    bad = toxic > 0
-    return np.where(bad, 1 + (amount > np.median(amount[bad])) if bad.any() else 0, 0)
+def _hash_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        words = [sorted(features(t)) for t in batch["text"].to_pylist()]
+        yield pa.record_batch([batch["toxic"].cast(pa.int32()), pa.array(words, pa.list_(pa.int64()))],
+                              ["toxic", "words"])
 
 
 def fit_toxicity(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE_DOCUMENTS) -> OrdinalModel:
     """Fit on at most ``sample`` labelled documents; null labels and repeated ids are left out."""
     chosen = (labels.select("doc_id", "toxic").dropna().dropDuplicates(["doc_id"])
               .orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample))
-    # The sample's size bounds this broadcast.
+    # The sample's size bounds this broadcast and what the driver receives.
     rows = map_batches(text_rows(docs).join(F.broadcast(chosen), "doc_id").select("toxic", "text"),
-                       _word_lists, "toxic int, words array<string>").toArrow()
-    words = [set(w) for w in rows["words"].to_pylist()]
-    toxic = np.array(rows["toxic"].to_pylist(), dtype=np.int64)
-    return fit_ordinal(words, severity_grades(words, toxic))
-
-
-def _word_lists(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        words = [sorted(features(t)) for t in batch["text"].to_pylist()]
-        yield pa.record_batch([batch["toxic"].cast(pa.int32()), pa.array(words, pa.list_(pa.string()))],
-                              ["toxic", "words"])
+                       _hash_words, "toxic int, words array<bigint>").toArrow()
+    words = rows["words"].combine_chunks()
+    table = WordTable.of(words.flatten().to_numpy(), words.value_lengths().to_numpy())
+    toxic = rows["toxic"].to_numpy()
+    return fit_ordinal(table, severity_grades(table, toxic))
 
 
 def score_toxicity(docs: DataFrame, model: OrdinalModel) -> DataFrame:
