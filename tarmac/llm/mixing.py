@@ -6,23 +6,25 @@ then those per language, then those per topic, and round again until all hold
 at once. A document is then sampled with the probability that turns its cell's
 tokens into the raked amount.
 
-Only cells and totals travel between steps, both summed before any shuffle;
-texts are read once for their topic and length.
+Only the cells' token totals reach the driver, where the raking runs on
+arrays; their number is bounded by the sources, languages and topics there
+are, and checked.
 """
 
 from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarmac.llm.common import map_batches, read_documents, text_rows
 from tarmac.llm.decontaminate import words_of
-from tarmac.session import cut_lineage
 
 MARGINS = ("source", "lang", "topic")
 TOPICS = 8
@@ -34,7 +36,9 @@ TEMPERING = 0.7
 # Tokens sampled, as a share of all.
 SAMPLE_SHARE = 0.5
 TOLERANCE = 0.002
-MOST_SWEEPS = 100
+MOST_SWEEPS = 200
+# Combinations of source, language and topic that the driver holds and every task gets.
+MOST_CELLS = 1_000_000
 
 
 class TopicModel:
@@ -90,36 +94,47 @@ def with_topic_and_tokens(docs: DataFrame, model: TopicModel) -> DataFrame:
     return map_batches(packed, describe, f"doc {kind}, topic int, n_tokens bigint")
 
 
-def tempered_targets(cells: DataFrame, margin: str, power: float = TEMPERING) -> DataFrame:
-    """(margin, target): tokens wanted per value, in proportion to the found tokens to a power."""
-    found = cells.groupBy(margin).agg(F.sum("n_tokens").alias("n")).filter("n > 0")
-    sums = found.agg(F.sum("n").alias("n"), F.sum(F.pow("n", F.lit(power))).alias("tempered")).first()
-    return found.select(margin, (F.pow("n", F.lit(power)) * (float(sums["n"] or 0) / (sums["tempered"] or 1.0))).alias("target"))
+def tempered_targets(cells: pd.DataFrame, margin: str, power: float = TEMPERING) -> pd.Series:
+    """Tokens wanted per value of a margin, in proportion to the tokens found, raised to a power."""
+    found = cells.groupby(margin)["n_tokens"].sum().astype(float)
+    tempered = found.where(found == 0, found ** power)
+    return tempered * (found.sum() / max(tempered.sum(), 1.0))
 
 
-def rake(cells: DataFrame, targets: dict[str, DataFrame], tolerance: float = TOLERANCE) -> DataFrame:
-    """``cells`` with a column ``raked``: tokens scaled until each margin's totals meet its targets.
+def nested_targets(cells: pd.DataFrame, outer: pd.Series, power: float = TEMPERING) -> pd.Series:
+    """Tokens wanted per (language, topic): each language's target, split among its topics.
 
-    ``targets`` maps a margin column to a frame of (value, target). Margin
-    values without a target get nothing. Targets that no scaling of the cells
-    can meet raise an error.
+    Topics mostly keep to one language, so targets for topics alone would contradict those for languages.
     """
-    raked = cells.withColumn("raked", F.col("n_tokens").cast("double"))
+    found = cells.groupby("lang_topic").agg(lang=("lang", "first"), n=("n_tokens", "sum"))
+    tempered = found["n"].where(found["n"] == 0, found["n"].astype(float) ** power)
+    sums = tempered.groupby(found["lang"]).transform("sum")
+    return tempered / sums.where(sums > 0, 1.0) * found["lang"].map(outer)
+
+
+def rake(cells: pd.DataFrame, targets: dict[str, pd.Series], tolerance: float = TOLERANCE) -> np.ndarray:
+    """Tokens per cell, scaled until each margin's totals meet its targets.
+
+    ``targets`` maps a margin column to the tokens wanted per value; values
+    without a target get nothing. Where the targets contradict each other, as
+    when a source has texts in one language only, those of the last margin
+    are met and the others approached.
+    """
+    tokens = cells["n_tokens"].to_numpy(float)
+    groups = {m: cells[m].astype("category").cat for m in targets}
+    wanted = {m: targets[m].reindex(g.categories).fillna(0.0).to_numpy(float) for m, g in groups.items()}
+    codes = {m: g.codes.to_numpy() for m, g in groups.items()}
     for _ in range(MOST_SWEEPS):
-        off = F.lit(0.0)
-        for margin, wanted in targets.items():
-            sums = raked.groupBy(margin).agg(F.sum("raked").alias("sum"))
-            factor = (wanted.withColumnRenamed(margin, "value").join(sums, F.col("value").eqNullSafe(F.col(margin)))
-                      .select("value", F.when(F.col("sum") > 0, F.col("target") / F.col("sum")).alias(f"by_{margin}")))
-            raked = raked.join(factor, raked[margin].eqNullSafe(factor["value"]), "left").drop("value").withColumn(
-                "raked", F.col("raked") * F.coalesce(f"by_{margin}", F.lit(0.0)))
-            off = F.greatest(off, F.abs(F.col(f"by_{margin}") - 1))
-        swept = cut_lineage(raked.select(*cells.columns, "raked", off.alias("off")))
-        raked = swept.drop("off")
-        # A sweep that changes no cell by more than this leaves every margin at its target.
-        if (swept.filter("raked > 0").agg(F.max("off")).first()[0] or 0.0) <= tolerance:
-            return raked
-    raise ValueError("the targets contradict each other on these documents")
+        off = 0.0
+        for m, code in codes.items():
+            sums = np.bincount(code, tokens, len(wanted[m]))
+            factor = np.divide(wanted[m], sums, out=np.zeros_like(sums), where=sums > 0)
+            off = max(off, np.abs(factor - 1, where=wanted[m] > 0, out=np.zeros_like(factor)).max(initial=0))
+            tokens = tokens * factor[code]
+        # A sweep that changes nothing by more than this leaves every margin at its target.
+        if off <= tolerance:
+            break
+    return tokens
 
 
 def sampling_plan(docs: DataFrame, share: float = SAMPLE_SHARE, seed: int = 7) -> DataFrame:
@@ -131,13 +146,22 @@ def sampling_plan(docs: DataFrame, share: float = SAMPLE_SHARE, seed: int = 7) -
     draw is a hash of doc_id, so a rerun samples the same documents.
     """
     described = with_topic_and_tokens(docs, fit_topics(docs))
-    margins = [F.col(f"doc.{m}").alias(m) if m != "topic" else F.col(m) for m in MARGINS]
-    cells = cut_lineage(described.select(*margins, "n_tokens").groupBy(*MARGINS).agg(F.sum("n_tokens").alias("n_tokens")))
-    raked = rake(cells, {m: cut_lineage(tempered_targets(cells, m)) for m in MARGINS})
-    wanted = F.when(F.col("n_tokens") > 0, share * F.col("raked") / F.col("n_tokens")).otherwise(0.0)
-    rates = raked.select(*[F.col(m).alias(f"cell_{m}") for m in MARGINS], wanted.alias("wanted"))
-    on = (F.col("doc.source").eqNullSafe(F.col("cell_source")) & F.col("doc.lang").eqNullSafe(F.col("cell_lang"))
-          & (F.col("topic") == F.col("cell_topic")))
+    # Null sources and languages share a spelling that no real one has.
+    named = {"source": F.coalesce("doc.source", F.lit("\0")), "lang": F.coalesce("doc.lang", F.lit("\0")), "topic": F.col("topic")}
+    found = described.select(*[c.alias(m) for m, c in named.items()], "n_tokens").groupBy(*MARGINS).agg(
+        F.sum("n_tokens").alias("n_tokens")).limit(MOST_CELLS + 1).toPandas()
+    if len(found) > MOST_CELLS:
+        raise ValueError(f"more than {MOST_CELLS} combinations of source, language and topic; group the sources first")
+    found["lang_topic"] = found["lang"] + "/" + found["topic"].astype(str)
+    languages = tempered_targets(found, "lang")
+    raked = rake(found, {"source": tempered_targets(found, "source"), "lang": languages,
+                         "lang_topic": nested_targets(found, languages)})
+    found["wanted"] = share * np.divide(raked, found["n_tokens"], out=np.zeros(len(found)), where=found["n_tokens"] > 0)
+    rates = F.broadcast(docs.sparkSession.createDataFrame(
+        pa.Table.from_pandas(found[[*MARGINS, "wanted"]].rename(columns={m: f"cell_{m}" for m in MARGINS}),
+                             preserve_index=False),
+        "cell_source string, cell_lang string, cell_topic int, wanted double"))
+    on = reduce(lambda a, b: a & b, [c == F.col(f"cell_{m}") for m, c in named.items()])
     draw = (F.pmod(F.xxhash64("doc.doc_id", F.lit(seed)), F.lit(1 << 53)) / F.lit(float(1 << 53)))
     return (described.join(rates, on, "left")
             .select("doc", "topic", "n_tokens", F.least("wanted", F.lit(1.0)).alias("probability"),
