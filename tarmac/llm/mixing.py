@@ -128,8 +128,8 @@ def rake(cells: pd.DataFrame, targets: dict[str, pd.Series], tolerance: float =
         off = 0.0
         for m, code in codes.items():
             sums = np.bincount(code, tokens, len(wanted[m]))
-            factor = np.divide(wanted[m], sums, out=np.zeros_like(sums), where=sums > 0)
-            off = max(off, np.abs(factor - 1, where=wanted[m] > 0, out=np.zeros_like(factor)).max(initial=0))
+            factor = np.divide(wanted[m], sums, out=np.zeros(len(sums)), where=sums > 0)
+            off = max(off, np.abs(factor - 1, where=wanted[m] > 0, out=np.zeros(len(factor))).max(initial=0))
             tokens = tokens * factor[code]
         # A sweep that changes nothing by more than this leaves every margin at its target.
         if off <= tolerance:
