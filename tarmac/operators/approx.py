@@ -60,15 +60,17 @@ def approx_top_routes(spark: SparkSession, folder: str, share: float = HEAVY_HIT
 
 def sample_flights(raw: DataFrame, fraction: float = DEFAULT_SAMPLE_FRACTION,
                    seed: int = DEFAULT_SAMPLE_SEED) -> DataFrame:
-    """Bernoulli sample: each row kept independently with probability ``fraction``.
+    """Bernoulli sample of a table read from files: each row kept with probability ``fraction``.
 
     With one fraction for every airline this is a stratified sample by
-    airline: each stratum's kept count is binomial around n * fraction.
-    The same seed and input files give the same sample.
+    airline: each stratum's kept count is binomial around n * fraction. The
+    draw is a hash of the seed and the row's place in its file, so the same
+    seed and files give the same rows on any cluster.
     """
-    return raw.sample(withReplacement=False, fraction=fraction, seed=seed)
+    draw = F.pmod(F.xxhash64(F.lit(seed), "_metadata.file_name", "_metadata.row_index"), F.lit(1 << 40))
+    return raw.filter(draw < int(fraction * (1 << 40)))
 
 
 def sample_flights_by_airline(spark: SparkSession, folder: str) -> DataFrame:
     """A one-percent random sample of staged flights, all 31 columns unchanged."""
-    return sample_flights(read_flight_records(spark, folder).select(*STAGING_COLUMNS))
+    return sample_flights(read_flight_records(spark, folder)).select(*STAGING_COLUMNS)

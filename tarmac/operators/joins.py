@@ -12,6 +12,11 @@ from tarmac.session import cut_lineage
 DEFAULT_BROADCAST_ROWS = 2_000_000
 
 
+def hint_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+    """Like ``broadcast_if_small``, but the frame stays lazy: later reads see later data."""
+    return F.broadcast(df) if df.count() <= max_rows else df
+
+
 def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
     """Return ``df`` marked for broadcast when it has at most ``max_rows`` rows.
 

@@ -12,17 +12,21 @@ held-out ones, so a caller can measure the model on rows it never saw.
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline
+import os
+import uuid
+
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarmac.functions import cleanse as C
 from tarmac.operators import model
+from tarmac.session import checkpoint_dir
 from tarmac.sources.geo import read_airport_geo
 from tarmac.sources.tables import read_flight_records
 
@@ -30,9 +34,9 @@ from tarmac.sources.tables import read_flight_records
 HOLDOUT_PERCENT = 20
 MAX_ITERATIONS = 25
 REGULARIZATION = 0.01
-# Days ahead the taxi-out forecast covers, and days of history it averages.
+# Days ahead the taxi-out forecast covers, and days after which an observation counts half.
 FORECAST_DAYS = 7
-FORECAST_HISTORY_DAYS = 28
+FORECAST_HALF_LIFE_DAYS = 60
 # Airfield clusters for map aggregation.
 DEFAULT_CLUSTERS = 12
 
@@ -67,6 +71,17 @@ def _encoded(categorical: list, numeric: list) -> list:
     return indexers + [encoder, assembler]
 
 
+def _fit(pipeline: Pipeline, training: DataFrame) -> PipelineModel:
+    """The fitted pipeline, saved to the shared folder and loaded again.
+
+    A freshly fitted model carries its training summary and with it the whole
+    session, which can't always be sent to executors; a loaded one doesn't.
+    """
+    path = os.path.join(checkpoint_dir(training.sparkSession), f"model-{uuid.uuid4().hex}")
+    pipeline.fit(training).save(path)
+    return PipelineModel.load(path)
+
+
 def _categorical(df: DataFrame, columns: list) -> DataFrame:
     return df.select("*", *[F.coalesce(F.col(c), F.lit("?")).alias(f"{c}_cat") for c in columns])
 
@@ -76,7 +91,7 @@ def _classifier(features: DataFrame, label, categorical: list, numeric: list) ->
     cats = [f"{c}_cat" for c in categorical]
     stages = _encoded(cats, numeric) + [
         LogisticRegression(maxIter=MAX_ITERATIONS, regParam=REGULARIZATION, labelCol="label")]
-    fitted = Pipeline(stages=stages).fit(data.filter(~F.col("held_out")))
+    fitted = _fit(Pipeline(stages=stages), data.filter(~F.col("held_out")))
     scored = fitted.transform(data)
     return scored.select(
         "TRANSACTIONID", "FLIGHTDATE", "AIRLINECODE", "ORIGINAIRPORTCODE", "DESTAIRPORTCODE",
@@ -111,43 +126,73 @@ def arrival_delay_regression(spark: SparkSession, folder: str) -> DataFrame:
                         .withColumn("dep_delay", F.col("DEPDELAY").cast("double")), categorical)
     stages = _encoded([f"{c}_cat" for c in categorical], ["dep_delay", "dep_hour", "planned_minutes", "miles"]) + [
         LinearRegression(maxIter=MAX_ITERATIONS, regParam=REGULARIZATION, labelCol="label")]
-    fitted = Pipeline(stages=stages).fit(data.filter(~F.col("held_out")))
+    fitted = _fit(Pipeline(stages=stages), data.filter(~F.col("held_out")))
     return fitted.transform(data).select(
         "TRANSACTIONID", "FLIGHTDATE", "AIRLINECODE", "ORIGINAIRPORTCODE", "DESTAIRPORTCODE",
         F.col("DEPDELAY"), F.col("ARRDELAY"), F.col("prediction").alias("predicted_arrdelay"), "held_out")
 
 
-def taxi_out_forecast(spark: SparkSession, folder: str, days: int = FORECAST_DAYS,
-                      history_days: int = FORECAST_HISTORY_DAYS) -> DataFrame:
-    """Average taxi-out minutes per departure airport and hour for the days after the last flight day.
-
-    The forecast for an (airport, hour) is the mean over the last
-    ``history_days`` days, shrunk towards the airport's mean over the same
-    days (weight n / (n + 5) for n observations), so thin hours borrow
-    strength from their airport.
-    """
-    fact = model.flight_fact(read_flight_records(spark, folder))
-    obs = fact.select(
+def taxi_out_observations(fact: DataFrame) -> DataFrame:
+    """(ORIGINAIRPORTCODE, day, hour, taxi_out) of every flight with all four known."""
+    return fact.select(
         "ORIGINAIRPORTCODE",
         F.try_to_date("FLIGHTDATE", "yyyy-MM-dd").alias("day"),
         F.substring("CRSDEPTIME", 1, 2).try_cast("int").alias("hour"),
-        F.col("TAXIOUT").cast("double").alias("taxi_out"),
-    ).filter(F.col("ORIGINAIRPORTCODE").isNotNull() & F.col("day").isNotNull()
-             & F.col("hour").isNotNull() & F.col("taxi_out").isNotNull())
-    last_day = obs.agg(F.max("day")).scalar()
-    recent = obs.filter(F.col("day") > F.date_sub(last_day, history_days))
-    airport = recent.groupBy("ORIGINAIRPORTCODE").agg(F.avg("taxi_out").alias("airport_mean"))
-    hourly = recent.groupBy("ORIGINAIRPORTCODE", "hour").agg(
-        F.avg("taxi_out").alias("hour_mean"), F.count(F.lit(1)).alias("n"))
-    shrink = F.col("n") / (F.col("n") + F.lit(5.0))
-    base = hourly.join(airport, "ORIGINAIRPORTCODE").select(
-        "ORIGINAIRPORTCODE", F.col("hour").cast("int").alias("hour"),
-        (shrink * F.col("hour_mean") + (1 - shrink) * F.col("airport_mean")).alias("forecast_taxi_out"),
-        F.col("n").cast("bigint").alias("history_flights"))
-    # Each (airport, hour) row expands to one row per forecast day with a generator.
+        F.col("TAXIOUT").cast("double").alias("taxi_out")).dropna()
+
+
+def forecast_taxi_out(obs: DataFrame, days: int = FORECAST_DAYS,
+                      half_life: int = FORECAST_HALF_LIFE_DAYS) -> DataFrame:
+    """Mean taxi-out minutes per airport and hour for the days after the last regular flight day.
+
+    All history counts, recent days more. An airport's mean is shrunk towards
+    the overall one, and an hour's towards its airport's, by how much of their
+    spread is more than chance; each day then gets its weekday's mean
+    deviation. Days with less than a tenth of the usual flights, such as stray
+    dates far ahead, don't set the first day of the forecast.
+    """
+    per_day = obs.groupBy("day").agg(F.count("*").alias("n"))
+    usual = per_day.agg(F.avg("n")).first()[0] or 0
+    last_day = per_day.filter(F.col("n") >= usual / 10).agg(F.max("day")).first()[0]
+    weight = F.pow(F.lit(0.5), F.greatest(F.date_diff(F.lit(last_day), "day"), F.lit(0)) / half_life)
+    sums = obs.groupBy("ORIGINAIRPORTCODE", "hour", F.weekday("day").alias("weekday")).agg(
+        F.sum(weight).alias("w"), F.sum(weight * F.col("taxi_out")).alias("s"),
+        F.sum(weight * F.col("taxi_out") ** 2).alias("ss"), F.count("*").alias("n"))
+    airport = sums.groupBy("ORIGINAIRPORTCODE").agg(F.sum("w").alias("aw"), (F.sum("s") / F.sum("w")).alias("airport_mean"))
+    cells = sums.groupBy("ORIGINAIRPORTCODE", "hour").agg(
+        F.sum("w").alias("w"), (F.sum("s") / F.sum("w")).alias("hour_mean"), F.sum("ss").alias("ss"),
+        F.sum("n").alias("n")).join(airport, "ORIGINAIRPORTCODE")
+    total = cells.agg(F.sum("w").alias("w"), (F.sum(F.col("w") * F.col("hour_mean")) / F.sum("w")).alias("mean"),
+                      F.count("*").alias("cells"), F.count_distinct("ORIGINAIRPORTCODE").alias("airports"),
+                      F.sum(F.col("ss") - F.col("w") * F.col("hour_mean") ** 2).alias("within"),
+                      F.sum(F.col("w") * (F.col("hour_mean") - F.col("airport_mean")) ** 2).alias("hours")).first()
+    mean, size = total["mean"] or 0.0, total["w"] or 1.0
+    noise = (total["within"] or 0.0) / max(size - total["cells"], 1.0)
+    between = airport.agg(F.sum(F.col("aw") * (F.col("airport_mean") - mean) ** 2)).first()[0] or 0.0
+    # Variance of the true means: what is seen beyond the noise expected in means of so many groups.
+    of_airports = max(0.0, between - (total["airports"] - 1) * noise) / size
+    of_hours = max(0.0, (total["hours"] or 0.0) - (total["cells"] - total["airports"]) * noise) / size
+
+    def trust(variance: float, count: str) -> Column:
+        return F.lit(variance) / (variance + max(noise, 1e-9) / F.col(count))
+
+    base = cells.select("ORIGINAIRPORTCODE", "hour", "n", (
+        mean + trust(of_airports, "aw") * (F.col("airport_mean") - mean)
+        + trust(of_hours, "w") * (F.col("hour_mean") - F.col("airport_mean"))).alias("base"))
+    # Seven rows: how much each weekday departs from the airports' and hours' own means.
+    weekday = sums.join(base.drop("n"), ["ORIGINAIRPORTCODE", "hour"]).groupBy("weekday").agg(
+        (F.sum(F.col("s") - F.col("w") * F.col("base")) / F.sum("w")).alias("offset"))
     horizon = F.sequence(F.date_add(F.lit(last_day), 1), F.date_add(F.lit(last_day), days))
-    return base.select("ORIGINAIRPORTCODE", F.explode(horizon).alias("FORECAST_DATE"), "hour",
-                       "forecast_taxi_out", "history_flights")
+    ahead = base.select("*", F.explode(horizon).alias("FORECAST_DATE"))
+    return ahead.join(F.broadcast(weekday), F.weekday("FORECAST_DATE") == F.col("weekday"), "left").select(
+        "ORIGINAIRPORTCODE", "FORECAST_DATE", F.col("hour").cast("int").alias("hour"),
+        (F.col("base") + F.coalesce("offset", F.lit(0.0))).alias("forecast_taxi_out"),
+        F.col("n").cast("bigint").alias("history_flights"))
+
+
+def taxi_out_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """The taxi-out forecast for the coming week, for every airport and hour with a known taxi-out."""
+    return forecast_taxi_out(taxi_out_observations(model.flight_fact(read_flight_records(spark, folder))))
 
 
 def airport_coordinate_clusters(spark: SparkSession, folder: str, k: int = DEFAULT_CLUSTERS) -> DataFrame:

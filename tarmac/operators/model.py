@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarmac.functions import cleanse as C
-from tarmac.operators.joins import broadcast_if_small
+from tarmac.operators.joins import hint_if_small
 from tarmac.schemas import (
     AIRLINE_DIM_COLUMNS,
     AIRPORT_DIM_COLUMNS,
@@ -183,8 +183,8 @@ def flight_view(fact: DataFrame, dates: DataFrame, airlines: DataFrame, airports
     checked (``size_check``), otherwise the planner decides from table statistics.
     """
     if size_check:
-        airlines = broadcast_if_small(airlines)
-        airports = broadcast_if_small(airports)
+        airlines = hint_if_small(airlines)
+        airports = hint_if_small(airports)
     dates = F.broadcast(dates.select("FLIGHTDATE", F.col("DAY_DATE").alias("FLIGHTDATE_DATE")))
     airlines = airlines.select("AIRLINECODE", "AIRLINENAME")
     return (

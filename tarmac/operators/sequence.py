@@ -20,6 +20,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tarmac.session import cut_lineage
+
 # Groups with more rows than this are split across tasks.
 HOT_GROUP_ROWS = 1_000_000
 _POS_BITS = 33
@@ -45,6 +47,8 @@ def _split_sequence(df: DataFrame, group: list, order: list, carry: list) -> Dat
     ordered = ordered.withColumn("_mid", F.monotonically_increasing_id()).select(
         "*", F.shiftright("_mid", _POS_BITS).alias("_pid"),
         F.col("_mid").bitwiseAND(F.lit((1 << _POS_BITS) - 1)).alias("_pos"))
+    # Stored once: both uses below must see the same slices, and range bounds are sampled anew on each run.
+    ordered = cut_lineage(ordered)
     local_w = Window.partitionBy("_pid", *group).orderBy("_pos")
     local = ordered.select("*", F.row_number().over(local_w).alias("_lseq"),
                            *[F.lag(c).over(local_w).alias(f"_lprev_{c}") for c in carry])

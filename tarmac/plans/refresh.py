@@ -98,8 +98,10 @@ def refresh_schema(spark: SparkSession, staging: DataFrame, root: str,
     view = None
     if written_all:
         view = sinks.publish(spark, model.flight_view(
-            stored["FLIGHT_FACT"], stored["DATE_DIM"], stored["AIRLINE_DIM"], stored["AIRPORT_DIM"]),
-            model.VIEW_NAME)
+            stored["FLIGHT_FACT"], stored["DATE_DIM"], stored["AIRLINE_DIM"], stored["AIRPORT_DIM"],
+            size_check=False), model.VIEW_NAME)
+        for name in SCHEMA_TABLES:
+            sinks.publish(spark, stored[name], name)
     status.append((model.VIEW_NAME, int(view_rows), written_all))
     return status, view
 
@@ -128,6 +130,11 @@ def incremental_refresh(staging_seed: DataFrame, lines: DataFrame, geo: DataFram
         ledger = spark.createDataFrame([], "file_name string")
     fresh = lines.join(broadcast_if_small(ledger), "file_name", "left_anti")
     judged_bad = D.malformed_lines(D.judge_lines(fresh))
+    earlier = sinks.read_table(spark, root, QUARANTINE_TABLE)
+    if earlier is not None:
+        # Rejects of files merged before stay; those of a run that stopped half way are found again.
+        judged_bad = judged_bad.unionByName(earlier.join(broadcast_if_small(ledger), "file_name", "left_semi")
+                                            .select(*judged_bad.columns))
     sinks.replace_table(judged_bad, root, QUARANTINE_TABLE)
     merged = merge_deliveries(base, fresh)
     files = ledger.unionByName(fresh.select("file_name")).distinct()

@@ -25,14 +25,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tarmac.schemas import FLIGHT_LINE_DDL, STAGING_COLUMNS, STAGING_FIELDS, STAGING_NUMBERS
-from tarmac.sources.tables import spread
+from tarmac.schemas import STAGING_COLUMNS, STAGING_FIELDS, STAGING_NUMBERS
 
 # One field: a double-quoted run (quotes doubled inside) that ends at a '|' or
 # the end of the line, or else any run of characters other than '|'. The
 # look-behind anchors each match at the start of the line or just after a '|'.
-FIELD_PATTERN = r'(?<=^|\|)("(?:[^"]|"")*"(?=\||$)|[^|]*)'
-QUOTED_FIELD_PATTERN = r'^"(?:[^"]|"")*"$'
+FIELD_PATTERN = r'(?<=^|\|)("[^"]*+(?:""[^"]*+)*+"(?=\||$)|[^|]*)'
+QUOTED_FIELD_PATTERN = r'^"[^"]*+(?:""[^"]*+)*+"$'
 NULL_MARKER = "\\N"
 DECIMAL_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)$"
 ISO_DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
@@ -201,7 +200,7 @@ def read_delivery_text(spark: SparkSession, path: str) -> DataFrame:
 
 def load_flight_raw(spark: SparkSession, path: str) -> DataFrame:
     """Typed 31-column staging rows from delivery files at ``path``; fails on any malformed line."""
-    return load_strict(spread(read_delivery_text(spark, path)))
+    return load_strict(read_delivery_text(spark, path))
 
 
 def scan_raw_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -209,10 +208,6 @@ def scan_raw_lines(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.text(path).toDF("TXT")
 
 
-def empty_lines_frame(spark: SparkSession) -> DataFrame:
-    return spark.createDataFrame([], FLIGHT_LINE_DDL)
-
-
 # Equivalent SQL (DuckDB) over ``flight_lines``, which the tests compare the jobs with.
 # The SQL splits lines independently: with a '|' appended, every field is a
 # quoted run or a '|'-free run followed by a '|'.

@@ -1,6 +1,6 @@
 """Writing warehouse tables so that a replacement is atomic and a rerun never appends.
 
-A table is a folder of versions, ``<root>/<name>/v=<number>``. A new version
+A table is a folder of versions, ``<root>/<name>/_v<number>``. A new version
 is written in full by one Spark job, whose commit leaves a ``_SUCCESS``
 marker; readers take the highest version that has the marker. A job that
 stops half way leaves an unmarked folder that nobody reads, so the previous
@@ -20,7 +20,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 SUCCESS_MARKER = "_SUCCESS"
-VERSION_PREFIX = "v="
+# Spark skips folders that begin with an underscore, so reading a table's folder never mixes versions.
+VERSION_PREFIX = "_v"
 
 
 def warehouse_root(spark: SparkSession, namespace: str = "tarmac") -> str:
@@ -34,7 +35,7 @@ def job_root(spark: SparkSession, source_folder: str, job: str) -> str:
 
     Separate inputs never see each other's tables, ledgers or snapshots.
     """
-    digest = hashlib.sha1(os.path.abspath(source_folder).encode("utf-8")).hexdigest()[:12]
+    digest = hashlib.sha1((source_folder if "://" in source_folder else os.path.abspath(source_folder)).encode("utf-8")).hexdigest()[:12]
     return warehouse_root(spark, f"tarmac_{digest}") + "/" + job
 
 
@@ -132,7 +133,3 @@ def publish(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
     """Register ``df`` in the session catalog under ``name`` (a view evaluated on read)."""
     df.createOrReplaceTempView(name)
     return spark.table(name)
-
-
-def table_is_written(spark: SparkSession, root: str, name: str) -> bool:
-    return current_version_path(spark, root, name) is not None

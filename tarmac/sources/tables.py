@@ -1,14 +1,14 @@
-"""Readers for the three Parquet tables a warehouse folder holds."""
+"""Readers for the Parquet tables a warehouse folder holds."""
 
 from __future__ import annotations
 
 import os
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 FLIGHT_RECORDS = "flight_records"
 FLIGHT_LINES = "flight_lines"
+RELEASE_LINES = "release_lines"
 AIRPORT_GEO = "airport_geo"
 
 
@@ -21,31 +21,19 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, name))
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a scan over all cores when it would leave most of them idle.
-
-    A table stored as a few large, unsplittable pieces (one row group, one
-    gzip file) would otherwise be cleaned by a handful of tasks. A scan that
-    already keeps at least half the cores busy is returned untouched: a large
-    table scans as many partitions as the cluster has cores, so this never
-    adds a shuffle at scale, and a shuffle is never paid for a small gain.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if 2 * df.rdd.getNumPartitions() <= cores:
-        # Hashing a per-row id spreads rows evenly without the sort that a
-        # round-robin repartition performs to stay deterministic on retries.
-        return df.repartition(cores, F.monotonically_increasing_id())
-    return df
-
-
 def read_flight_records(spark: SparkSession, folder: str) -> DataFrame:
     """Staged flights: the 31 typed columns as a bulk load produced them."""
-    return spread(read_table(spark, folder, FLIGHT_RECORDS))
+    return read_table(spark, folder, FLIGHT_RECORDS)
 
 
 def read_flight_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Raw delivery lines: file_name, line_no, received_at, txt."""
-    return spread(read_table(spark, folder, FLIGHT_LINES))
+    return read_table(spark, folder, FLIGHT_LINES)
+
+
+def read_release_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw lines of the quarterly release files, with the columns of the delivery lines."""
+    return read_table(spark, folder, RELEASE_LINES)
 
 
 def read_airport_geo_table(spark: SparkSession, folder: str) -> DataFrame:

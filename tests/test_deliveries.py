@@ -7,6 +7,7 @@ import pytest
 from tarmac.operators import deliveries
 from tarmac.schemas import FLIGHT_LINE_DDL, STAGING_COLUMNS
 from tarmac.sources import delivery as D
+from tarmac.sources.tables import read_flight_lines, read_release_lines
 from tests.oracle import assert_same
 
 HEADER = "|".join(STAGING_COLUMNS)
@@ -68,7 +69,6 @@ def test_strict_load_fails_on_any_malformed_line(spark):
 
 
 def test_strict_load_of_clean_lines(spark, sf_small):
-    from tarmac.sources.tables import read_flight_lines
     lines = read_flight_lines(spark, sf_small)
     rejected = D.malformed_lines(D.judge_lines(lines)).select("file_name", "line_no")
     clean = lines.join(rejected, ["file_name", "line_no"], "left_anti")
@@ -76,7 +76,20 @@ def test_strict_load_of_clean_lines(spark, sf_small):
     assert loaded.columns == STAGING_COLUMNS
     assert loaded.count() == D.well_formed_lines(D.judge_lines(lines)).count()
     with pytest.raises(D.MalformedDeliveryError):
-        deliveries.load_flight_lines_strict(spark, sf_small)
+        D.load_strict(lines)
+
+
+def test_strict_load_replaces_its_table(spark, sf_small):
+    first = deliveries.load_flight_lines_strict(spark, sf_small)
+    again = deliveries.load_flight_lines_strict(spark, sf_small)
+    lines = read_release_lines(spark, sf_small).filter("line_no > 1 and txt not in ('', '\\r')").count()
+    assert first.count() == again.count() == lines
+
+
+def test_very_long_quoted_field(spark):
+    name = "a|\"\"b" * 20_000
+    rows = D.load_strict(_lines(spark, [_line(TRANSACTIONID="1", ORIGAIRPORTNAME=f'"{name}"')])).collect()
+    assert rows[0].ORIGAIRPORTNAME == name.replace('""', '"')
 
 
 CASES = [

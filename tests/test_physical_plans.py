@@ -49,3 +49,8 @@ def test_tag_row_filter_reaches_the_scan(spark, sf_small):
     plan = _plan(read_airport_geo(spark, sf_small).select("ident"))
     pushed = plan[plan.index("PushedFilters"):].split("]")[0]
     assert "StringStartsWith(ident,#)" in pushed.replace(" ", "")
+
+
+def test_filters_reach_the_scan(spark, sf_small):
+    plan = reports.cancellation_rate_by_origin(spark, sf_small)._jdf.queryExecution().executedPlan().toString()
+    assert "IsNotNull(ORIGINAIRPORTCODE)" in plan

@@ -50,7 +50,7 @@ def test_incremental_rerun_does_not_merge_again(spark, sf_small):
     assert first["STAGING"] == (merged[0][0], True)
     root = sinks.job_root(spark, sf_small, "incremental")
     path = sinks.current_version_path(spark, root, "STAGING")
-    assert os.path.basename(path) == "v=00000002"
+    assert os.path.basename(path) == "_v00000002"
 
 
 def test_incremental_rerun_after_an_interrupted_write(spark, sf_small, scratch_dir):
@@ -60,9 +60,9 @@ def test_incremental_rerun_after_an_interrupted_write(spark, sf_small, scratch_d
                         read_airport_geo(spark, sf_small))
     first = sorted(map(tuple, refresh.incremental_refresh(seed, lines, geo, scratch_dir).collect()), key=repr)
     # A stop while writing the next staging version leaves a folder without a commit marker.
-    os.makedirs(os.path.join(scratch_dir, "STAGING", "v=00000002"))
+    os.makedirs(os.path.join(scratch_dir, "STAGING", "_v00000002"))
     again = sorted(map(tuple, refresh.incremental_refresh(seed, lines, geo, scratch_dir).collect()), key=repr)
     assert first == again
-    assert sinks.current_version_path(spark, scratch_dir, "STAGING").endswith("v=00000003")
+    assert sinks.current_version_path(spark, scratch_dir, "STAGING").endswith("_v00000003")
     merged = sinks.read_sidecar(spark, sinks.current_version_path(spark, scratch_dir, "STAGING"), "merged_files")
     assert merged.count() == lines.select("file_name").distinct().count()

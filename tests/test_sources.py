@@ -48,10 +48,10 @@ def test_versioned_table_replaces_and_survives_a_failed_write(spark, scratch_dir
     sinks.replace_table(spark.createDataFrame([(3,)], "x int"), root, "T")
     assert [r.x for r in sinks.read_table(spark, root, "T").collect()] == [3]
     # An interrupted write leaves a folder without a commit marker, which readers skip.
-    os.makedirs(os.path.join(root, "T", "v=00000003"))
+    os.makedirs(os.path.join(root, "T", "_v00000003"))
     assert [r.x for r in sinks.read_table(spark, root, "T").collect()] == [3]
     path = sinks.replace_table(first, root, "T")
-    assert path.endswith("v=00000004")
+    assert path.endswith("_v00000004")
     assert sorted(r.x for r in sinks.read_table(spark, root, "T").collect()) == [1, 2]
 
 
@@ -65,7 +65,7 @@ def test_pending_folders_commit_or_vanish(spark, scratch_dir):
     pending = sinks.write_pending(spark.createDataFrame([(1,)], "x int"), root, "T")
     assert sinks.read_table(spark, root, "T") is None
     path = sinks.commit_pending(spark, pending, root, "T")
-    assert path.endswith("v=00000001") and not os.path.exists(pending)
+    assert path.endswith("_v00000001") and not os.path.exists(pending)
     assert [r.x for r in sinks.read_table(spark, root, "T").collect()] == [1]
     refused = sinks.write_pending(spark.createDataFrame([(2,)], "x int"), root, "T")
     sinks.discard_pending(spark, refused)
