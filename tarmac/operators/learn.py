@@ -156,29 +156,36 @@ def forecast_taxi_out(obs: DataFrame, days: int = FORECAST_DAYS,
     last_day = per_day.filter(F.col("n") >= usual / 10).agg(F.max("day")).first()[0]
     weight = F.pow(F.lit(0.5), F.greatest(F.date_diff(F.lit(last_day), "day"), F.lit(0)) / half_life)
     sums = obs.groupBy("ORIGINAIRPORTCODE", "hour", F.weekday("day").alias("weekday")).agg(
-        F.sum(weight).alias("w"), F.sum(weight * F.col("taxi_out")).alias("s"),
-        F.sum(weight * F.col("taxi_out") ** 2).alias("ss"), F.count("*").alias("n"))
-    airport = sums.groupBy("ORIGINAIRPORTCODE").agg(F.sum("w").alias("aw"), (F.sum("s") / F.sum("w")).alias("airport_mean"))
+        F.sum(weight).alias("w"), F.sum(weight * F.col("taxi_out")).alias("s"), F.sum(weight * weight).alias("w2"),
+        F.count("*").alias("n"), F.sum("taxi_out").alias("plain"), F.sum(F.col("taxi_out") ** 2).alias("squares"))
+    airport = sums.groupBy("ORIGINAIRPORTCODE").agg(
+        F.sum("n").alias("airport_n"), (F.sum("plain") / F.sum("n")).alias("airport_plain"),
+        (F.sum("s") / F.sum("w")).alias("airport_mean"))
     cells = sums.groupBy("ORIGINAIRPORTCODE", "hour").agg(
-        F.sum("w").alias("w"), (F.sum("s") / F.sum("w")).alias("hour_mean"), F.sum("ss").alias("ss"),
-        F.sum("n").alias("n")).join(airport, "ORIGINAIRPORTCODE")
-    total = cells.agg(F.sum("w").alias("w"), (F.sum(F.col("w") * F.col("hour_mean")) / F.sum("w")).alias("mean"),
-                      F.count("*").alias("cells"), F.count_distinct("ORIGINAIRPORTCODE").alias("airports"),
-                      F.sum(F.col("ss") - F.col("w") * F.col("hour_mean") ** 2).alias("within"),
-                      F.sum(F.col("w") * (F.col("hour_mean") - F.col("airport_mean")) ** 2).alias("hours")).first()
-    mean, size = total["mean"] or 0.0, total["w"] or 1.0
-    noise = (total["within"] or 0.0) / max(size - total["cells"], 1.0)
-    between = airport.agg(F.sum(F.col("aw") * (F.col("airport_mean") - mean) ** 2)).first()[0] or 0.0
+        F.sum("w").alias("w"), F.sum("w2").alias("w2"), F.sum("n").alias("n"), F.sum("squares").alias("squares"),
+        (F.sum("plain") / F.sum("n")).alias("hour_plain"), (F.sum("s") / F.sum("w")).alias("hour_mean"),
+    ).join(airport, "ORIGINAIRPORTCODE")
+    total = cells.agg(
+        F.sum("n").alias("n"), (F.sum(F.col("w") * F.col("hour_mean")) / F.sum("w")).alias("mean"),
+        (F.sum(F.col("n") * F.col("hour_plain")) / F.sum("n")).alias("plain"),
+        F.count("*").alias("cells"), F.count_distinct("ORIGINAIRPORTCODE").alias("airports"),
+        F.sum(F.col("squares") - F.col("n") * F.col("hour_plain") ** 2).alias("within"),
+        F.sum(F.col("n") * (F.col("hour_plain") - F.col("airport_plain")) ** 2).alias("hours"),
+        # Old flights count less, so the means rest on fewer flights than there are.
+        (F.sum("w") ** 2 / F.sum("w2") / F.sum("n")).alias("counting")).first()
+    mean, size = total["mean"] or 0.0, total["n"] or 1
+    noise = (total["within"] or 0.0) / max(size - total["cells"], 1)
+    between = airport.agg(F.sum(F.col("airport_n") * (F.col("airport_plain") - (total["plain"] or 0.0)) ** 2)).first()[0]
     # Variance of the true means: what is seen beyond the noise expected in means of so many groups.
-    of_airports = max(0.0, between - (total["airports"] - 1) * noise) / size
+    of_airports = max(0.0, (between or 0.0) - (total["airports"] - 1) * noise) / size
     of_hours = max(0.0, (total["hours"] or 0.0) - (total["cells"] - total["airports"]) * noise) / size
 
     def trust(variance: float, count: str) -> Column:
-        return F.lit(variance) / (variance + max(noise, 1e-9) / F.col(count))
+        return F.lit(variance) / (variance + max(noise, 1e-9) / (F.col(count) * (total["counting"] or 1.0)))
 
     base = cells.select("ORIGINAIRPORTCODE", "hour", "n", (
-        mean + trust(of_airports, "aw") * (F.col("airport_mean") - mean)
-        + trust(of_hours, "w") * (F.col("hour_mean") - F.col("airport_mean"))).alias("base"))
+        mean + trust(of_airports, "airport_n") * (F.col("airport_mean") - mean)
+        + trust(of_hours, "n") * (F.col("hour_mean") - F.col("airport_mean"))).alias("base"))
     # Seven rows: how much each weekday departs from the airports' and hours' own means.
     weekday = sums.join(base.drop("n"), ["ORIGINAIRPORTCODE", "hour"]).groupBy("weekday").agg(
         (F.sum(F.col("s") - F.col("w") * F.col("base")) / F.sum("w")).alias("offset"))
