@@ -248,7 +248,7 @@ def build_flight_view(spark: SparkSession, folder: str) -> DataFrame:
 
 # Equivalent SQL (DuckDB) over the staged table ``flight_records``, which the tests compare the jobs with.
 
-def _clock_sql(c: str) -> str:
+def clock_sql(c: str) -> str:
     p = f"lpad({c}, 4, '0')"
     return (f"CASE WHEN regexp_full_match({p}, '([01][0-9]|2[0-3])[0-5][0-9]') "
             f"THEN substr({p}, 1, 2) || ':' || substr({p}, 3, 2) || ':00' "
@@ -302,7 +302,7 @@ def _fact_sql(taxiin_as_minutes: bool) -> str:
     taxiin = ("CASE WHEN regexp_full_match(TAXIIN, '[+-]?[0-9]+') THEN TRY_CAST(TAXIIN AS BIGINT) END"
               if taxiin_as_minutes else
               f"CASE WHEN taxiin_s IS NOT NULL THEN {_hms_sql('taxiin_s')} END")
-    clocks = ",\n       ".join(f"{_clock_sql(c)} AS {c}" for c in CLOCK_COLUMNS)
+    clocks = ",\n       ".join(f"{clock_sql(c)} AS {c}" for c in CLOCK_COLUMNS)
     return f"""
 SELECT TRANSACTIONID, FLIGHTDATE, AIRLINECODE, TAILNUM, FLIGHTNUM, ORIGINAIRPORTCODE, DESTAIRPORTCODE,
        CRSDEPTIME, DEPTIME, DEPDELAY,

@@ -133,3 +133,22 @@ def publish(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
     """Register ``df`` in the session catalog under ``name`` (a view evaluated on read)."""
     df.createOrReplaceTempView(name)
     return spark.table(name)
+
+
+def database_of(root: str) -> str:
+    """The catalog database for a job's tables, named after the last two parts of its root folder."""
+    return "_".join(root.rstrip("/").split("/")[-2:])
+
+
+def replace_named_table(df: DataFrame, root: str, name: str) -> DataFrame:
+    """Replace table ``name`` and let any query read it as ``<database>.<name>``; returns such a read.
+
+    The name stands for the version just written. It moves there in one
+    catalog operation, so a reader gets the old rows or the new, never both.
+    """
+    spark = df.sparkSession
+    path = replace_table(df, root, name)
+    database = database_of(root)
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
+    spark.sql(f"CREATE OR REPLACE VIEW {database}.{name} AS SELECT * FROM parquet.`{path}`")
+    return spark.table(f"{database}.{name}")

@@ -12,7 +12,7 @@ import tempfile
 
 import duckdb
 
-TABLES = ["flight_records", "flight_lines", "airport_geo"]
+TABLES = ["flight_records", "flight_lines", "release_lines", "airport_geo"]
 
 
 def connect(folder: str):
