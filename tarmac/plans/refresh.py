@@ -13,10 +13,16 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tarmac.operators import maps, model, quality, rollups
-from tarmac.operators.deliveries import QUARANTINE_TABLE, merge_deliveries
+from tarmac.operators.deliveries import (
+    QUARANTINE_TABLE,
+    accepted_lines,
+    merge_received,
+    parse_lines,
+    rejected_lines,
+    with_provenance,
+)
 from tarmac.operators.joins import broadcast_if_small
-from tarmac.schemas import STAGING_COLUMNS
-from tarmac.sources import delivery as D
+from tarmac.session import cut_lineage
 from tarmac.sources import sinks
 from tarmac.sources.geo import read_airport_geo
 from tarmac.sources.tables import read_flight_lines, read_flight_records
@@ -118,7 +124,8 @@ def incremental_refresh(staging_seed: DataFrame, lines: DataFrame, geo: DataFram
     Staging starts from ``staging_seed`` on the first run and from the last
     committed STAGING version afterwards. The names of merged files are stored
     inside each STAGING version, so staging and its ledger commit together and
-    a file is never merged twice, even after a stop between two writes.
+    a file is never merged twice, even after a stop between two writes. Files
+    may land in any order; without a new file, staging stays as it is.
     """
     spark = lines.sparkSession
     current = sinks.current_version_path(spark, root, STAGING)
@@ -126,19 +133,23 @@ def incremental_refresh(staging_seed: DataFrame, lines: DataFrame, geo: DataFram
         base = spark.read.parquet(current)
         ledger = sinks.read_sidecar(spark, current, MERGED_FILES)
     else:
-        base = staging_seed.select(*STAGING_COLUMNS)
+        base = with_provenance(staging_seed)
         ledger = spark.createDataFrame([], "file_name string")
-    fresh = lines.join(broadcast_if_small(ledger), "file_name", "left_anti")
-    judged_bad = D.malformed_lines(D.judge_lines(fresh))
-    earlier = sinks.read_table(spark, root, QUARANTINE_TABLE)
-    if earlier is not None:
-        # Rejects of files merged before stay; those of a run that stopped half way are found again.
-        judged_bad = judged_bad.unionByName(earlier.join(broadcast_if_small(ledger), "file_name", "left_semi")
-                                            .select(*judged_bad.columns))
-    sinks.replace_table(judged_bad, root, QUARANTINE_TABLE)
-    merged = merge_deliveries(base, fresh)
-    files = ledger.unionByName(fresh.select("file_name")).distinct()
-    staging_rows = write_counted(merged, root, STAGING, sidecars={MERGED_FILES: files})
+    merged_before = broadcast_if_small(ledger)
+    fresh = lines.join(merged_before, "file_name", "left_anti")
+    new_files = cut_lineage(fresh.select("file_name").distinct())
+    if current and new_files.isEmpty():
+        staging_rows = base.count()
+    else:
+        parsed = parse_lines(fresh)
+        rejected = rejected_lines(parsed)
+        earlier = sinks.read_table(spark, root, QUARANTINE_TABLE)
+        if earlier is not None:
+            # Rejects of files merged before stay; those of a run that stopped half way are found again.
+            rejected = rejected.unionByName(earlier.join(merged_before, "file_name", "left_semi"))
+        sinks.replace_table(rejected, root, QUARANTINE_TABLE)
+        staging_rows = write_counted(merge_received(base, accepted_lines(parsed)), root, STAGING,
+                                     sidecars={MERGED_FILES: ledger.unionByName(new_files)})
     staging = sinks.read_table(spark, root, STAGING)
 
     status, view = refresh_schema(spark, staging, root)

@@ -22,7 +22,7 @@ Rules, per line:
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tarmac.schemas import STAGING_COLUMNS, STAGING_FIELDS, STAGING_NUMBERS
@@ -184,18 +184,21 @@ def preview_lines(lines: DataFrame, n: int = 2) -> DataFrame:
 def read_delivery_text(spark: SparkSession, path: str) -> DataFrame:
     """Delivery files (gzip or plain text) as (file_name, line_no, received_at, txt) rows.
 
-    Each file is read whole (deliveries are a few thousand lines) so line
-    numbers are exact; ``received_at`` is the file's modification time. Files
-    are independent, so the read parallelises over files.
+    ``received_at`` is the file's modification time. Files are read line by
+    line, large plain ones in several blocks: a line's number is its place in
+    its block plus the lines of the file's blocks before.
     """
-    files = (spark.read.text(path, wholetext=True)
-             .select(F.col("_metadata.file_path").alias("file_name"),
-                     F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("received_at"),
-                     F.regexp_replace("value", r"\n\z", "").alias("value")))
-    return files.select(
-        "file_name", "received_at",
-        F.posexplode(F.split("value", "\n")).alias("pos", "txt"),
-    ).select("file_name", (F.col("pos") + 1).cast("bigint").alias("line_no"), "received_at", "txt")
+    rows = spark.read.text(path, lineSep="\n").select(
+        F.col("_metadata.file_path").alias("file_name"),
+        F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("received_at"),
+        F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("row"), F.col("value").alias("txt"))
+    blocks = rows.groupBy("file_name", "block").agg(F.min("row").alias("first"), F.count(F.lit(1)).alias("n"))
+    before = F.sum("n").over(Window.partitionBy("file_name").orderBy("block")) - F.col("n")
+    shifts = blocks.select("file_name", "block", (before - F.col("first") + 1).alias("shift"))
+    # One row per block of a file, so about a hundred bytes for each block read.
+    return rows.join(F.broadcast(shifts), ["file_name", "block"]).select(
+        "file_name", (F.col("row") + F.col("shift")).alias("line_no"), "received_at", "txt")
 
 
 def load_flight_raw(spark: SparkSession, path: str) -> DataFrame:

@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tarmac.functions import cleanse as C
+from tarmac.operators.deliveries import merge_received, with_provenance
 from tarmac.operators.joins import broadcast_if_small
 from tarmac.schemas import FLIGHT_LINE_DDL, STAGING_COLUMNS, STAGING_FIELDS
 from tarmac.sources import delivery as D
@@ -134,7 +135,6 @@ def quarantined_lines(spark: SparkSession, root: str) -> DataFrame:
 
 # Upsert into staging, exactly once ---------------------------------------------------------
 
-PROVENANCE = ["_received_at", "_file_name", "_line_no"]
 MERGE_STATE = "merge_state"
 
 
@@ -158,36 +158,9 @@ def start_merge_into_staging(lines: DataFrame, seed: DataFrame, root: str, check
                 return
             base = spark.read.parquet(current)
         else:
-            base = seed.select(*STAGING_COLUMNS, *[F.lit(None).cast(t).alias(c) for c, t in
-                                                   zip(PROVENANCE, ["timestamp_ntz", "string", "bigint"])])
+            base = with_provenance(seed)
         judged = D.judge_lines(batch)
-        good = D.well_formed_lines(judged, extra=("received_at",))
-        pos = F.struct(F.col("received_at").alias("a"), F.col("file_name").alias("b"), F.col("line_no").alias("c"))
-        latest = (good.filter(F.col("TRANSACTIONID").isNotNull()).groupBy("TRANSACTIONID")
-                  .agg(F.max(F.struct(pos.alias("pos"), F.struct(*STAGING_COLUMNS).alias("row"))).alias("w"))
-                  .select("w.row.*", F.col("w.pos.a").alias("_received_at"), F.col("w.pos.b").alias("_file_name"),
-                          F.col("w.pos.c").alias("_line_no")))
-        # Rows loaded in bulk carry no receipt position; any delivered line replaces them.
-        base_pos = F.when(F.col("_received_at").isNotNull(),
-                          F.struct(F.col("_received_at").alias("a"), F.col("_file_name").alias("b"),
-                                   F.col("_line_no").alias("c")))
-        # Per delivered id, the newest position already in staging (null for rows loaded
-        # in bulk). Only rows of ids in this batch are looked at: the batch's ids are
-        # broadcast after a size check and staging streams past them.
-        batch_ids = broadcast_if_small(latest.select("TRANSACTIONID"))
-        held = (base.join(batch_ids, "TRANSACTIONID", "left_semi").groupBy("TRANSACTIONID")
-                .agg(F.max(base_pos).alias("held")))
-        winners = (latest.join(held, "TRANSACTIONID", "left")
-                   .filter(F.col("held").isNull() | (F.struct(F.col("_received_at").alias("a"),
-                                                              F.col("_file_name").alias("b"),
-                                                              F.col("_line_no").alias("c")) > F.col("held")))
-                   .drop("held"))
-        kept = base.join(broadcast_if_small(winners.select("TRANSACTIONID")), "TRANSACTIONID", "left_anti")
-        no_id = good.filter(F.col("TRANSACTIONID").isNull()).select(
-            *STAGING_COLUMNS, F.col("received_at").alias("_received_at"), F.col("file_name").alias("_file_name"),
-            F.col("line_no").alias("_line_no"))
-        columns = STAGING_COLUMNS + PROVENANCE
-        merged = kept.select(*columns).unionByName(winners.select(*columns)).unionByName(no_id.select(*columns))
+        merged = merge_received(base, D.well_formed_lines(judged, extra=("received_at",)))
         state = spark.createDataFrame([(batch_id,)], "batch_id bigint")
         sinks.replace_table(merged, root, "staging", sidecars={MERGE_STATE: state})
         write_batch(D.malformed_lines(judged), f"{root}/rejected", batch_id)

@@ -2,10 +2,17 @@
 
 import os
 
+from pyspark.sql import functions as F
+
 from tarmac.operators import model, quality
+from tarmac.operators.deliveries import MERGE_DELIVERIES_INTO_STAGING_SQL, QUARANTINE_TABLE
 from tarmac.plans import refresh
+from tarmac.schemas import STAGING_COLUMNS
 from tarmac.sources import sinks
-from tests.oracle import duck_rows
+from tarmac.sources.delivery import REJECTED_FLIGHT_LINES_SQL
+from tarmac.sources.geo import read_airport_geo
+from tarmac.sources.tables import read_flight_lines, read_flight_records
+from tests.oracle import assert_same, duck_rows
 
 
 def test_snapshot_counts_match_sources(spark, sf_small):
@@ -45,24 +52,29 @@ def test_incremental_rerun_does_not_merge_again(spark, sf_small):
     assert first == again
     assert set(first) == {"STAGING", "AIRPORT_DIM", "AIRLINE_DIM", "DATE_DIM", "FLIGHT_FACT", "VW_FLIGHTS",
                           "DEST_MAP", "ORIGIN_MAP", "SNAPSHOT"}
-    from tarmac.operators.deliveries import MERGE_DELIVERIES_INTO_STAGING_SQL
     _, merged = duck_rows(sf_small, f"SELECT count(*) FROM ({MERGE_DELIVERIES_INTO_STAGING_SQL})")
     assert first["STAGING"] == (merged[0][0], True)
     root = sinks.job_root(spark, sf_small, "incremental")
     path = sinks.current_version_path(spark, root, "STAGING")
-    assert os.path.basename(path) == "_v00000002"
+    assert os.path.basename(path) == "_v00000001"
 
 
-def test_incremental_rerun_after_an_interrupted_write(spark, sf_small, scratch_dir):
-    from tarmac.sources.geo import read_airport_geo
-    from tarmac.sources.tables import read_flight_lines, read_flight_records
+def test_files_landing_in_any_order_give_the_same_staging(spark, sf_small, scratch_dir):
+    """Newer files first, then a stop during a write, then all files."""
     seed, lines, geo = (read_flight_records(spark, sf_small), read_flight_lines(spark, sf_small),
                         read_airport_geo(spark, sf_small))
-    first = sorted(map(tuple, refresh.incremental_refresh(seed, lines, geo, scratch_dir).collect()), key=repr)
+    files = sorted(r.file_name for r in lines.select("file_name").distinct().collect())
+    newer = lines.filter(F.col("file_name").isin(files[len(files) // 2:]))
+    refresh.incremental_refresh(seed, newer, geo, scratch_dir)
+    early_rejects = sinks.read_table(spark, scratch_dir, QUARANTINE_TABLE).count()
     # A stop while writing the next staging version leaves a folder without a commit marker.
     os.makedirs(os.path.join(scratch_dir, "STAGING", "_v00000002"))
-    again = sorted(map(tuple, refresh.incremental_refresh(seed, lines, geo, scratch_dir).collect()), key=repr)
-    assert first == again
+    refresh.incremental_refresh(seed, lines, geo, scratch_dir)
     assert sinks.current_version_path(spark, scratch_dir, "STAGING").endswith("_v00000003")
     merged = sinks.read_sidecar(spark, sinks.current_version_path(spark, scratch_dir, "STAGING"), "merged_files")
-    assert merged.count() == lines.select("file_name").distinct().count()
+    assert merged.count() == len(files)
+    assert_same(sinks.read_table(spark, scratch_dir, "STAGING").select(*STAGING_COLUMNS), sf_small,
+                MERGE_DELIVERIES_INTO_STAGING_SQL)
+    rejects = sinks.read_table(spark, scratch_dir, QUARANTINE_TABLE)
+    assert rejects.count() >= early_rejects
+    assert_same(rejects, sf_small, REJECTED_FLIGHT_LINES_SQL)

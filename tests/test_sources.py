@@ -83,3 +83,20 @@ def test_header_only_delivery_loads_empty(spark, scratch_dir):
     assert loaded.count() == 0
     assert loaded.columns == STAGING_COLUMNS
     assert dict(loaded.dtypes)["FLIGHTDATE"] == "date" and dict(loaded.dtypes)["DEPDELAY"] == "bigint"
+
+
+def test_lines_of_a_large_file_are_numbered_across_blocks(spark, scratch_dir):
+    path = os.path.join(scratch_dir, "large")
+    os.makedirs(path)
+    for name in ("a.psv", "b.psv"):
+        with open(os.path.join(path, name), "w", encoding="utf-8") as f:
+            f.writelines(f"{i}\n" for i in range(1, 50_001))
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "30000")
+    try:
+        lines = D.read_delivery_text(spark, path)
+        assert lines.rdd.getNumPartitions() > 2
+        assert lines.count() == 100_000
+        assert lines.filter("line_no != cast(txt as bigint)").count() == 0
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
