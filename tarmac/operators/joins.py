@@ -7,26 +7,34 @@ from pyspark.sql import functions as F
 
 from tarmac.session import cut_lineage
 
-# Largest row count a dimension may have and still be shipped whole to every executor.
-# Dimension rows are a few hundred bytes, so this keeps a broadcast well under 1 GiB.
-DEFAULT_BROADCAST_ROWS = 2_000_000
+# Most bytes a lookup may have and still be shipped whole to every executor.
+DEFAULT_BROADCAST_BYTES = 256 << 20
+# What a value takes besides its text.
+_VALUE_BYTES = 16
 
 
-def hint_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+def measured_bytes(df: DataFrame) -> int:
+    """The size of all rows once they are in memory: text by its length, every value at a fixed cost."""
+    texts = [F.coalesce(F.octet_length(f.name), F.lit(0)) for f in df.schema if f.dataType.typeName() in ("string", "binary")]
+    row = sum(texts, F.lit(_VALUE_BYTES * (len(df.columns) + 1)))
+    return df.agg(F.sum(row.cast("bigint"))).first()[0] or 0
+
+
+def hint_if_small(df: DataFrame, max_bytes: int = DEFAULT_BROADCAST_BYTES) -> DataFrame:
     """Like ``broadcast_if_small``, but the frame stays lazy: later reads see later data."""
-    return F.broadcast(df) if df.count() <= max_rows else df
+    return F.broadcast(df) if measured_bytes(df) <= max_bytes else df
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """Return ``df`` marked for broadcast when it has at most ``max_rows`` rows.
+def broadcast_if_small(df: DataFrame, max_bytes: int = DEFAULT_BROADCAST_BYTES) -> DataFrame:
+    """Return ``df`` marked for broadcast when its rows take at most ``max_bytes``.
 
     The frame is first checkpointed to the session's shared checkpoint folder
-    and counted there, so the decision rests on its real size, the later join
+    and measured there, so the decision rests on its real size, the later join
     reads the stored rows instead of recomputing them, and a lost executor
     loses nothing. A larger frame is returned unmarked, leaving Spark to
     shuffle both sides (and adaptive execution to split skewed partitions).
     """
     measured = cut_lineage(df)
-    if measured.count() <= max_rows:
+    if measured_bytes(measured) <= max_bytes:
         return F.broadcast(measured)
     return measured

@@ -26,10 +26,13 @@ PAGERANK_CHECK_EVERY = 5
 
 
 def route_edges(raw: DataFrame) -> DataFrame:
-    """Directed edges (src, dst, weight) with weight = staged rows on the route."""
-    return route_counts(raw).select(
+    """Directed edges (src, dst, weight) with weight = staged rows on the route.
+
+    They are stored, so that the algorithms, which read them several times, scan the flights once.
+    """
+    return cut_lineage(route_counts(raw).select(
         F.col("ORIGINAIRPORTCODE").alias("src"), F.col("DESTAIRPORTCODE").alias("dst"),
-        F.col("flights").alias("weight"))
+        F.col("flights").alias("weight")))
 
 
 def graph_nodes(edges: DataFrame) -> DataFrame:
@@ -98,10 +101,14 @@ def pagerank(edges: DataFrame, damping: float = DAMPING, tol: float = PAGERANK_T
              max_iter: int = PAGERANK_MAX_ITERATIONS) -> DataFrame:
     """Weighted PageRank by power iteration: (node, rank), ranks summing to 1.
 
-    Rank of nodes without out-edges is spread evenly over all nodes.
+    Rank of nodes without out-edges is spread evenly over all nodes. An error
+    is raised if the ranks still change by ``tol`` or more after ``max_iter``
+    iterations.
     """
     nodes = cut_lineage(graph_nodes(edges))
     n = nodes.count()
+    if not n:
+        return nodes.select("node", F.lit(None).cast("double").alias("rank"))
     out_w = edges.groupBy("src").agg(F.sum("weight").alias("out_weight"))
     trans = cut_lineage(edges.join(out_w, "src").select(
         "src", "dst", (F.col("weight") / F.col("out_weight")).alias("p")))
@@ -126,7 +133,7 @@ def pagerank(edges: DataFrame, damping: float = DAMPING, tol: float = PAGERANK_T
             if change is None or change < tol:
                 return new.select("node", "rank")
         ranks = new.select("node", "has_out", "rank")
-    return ranks.select("node", "rank")
+    raise RuntimeError(f"ranks still changed by {change} after {max_iter} iterations")
 
 
 def route_graph_pagerank(spark: SparkSession, folder: str) -> DataFrame:

@@ -15,6 +15,7 @@ from pyspark.sql import types as T
 
 from tarmac.functions import cleanse as C
 from tarmac.operators import model
+from tarmac.operators.joins import broadcast_if_small
 from tarmac.schemas import (
     CLOCK_COLUMNS,
     DATE_KEY_WIDTH,
@@ -202,15 +203,17 @@ def airline_name_variants(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def duplicate_transactions(spark: SparkSession, folder: str) -> DataFrame:
-    """Transaction ids on more than one staged row, with the number of distinct versions."""
-    raw = read_flight_records(spark, folder)
+    """Transaction ids on more than one staged row, with the number of distinct versions.
+
+    A count of ids alone finds the repeated ones; only their rows are compared in full.
+    """
+    named = read_flight_records(spark, folder).filter(F.col("TRANSACTIONID").isNotNull())
+    repeated = named.groupBy("TRANSACTIONID").agg(F.count(F.lit(1)).alias("rows")).filter(F.col("rows") > 1)
     return (
-        raw.filter(F.col("TRANSACTIONID").isNotNull())
+        named.join(broadcast_if_small(repeated.select("TRANSACTIONID")), "TRANSACTIONID", "left_semi")
         .groupBy("TRANSACTIONID")
-        .agg(F.count(F.lit(1)).alias("rows"),
-             F.count_distinct(F.struct(*STAGING_COLUMNS)).alias("versions"))
-        .filter(F.col("rows") > 1)
-        .select("TRANSACTIONID", F.col("rows").cast("bigint"), F.col("versions").cast("bigint"))
+        .agg(F.count(F.lit(1)).cast("bigint").alias("rows"),
+             F.count_distinct(F.struct(*STAGING_COLUMNS)).cast("bigint").alias("versions"))
     )
 
 

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tarmac.functions import cleanse as C
 from tarmac.operators import model
+from tarmac.operators.deliveries import MERGE_DELIVERIES_INTO_STAGING_SQL, merge_deliveries_into_staging
 from tarmac.sources.tables import read_flight_records
 
 # Block-time difference, in minutes, beyond which a flight is an outlier.
@@ -156,10 +157,9 @@ def daily_hub_share(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def ontime_by_airline_month(spark: SparkSession, folder: str) -> DataFrame:
-    """Monthly on-time performance per airline."""
-    raw = read_flight_records(spark, folder)
-    fact = model.flight_fact(raw).withColumn(
+def monthly_ontime(staging: DataFrame) -> DataFrame:
+    """Flights, cancellations, diversions and late flights per airline and month of the given staged rows."""
+    fact = model.flight_fact(staging).withColumn(
         "month", F.trunc(F.try_to_date("FLIGHTDATE", "yyyy-MM-dd"), "month"))
     agg = fact.groupBy("AIRLINECODE", "month").agg(
         _count().alias("flights"),
@@ -175,6 +175,33 @@ def ontime_by_airline_month(spark: SparkSession, folder: str) -> DataFrame:
                (F.col("arrivals_known") - F.col("late_arrivals")) / F.col("arrivals_known")).cast("double"))
 
 
+def ontime_by_airline_month(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly on-time performance per airline."""
+    return monthly_ontime(read_flight_records(spark, folder))
+
+
+def restated_ontime(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Per airline and month, flights and on-time rate in two states of staging, and the rate's change.
+
+    A group missing on one side has 0 flights and no rate there.
+    """
+    def side(staging: DataFrame, name: str) -> DataFrame:
+        return monthly_ontime(staging).select(
+            "AIRLINECODE", "month", F.col("flights").alias(f"flights_{name}"), F.col("ontime_rate").alias(f"ontime_{name}"))
+
+    # Grouping the two small reports, unlike joining them, matches null airlines and months.
+    both = side(before, "before").unionByName(side(after, "after"), allowMissingColumns=True)
+    return both.groupBy("AIRLINECODE", "month").agg(
+        *[F.coalesce(F.max(c), F.lit(0)).cast("bigint").alias(c) for c in ("flights_before", "flights_after")],
+        F.max("ontime_before").alias("ontime_before"), F.max("ontime_after").alias("ontime_after"),
+    ).withColumn("ontime_change", F.col("ontime_after") - F.col("ontime_before"))
+
+
+def restated_ontime_by_airline_month(spark: SparkSession, folder: str) -> DataFrame:
+    """What merging the new deliveries changes in each airline's monthly on-time figures."""
+    return restated_ontime(read_flight_records(spark, folder), merge_deliveries_into_staging(spark, folder))
+
+
 def route_counts(df: DataFrame) -> DataFrame:
     """Rows per directed route with both codes known."""
     return (df.filter(F.col("ORIGINAIRPORTCODE").isNotNull() & F.col("DESTAIRPORTCODE").isNotNull())
@@ -296,6 +323,19 @@ SELECT AIRLINECODE, CAST(date_trunc('month', CAST(FLIGHTDATE AS DATE)) AS DATE)
 FROM flight_fact GROUP BY 1, 2
 """
 
+_MONTHLY_RATE = """SELECT AIRLINECODE, CAST(date_trunc('month', CAST(FLIGHTDATE AS DATE)) AS DATE) AS month, count(*) AS flights,
+       count(*) FILTER (WHERE ARRDELAY <= 15) / nullif(count(ARRDELAY), 0) AS rate FROM"""
+
+RESTATED_ONTIME_BY_AIRLINE_MONTH_SQL = f"""
+WITH merged AS ({MERGE_DELIVERIES_INTO_STAGING_SQL}),
+b AS ({_MONTHLY_RATE} ({model.FLIGHT_FACT_SQL}) GROUP BY 1, 2),
+a AS ({_MONTHLY_RATE} ({model.FLIGHT_FACT_SQL.replace("flight_records", "merged")}) GROUP BY 1, 2)
+SELECT coalesce(b.AIRLINECODE, a.AIRLINECODE) AS AIRLINECODE, coalesce(b.month, a.month) AS month,
+       coalesce(b.flights, 0) AS flights_before, coalesce(a.flights, 0) AS flights_after,
+       b.rate AS ontime_before, a.rate AS ontime_after, a.rate - b.rate AS ontime_change
+FROM b FULL JOIN a ON b.AIRLINECODE IS NOT DISTINCT FROM a.AIRLINECODE AND b.month IS NOT DISTINCT FROM a.month
+"""
+
 BUSIEST_ROUTES_TOP_K_SQL = """
 SELECT CAST(row_number() OVER (ORDER BY flights DESC, ORIGINAIRPORTCODE, DESTAIRPORTCODE) AS INTEGER) AS rank,
        ORIGINAIRPORTCODE, DESTAIRPORTCODE, flights

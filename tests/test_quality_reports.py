@@ -30,6 +30,7 @@ CASES = [
     (reports.elapsed_time_outliers, reports.ELAPSED_TIME_OUTLIERS_SQL),
     (reports.daily_hub_share, reports.DAILY_HUB_SHARE_SQL),
     (reports.ontime_by_airline_month, reports.ONTIME_BY_AIRLINE_MONTH_SQL),
+    (reports.restated_ontime_by_airline_month, reports.RESTATED_ONTIME_BY_AIRLINE_MONTH_SQL),
     (reports.busiest_routes_top_k, reports.BUSIEST_ROUTES_TOP_K_SQL),
     (reports.taxi_times_by_airport, reports.TAXI_TIMES_BY_AIRPORT_SQL),
     (reports.airport_connectivity_degree, reports.AIRPORT_CONNECTIVITY_DEGREE_SQL),
