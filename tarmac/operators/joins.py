@@ -14,8 +14,11 @@ _VALUE_BYTES = 16
 
 
 def measured_bytes(df: DataFrame) -> int:
-    """The size of all rows once they are in memory: text by its length, every value at a fixed cost."""
-    texts = [F.coalesce(F.octet_length(f.name), F.lit(0)) for f in df.schema if f.dataType.typeName() in ("string", "binary")]
+    """About what all rows take in memory: text by its length, nested values by that of their JSON, the rest at a fixed cost."""
+    sized = {"string": F.octet_length, "binary": F.octet_length}
+    nested = dict.fromkeys(("struct", "array", "map"), lambda c: F.octet_length(F.to_json(F.struct(c))))
+    texts = [F.coalesce((sized | nested)[kind](F.col(f"`{f.name}`")), F.lit(0))
+             for f in df.schema if (kind := f.dataType.typeName()) in sized | nested]
     row = sum(texts, F.lit(_VALUE_BYTES * (len(df.columns) + 1)))
     return df.agg(F.sum(row.cast("bigint"))).first()[0] or 0
 

@@ -7,14 +7,14 @@ a bulk-loaded line are judged identically.
 
 Durability follows two patterns:
 
-* Running aggregates use Spark's own state store (``groupBy`` on the stream),
-  checkpointed with the query, and publish their complete result each batch
-  as a new committed table version.
+* Running aggregates and the memory of lines already seen live in Spark's own
+  keyed state store, checkpointed with the query, so a batch touches only the
+  keys it holds. For state larger than memory, let the session keep it in
+  RocksDB (``spark.sql.streaming.stateStore.providerClass``).
 * Jobs whose rules need the exact receipt order (the merge, the watermark
-  report, first-copy deduplication) run each micro-batch with
-  ``foreachBatch`` and keep their small state next to their output, committed
-  in the same write and stamped with the batch id, so a replayed batch after a
-  restart is recognised and never applied twice.
+  report) run each micro-batch with ``foreachBatch``. What they carry over is
+  committed in the same write as their output and stamped with the batch id,
+  so a replayed batch after a restart is recognised and never applied twice.
 
 Outputs of append-only jobs are written one folder per batch id and replaced
 if that batch is replayed, which makes them exactly-once as well.
@@ -28,7 +28,6 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tarmac.functions import cleanse as C
 from tarmac.operators.deliveries import merge_received, with_provenance
-from tarmac.operators.joins import broadcast_if_small
 from tarmac.schemas import FLIGHT_LINE_DDL, STAGING_COLUMNS, STAGING_FIELDS
 from tarmac.sources import delivery as D
 from tarmac.sources import sinks
@@ -87,8 +86,8 @@ def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
     df.write.mode("overwrite").parquet(f"{path}/{BATCH_COLUMN}={batch_id}")
 
 
-def read_batches(spark: SparkSession, path: str, schema: str, before: int | None = None) -> DataFrame:
-    """Rows of the committed batch folders under ``path`` (those below ``before`` when given)."""
+def read_batches(spark: SparkSession, path: str, schema: str, after: int = -1) -> DataFrame:
+    """Rows of the committed batch folders under ``path`` with a batch id above ``after``."""
     fs, hpath, jvm = sinks._fs(spark, path)
     committed = []
     if fs.exists(hpath):
@@ -96,8 +95,7 @@ def read_batches(spark: SparkSession, path: str, schema: str, before: int | None
             name = status.getPath().getName()
             if name.startswith(BATCH_COLUMN + "=") and fs.exists(
                     jvm.org.apache.hadoop.fs.Path(status.getPath(), sinks.SUCCESS_MARKER)):
-                n = int(name.split("=", 1)[1])
-                if before is None or n < before:
+                if int(name.split("=", 1)[1]) > after:
                     committed.append(status.getPath().toString())
     if not committed:
         return spark.createDataFrame([], schema)
@@ -136,44 +134,56 @@ def quarantined_lines(spark: SparkSession, root: str) -> DataFrame:
 # Upsert into staging, exactly once ---------------------------------------------------------
 
 MERGE_STATE = "merge_state"
+RECEIVED_SCHEMA = "file_name string, line_no bigint, received_at timestamp_ntz, " + ", ".join(
+    f"{n} {t}" for n, t in STAGING_FIELDS)
+# Batches appended before staging is written anew.
+COMPACT_EVERY = 100
 
 
 def start_merge_into_staging(lines: DataFrame, seed: DataFrame, root: str, checkpoint: str,
-                             available_now: bool = True) -> StreamingQuery:
+                             available_now: bool = True, compact_every: int = COMPACT_EVERY) -> StreamingQuery:
     """Upsert each batch into a staging table by TRANSACTIONID; the latest delivery wins.
 
-    Staging carries the receipt position of the line each row came from, so a
-    line from a later batch replaces a row only if it was received later, and
-    batching never changes the result. Each batch writes a new staging version
-    with the batch id committed inside it; a replayed batch finds its id
-    already applied and does nothing.
+    A batch only appends its lines; ``merged_staging`` merges them with the
+    staging table when it is read. Every ``compact_every`` batches the merged
+    rows become the new staging table, so reads never merge more than that
+    many batches. Rows carry the receipt position of their line, so neither
+    batching nor compaction changes the result.
     """
     spark = lines.sparkSession
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        current = sinks.current_version_path(spark, root, "staging")
-        if current:
-            done = sinks.read_sidecar(spark, current, MERGE_STATE).first()[0]
-            if done >= batch_id:
-                return
-            base = spark.read.parquet(current)
-        else:
-            base = with_provenance(seed)
         judged = D.judge_lines(batch)
-        merged = merge_received(base, D.well_formed_lines(judged, extra=("received_at",)))
-        state = spark.createDataFrame([(batch_id,)], "batch_id bigint")
-        sinks.replace_table(merged, root, "staging", sidecars={MERGE_STATE: state})
         write_batch(D.malformed_lines(judged), f"{root}/rejected", batch_id)
+        write_batch(D.well_formed_lines(judged, extra=("received_at",)), f"{root}/received", batch_id)
+        if (batch_id + 1) % compact_every == 0:
+            compact_staging(spark, root, seed, batch_id)
 
     return _start(lines, checkpoint, available_now, apply)
 
 
-def merged_staging(spark: SparkSession, root: str, seed: DataFrame) -> DataFrame:
-    """The current streamed staging table (the seed rows if no batch was applied yet)."""
+def _staged_and_received(spark: SparkSession, root: str, seed: DataFrame) -> tuple[DataFrame, int, DataFrame]:
+    """The staging table last written, the batch it goes up to, and the lines of later batches."""
     current = sinks.current_version_path(spark, root, "staging")
-    if not current:
-        return seed.select(*STAGING_COLUMNS)
-    return spark.read.parquet(current).select(*STAGING_COLUMNS)
+    if current:
+        base, through = spark.read.parquet(current), sinks.read_sidecar(spark, current, MERGE_STATE).first()[0]
+    else:
+        base, through = with_provenance(seed), -1
+    return base, through, read_batches(spark, f"{root}/received", RECEIVED_SCHEMA, after=through)
+
+
+def compact_staging(spark: SparkSession, root: str, seed: DataFrame, batch_id: int) -> None:
+    """Write staging merged with all batches up to ``batch_id``, unless that was done before."""
+    base, through, received = _staged_and_received(spark, root, seed)
+    if through < batch_id:
+        state = spark.createDataFrame([(batch_id,)], "batch_id bigint")
+        sinks.replace_table(merge_received(base, received), root, "staging", sidecars={MERGE_STATE: state})
+
+
+def merged_staging(spark: SparkSession, root: str, seed: DataFrame) -> DataFrame:
+    """Staging with every batch received so far (the seed rows if there was none)."""
+    base, _, received = _staged_and_received(spark, root, seed)
+    return merge_received(base, received).select(*STAGING_COLUMNS)
 
 
 # Running aggregates on Spark's state store ------------------------------------------------
@@ -308,38 +318,29 @@ def late_line_alerts(spark: SparkSession, root: str) -> DataFrame:
 
 # First copy of every delivery line ----------------------------------------------------------
 
-SEEN_SCHEMA = "digest binary"
 FIRST_COPY_SCHEMA = "file_name string, line_no bigint, txt string"
 
 
 def start_dedupe_lines(lines: DataFrame, root: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
     """Pass on the first copy of each data line's text, dropping later re-sent copies.
 
-    Seen lines are remembered as SHA-256 digests of their text, appended per
-    batch; a batch compares its texts first among themselves (earliest receipt
-    wins) and then with the digests of earlier batches.
+    The state store keeps, per text, its first place and the times of the
+    first and last batch that held it. A batch gets back only the texts it
+    touched; those whose two times agree are new, and of their copies within
+    the batch the one received first counts.
     """
-    spark = lines.sparkSession
+    # In a stream the current time is that of the batch, also when the batch is replayed.
+    data = D.judge_lines(lines).filter(F.col("kind") == "data").select(
+        "line", F.struct("received_at", "file_name", "line_no").alias("place"), F.current_timestamp().alias("batch_time"))
+    seen = data.groupBy("line").agg(F.min("place").alias("first"), F.min("batch_time").alias("since"),
+                                    F.max("batch_time").alias("until"))
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        judged = D.judge_lines(batch).filter(F.col("kind") == "data")
-        pos = F.struct(F.col("received_at").alias("a"), F.col("file_name").alias("b"), F.col("line_no").alias("c"))
-        firsts = (judged.groupBy("line").agg(F.min(pos).alias("p"))
-                  .select(F.col("p.b").alias("file_name"), F.col("p.c").alias("line_no"), F.col("line").alias("txt"),
-                          F.sha2(F.col("line"), 256).alias("hex")))
-        firsts = firsts.withColumn("digest", F.unhex("hex")).drop("hex")
-        # The batch's digests (bounded by the files per trigger) are broadcast, so
-        # the remembered digests are only scanned for matches, never shuffled.
-        batch_digests = broadcast_if_small(firsts.select("digest"))
-        seen = read_batches(spark, f"{root}/seen", SEEN_SCHEMA, before=batch_id)
-        repeats = seen.join(batch_digests, "digest", "left_semi").distinct()
-        new = firsts.join(repeats, "digest", "left_anti")
-        new = new.persist()
-        write_batch(new.select("file_name", "line_no", "txt"), f"{root}/first_copies", batch_id)
-        write_batch(new.select("digest"), f"{root}/seen", batch_id)
-        new.unpersist()
+        new = batch.filter(F.col("since") == F.col("until"))
+        write_batch(new.select("first.file_name", "first.line_no", F.col("line").alias("txt")),
+                    f"{root}/first_copies", batch_id)
 
-    return _start(lines, checkpoint, available_now, apply)
+    return _start(seen, checkpoint, available_now, apply, mode="update")
 
 
 def first_copies(spark: SparkSession, root: str) -> DataFrame:
