@@ -1,39 +1,38 @@
 """Scoring texts with a weighted backoff automaton learnt from the corpus.
 
-The automaton reads a text word by word. Each frequent word has a state, whose
-arcs carry the smoothed log-probabilities of the frequent words seen after it.
-Every other word is reached by the failure arc to the common state, which has
-an arc for each word of the training texts and one for all unseen words
-together. The sum of the weights passed is the text's log-probability.
-
-A word has a state when it makes up a fixed share of all training words, so
-the number of states and of arcs between them is bounded whatever the size of
-the corpus. The common state's arcs grow with the corpus and no task holds
-them all: documents are dealt into blocks of bounded size, each block asks for
-the words it has and gets back their counts over all training texts.
+The automaton reads a text word by word. Each word has a state, whose arcs
+carry the smoothed log-probabilities of the words seen after it. Any other
+word is reached by the state's failure arc to the common state, which has an
+arc for each word of the training texts and one for all unseen words together.
+The sum of the weights passed is the text's log-probability.
+
+The automaton grows with the corpus, so no task holds it whole. Documents are
+dealt into blocks of bounded size. A block lists the arcs that its texts pass,
+by 64-bit keys; the keys' ranges add up the counts of all blocks and return
+them, which gives each block the part of the automaton that it walks through.
 """
 
 from __future__ import annotations
 
 import math
-from collections import Counter
+from collections import defaultdict
 from collections.abc import Iterator
-from dataclasses import dataclass
-from itertools import chain, repeat
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from xxhash import xxh64_intdigest
 
 from tarmac.llm.common import map_batches, read_documents, store, texts_as_bytes
 
 BLOCK_CHARS = 24_000_000
-# Taken from every count and given to what was never seen.
+# Taken from every word's count and given to what was never seen.
 DISCOUNT = 0.6
-# Share of the training words from which a word has a state of its own.
-STATE_SHARE = 0.001
-# Closes each text; no word is empty.
+# Share of a state's probability that goes to the words seen after it; the common state has the rest.
+SEEN_SHARE = 0.4
+# Closes each text, and is the state before its first word; no word is empty.
 END = b""
 
 
@@ -42,115 +41,113 @@ def tokens_of(text: bytes) -> list[bytes]:
     return [*text.lower().split(), END]
 
 
-@dataclass
-class BackoffAutomaton:
-    """Word states with arcs among them, and a failure arc from each to the common state."""
+class TextArcs:
+    """The words of a block's texts and the arcs between them, with a key for each distinct one.
 
-    words: dict[bytes, int]
-    # Log-probability of each word after each other; NaN where there is no arc.
-    arcs: np.ndarray
-    fails: np.ndarray
-    total: int
-
-    @classmethod
-    def of(cls, words: list[bytes], pairs: np.ndarray, counts: np.ndarray, total: int) -> BackoffAutomaton:
-        """From the frequent words' counts and those of the pairs (first, second) among them."""
-        alone = (counts - DISCOUNT) / max(total, 1)
-        after = np.where(pairs > 0, pairs - DISCOUNT, 0) / np.maximum(counts, 1)[:, None]
-        # What the arcs leave over goes to the words without an arc, in proportion to the common state.
-        rest = (1 - after.sum(axis=1)) / (1 - np.where(pairs > 0, alone, 0).sum(axis=1))
-        with np.errstate(divide="ignore"):
-            arcs = np.where(pairs > 0, np.log10(after), np.nan)
-        return cls({w: i for i, w in enumerate(words)}, arcs, np.log10(np.maximum(rest, 1e-12)), total)
-
-    def score(self, state: np.ndarray, common: np.ndarray) -> float:
-        """Pass a text: each word's state (-1: none) and its weight in the common state."""
-        before = np.append(-1, state[:-1])
-        arc = np.where((before >= 0) & (state >= 0), self.arcs[before, state], np.nan) if self.words else common * np.nan
-        failed = np.isnan(arc)
-        return float(np.where(failed, common, arc).sum() + self.fails[before[failed & (before >= 0)]].sum())
+    Word keys are odd and arc keys even. Keys are sorted, so the same texts
+    give the same list whatever their order.
+    """
 
+    def __init__(self, texts: list[bytes]):
+        numbers: defaultdict = defaultdict(count().__next__)
+        end = numbers[END]
+        tokens = [np.fromiter(map(numbers.__getitem__, tokens_of(t)), np.int64) for t in texts]
+        self.sizes = np.array([len(t) for t in tokens], np.int64)
+        self.starts = np.cumsum(self.sizes) - self.sizes
+        self.word = np.concatenate(tokens) if tokens else np.zeros(0, np.int64)
+        before = np.append(end, self.word[:-1])[:len(self.word)]
+        before[self.starts] = end
+        self.n_words = len(numbers)
+        arcs, self.arc = np.unique(before * self.n_words + self.word, return_inverse=True)
+        self.source, self.target = np.divmod(arcs, self.n_words)
+        words = np.fromiter(map(xxh64_intdigest, numbers), np.uint64, self.n_words)
+        mixed = (words[self.source] * np.uint64(0x9E3779B97F4A7C15) + words[self.target]) * np.uint64(0xC2B2AE3D27D4EB4F)
+        keys = np.concatenate([words | np.uint64(1), (mixed ^ (mixed >> np.uint64(32))) & ~np.uint64(1)])
+        self.order = np.argsort(keys, kind="stable")
+        self.keys = keys[self.order]
+
+    def counts(self, used: np.ndarray) -> np.ndarray:
+        """Per key, its occurrences in the flagged texts."""
+        tokens = np.repeat(used, self.sizes)
+        return np.concatenate([np.bincount(self.word[tokens], minlength=self.n_words),
+                               np.bincount(self.arc[tokens], minlength=len(self.source))])[self.order]
+
+    def by_word_and_arc(self, per_key: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Values listed per key, as those of the words and those of the arcs."""
+        values = np.empty_like(per_key)
+        values[self.order] = per_key
+        return values[:self.n_words], values[self.n_words:]
+
+
+def word_weights(counts: np.ndarray, total: int) -> np.ndarray:
+    """Probabilities on the common state's arcs; 0 for unseen words, which share one arc."""
+    return np.where(counts > 0, counts - DISCOUNT, 0.0) / max(total, 1)
+
+
+def arc_weights(passed: np.ndarray, source: np.ndarray, target: np.ndarray) -> np.ndarray:
+    """Log10 probabilities from the counts of arcs and of their source states, and the targets' common weight.
+
+    An arc never seen is the failure arc and then the common state's. A
+    target without a common weight adds nothing here: it is an unseen word.
+    """
+    rest = np.where(source > 0, 1 - SEEN_SHARE, 1.0)
+    seen = SEEN_SHARE * passed / np.maximum(source, 1)
+    return np.log10(np.where(target > 0, seen + rest * target, rest))
+
+
+def _list_arcs(blocks: int):
+    def list_block(key: tuple, docs: pa.Table) -> pa.Table:
+        """The block's keys and their counts in its training texts, one row per range of keys."""
+        own = TextArcs(texts_as_bytes(docs["text"]))
+        counts = own.counts(~docs["held_out"].to_numpy())
+        ranges = ((own.keys >> np.uint64(32)) * np.uint64(blocks)) >> np.uint64(32)
+        found, first = np.unique(ranges, return_index=True)
+        cuts = [*first.tolist(), len(ranges)]
+        spans = list(zip(cuts, cuts[1:], strict=False))
+        return pa.table({"block": pa.array([key[0].as_py()] * len(found), pa.int64()), "range": pa.array(found.astype(np.int64)),
+                         "keys": pa.array([own.keys[a:b].tobytes() for a, b in spans], pa.binary()),
+                         "counts": pa.array([counts[a:b].tobytes() for a, b in spans], pa.binary())})
+    return list_block
+
+
+def _add_up(key: tuple, rows: pa.Table) -> pa.Table:
+    """For every block, its keys' counts over all blocks; the first row also brings the range's training words."""
+    keys = np.concatenate([np.frombuffer(k, np.uint64) for k in rows["keys"].to_pylist()])
+    counts = np.concatenate([np.frombuffer(c, np.int64) for c in rows["counts"].to_pylist()])
+    distinct, place = np.unique(keys, return_inverse=True)
+    totals = np.zeros(len(distinct), np.int64)
+    np.add.at(totals, place, counts)
+    known = int(((totals > 0) & (distinct & np.uint64(1) > 0)).sum())
+    ends = np.cumsum([len(k) // 8 for k in rows["keys"].to_pylist()])[:-1]
+    return pa.table({"block": rows["block"], "range": rows["range"],
+                     "counts": pa.array([t.tobytes() for t in np.split(totals[place], ends)], pa.binary()),
+                     "words": pa.array([known] + [0] * (len(rows) - 1), pa.int64())})
+
+
+def _score_block(total: int):
+    def score(docs: pa.Table, ranges: pa.Table) -> pa.Table:
+        own = TextArcs(texts_as_bytes(docs["text"]))
+        ranges = ranges.sort_by("range")
+        counts = np.frombuffer(b"".join(ranges["counts"].to_pylist()), np.int64)
+        words, arcs = own.by_word_and_arc(counts)
+        weights = arc_weights(arcs, words[own.source], word_weights(words, total)[own.target])
+
+        def per_text(values: np.ndarray) -> pa.Array:
+            return pa.array(np.add.reduceat(values, own.starts) if len(own.starts) else values)
+
+        # The block's first row carries the number of words that its ranges brought.
+        brought = np.zeros(len(docs), np.int64)
+        brought[:1] = sum(ranges["words"].to_pylist())
+        return pa.table({"doc_id": docs["doc_id"], "held_out": docs["held_out"], "n_tokens": pa.array(own.sizes),
+                         "n_known": per_text((words > 0).astype(np.int64)[own.word]),
+                         "base_sum": per_text(np.log10(words + 0.5)[own.word]), "model_sum": per_text(weights[own.arc]),
+                         "new_words": pa.array(brought)})
+    return score
 
-def _frequent_here(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Words with a noticeable share of a batch, and the batch's size under a null word.
 
-    What a batch leaves out adds up to at most a quarter of ``STATE_SHARE``.
-    """
+def _count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        counts: Counter = Counter()
-        for text in texts_as_bytes(batch["text"]):
-            counts.update(tokens_of(text))
-        total = counts.total()
-        kept = {w: n for w, n in counts.items() if 4 * n >= STATE_SHARE * total}
-        yield pa.record_batch([pa.array([None, *kept], pa.binary()), pa.array([total, *kept.values()], pa.int64())], ["word", "n"])
-
-
-def _count_pairs(words: list[bytes]):
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        place = {w: i for i, w in enumerate(words)}
-        size, end = len(words), place.get(END, -1)
-        # The last column counts the words themselves.
-        table = np.zeros((size, size + 1), dtype=np.int64)
-        for batch in batches:
-            tokens = chain.from_iterable(map(tokens_of, texts_as_bytes(batch["text"])))
-            state = np.fromiter(map(place.get, tokens, repeat(-1)), np.int64)
-            table[:, size] += np.bincount(state[state >= 0], minlength=size)
-            first, second = state[:-1], state[1:]
-            both = (first >= 0) & (second >= 0) & (first != end)
-            table[:, :size] += np.bincount(first[both] * size + second[both], minlength=size * size).reshape(size, size)
-        first, second = np.nonzero(table)
-        yield pa.record_batch([pa.array(first), pa.array(second), pa.array(table[first, second])], ["first", "second", "n"])
-    return count
-
-
-def fit_automaton(training: DataFrame) -> BackoffAutomaton:
-    """Count the frequent words and their pairs over all training texts."""
-    seen = map_batches(training.select("text"), _frequent_here, "word binary, n bigint").groupBy("word").agg(F.sum("n").alias("n"))
-    total = (seen.filter("word is null").first() or (None, 0))[1]
-    # At most 4 / (3 STATE_SHARE) words can pass, and all that reach the share do.
-    rows = seen.filter(F.col("word").isNotNull() & (F.col("n") >= 0.75 * STATE_SHARE * total)).select("word").collect()
-    words = sorted(bytes(r["word"]) for r in rows)
-    table = np.zeros((len(words), len(words) + 1), dtype=np.int64)
-    if words:
-        found = map_batches(training.select("text"), _count_pairs(words), "first bigint, second bigint, n bigint")
-        found = found.groupBy("first", "second").agg(F.sum("n").alias("n")).toArrow()
-        table[found["first"].to_numpy(), found["second"].to_numpy()] = found["n"].to_numpy()
-    frequent = np.flatnonzero(table[:, -1] >= STATE_SHARE * total)
-    return BackoffAutomaton.of([words[i] for i in frequent], table[np.ix_(frequent, frequent)], table[frequent, -1], total)
-
-
-def _count_words(key: tuple, docs: pa.Table) -> pa.Table:
-    """The block's distinct words with their occurrences in its training texts."""
-    counts: Counter = Counter()
-    seen: set = set()
-    for text, held_out in zip(texts_as_bytes(docs["text"]), docs["held_out"].to_pylist(), strict=True):
-        seen.update(tokens_of(text)) if held_out else counts.update(tokens_of(text))
-    counts.update(dict.fromkeys(seen - counts.keys(), 0))
-    return pa.table({"block": pa.array([key[0].as_py()] * len(counts), pa.int64()),
-                     "word": pa.array(list(counts), pa.binary()), "n": pa.array(list(counts.values()), pa.int64())})
-
-
-def _score_block(automaton):
-    def score(docs: pa.Table, words: pa.Table) -> pa.Table:
-        model = automaton.value
-        known = words["word"].to_numpy().tolist()
-        place = dict(zip(known, range(len(known)), strict=True))
-        count = words["count"].to_numpy().astype(float)
-        state = np.fromiter(map(model.words.get, known, repeat(-1)), np.int64, len(known))
-        base = np.log10(count + 0.5)
-        # Unseen words weigh nothing here; what they share is added once their number is known.
-        common = np.where(count > 0, np.log10(np.maximum(count - DISCOUNT, 0.1) / max(model.total, 1)), 0.0)
-        rows = []
-        for text in texts_as_bytes(docs["text"]):
-            at = np.fromiter(map(place.__getitem__, tokens_of(text)), np.int64)
-            rows.append((len(at), int((count[at] > 0).sum()), float(base[at].sum()), model.score(state[at], common[at])))
-        size, seen, base_sum, model_sum = map(list, zip(*rows, strict=True)) if rows else ([], [], [], [])
-        # The first row brings the words that are this block's to count.
-        first = [int(words["first"].to_numpy().sum()), *[0] * (len(rows) - 1)][:len(rows)]
-        return pa.table({"doc_id": docs["doc_id"], "held_out": docs["held_out"], "n_tokens": pa.array(size, pa.int64()),
-                         "n_known": pa.array(seen, pa.int64()), "base_sum": pa.array(base_sum, pa.float64()),
-                         "model_sum": pa.array(model_sum, pa.float64()), "new_words": pa.array(first, pa.int64())})
-    return score
+        yield pa.record_batch([pa.array([sum(len(tokens_of(t)) for t in texts_as_bytes(batch["text"]))], pa.int64())], ["n"])
 
 
 def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
@@ -160,25 +157,19 @@ def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
     A null text is empty and consists of the end alone. Repeated rows count
     as often as they occur.
     """
-    spark = docs.sparkSession
     chars = docs.agg(F.sum(F.length("text"))).first()[0] or 0
     blocks = max(1, -(-chars // BLOCK_CHARS))
     dealt = docs.select("doc_id", "text", F.coalesce(held_out, F.lit(False)).alias("held_out"),
                         F.pmod(F.xxhash64("doc_id", F.length("text")), F.lit(blocks)).alias("block"))
-    automaton = fit_automaton(dealt.filter(~F.col("held_out")))
+    total = map_batches(dealt.filter(~F.col("held_out")).select("text"), _count_tokens, "n bigint").agg(F.sum("n")).first()[0] or 0
     # Both uses of the dealt documents share one shuffle by block.
-    words = dealt.groupBy("block").applyInArrow(_count_words, "block bigint, word binary, n bigint")
-    # A word has at most one row per block here.
-    same = Window.partitionBy("word")
-    totals = words.select("block", "word", F.sum("n").over(same).alias("count"),
-                          (F.row_number().over(same.orderBy("block")) == 1).alias("leads"))
-    counted = totals.select("block", "word", "count", (F.col("leads") & (F.col("count") > 0)).cast("int").alias("first"))
+    listed = dealt.groupBy("block").applyInArrow(_list_arcs(blocks), "block bigint, range bigint, keys binary, counts binary")
+    added = listed.groupBy("range").applyInArrow(_add_up, "block bigint, range bigint, counts binary, words bigint")
     id_type = docs.schema["doc_id"].dataType.simpleString()
-    sums = store(dealt.groupBy("block").cogroup(counted.groupBy("block")).applyInArrow(
-        _score_block(spark.sparkContext.broadcast(automaton)), f"doc_id {id_type}, held_out boolean, n_tokens bigint, n_known bigint, "
-                                "base_sum double, model_sum double, new_words bigint"))
-    row = sums.agg(F.sum(F.when(~F.col("held_out"), F.col("n_tokens"))), F.sum("new_words")).first()
-    total, distinct = row[0] or 0, row[1] or 0
+    sums = store(dealt.groupBy("block").cogroup(added.groupBy("block")).applyInArrow(
+        _score_block(total), f"doc_id {id_type}, held_out boolean, n_tokens bigint, n_known bigint, "
+                             "base_sum double, model_sum double, new_words bigint"))
+    distinct = sums.agg(F.sum("new_words")).first()[0] or 0
     base_norm = math.log10(total + 0.5 * (distinct + 1))
     unseen = math.log10(max(DISCOUNT * distinct, 1) / max(total, 1))
     return sums.select(
