@@ -27,7 +27,7 @@ from xxhash import xxh64_intdigest
 
 from tarmac.llm.common import map_batches, read_documents, store, texts_as_bytes
 
-BLOCK_CHARS = 24_000_000
+BLOCK_CHARS = 16_000_000
 # Taken from every word's count and given to what was never seen.
 DISCOUNT = 0.6
 # Share of a state's probability that goes to the words seen after it; the common state has the rest.
@@ -95,6 +95,15 @@ def arc_weights(passed: np.ndarray, source: np.ndarray, target: np.ndarray) -> n
     return np.log10(np.where(target > 0, seen + rest * target, rest))
 
 
+def pack_counts(counts: np.ndarray) -> bytes:
+    """Counts as bytes, all lowest bytes first; the others are mostly zero and compress to next to nothing."""
+    return counts.astype("<i8").view(np.uint8).reshape(-1, 8).T.tobytes()
+
+
+def unpack_counts(packed: bytes) -> np.ndarray:
+    return np.frombuffer(packed, np.uint8).reshape(8, -1).T.copy().view("<i8").ravel()
+
+
 def _list_arcs(blocks: int):
     def list_block(key: tuple, docs: pa.Table) -> pa.Table:
         """The block's keys and their counts in its training texts, one row per range of keys."""
@@ -106,21 +115,21 @@ def _list_arcs(blocks: int):
         spans = list(zip(cuts, cuts[1:], strict=False))
         return pa.table({"block": pa.array([key[0].as_py()] * len(found), pa.int64()), "range": pa.array(found.astype(np.int64)),
                          "keys": pa.array([own.keys[a:b].tobytes() for a, b in spans], pa.binary()),
-                         "counts": pa.array([counts[a:b].tobytes() for a, b in spans], pa.binary())})
+                         "counts": pa.array([pack_counts(counts[a:b]) for a, b in spans], pa.binary())})
     return list_block
 
 
 def _add_up(key: tuple, rows: pa.Table) -> pa.Table:
     """For every block, its keys' counts over all blocks; the first row also brings the range's training words."""
     keys = np.concatenate([np.frombuffer(k, np.uint64) for k in rows["keys"].to_pylist()])
-    counts = np.concatenate([np.frombuffer(c, np.int64) for c in rows["counts"].to_pylist()])
+    counts = np.concatenate([unpack_counts(c) for c in rows["counts"].to_pylist()])
     distinct, place = np.unique(keys, return_inverse=True)
     totals = np.zeros(len(distinct), np.int64)
     np.add.at(totals, place, counts)
     known = int(((totals > 0) & (distinct & np.uint64(1) > 0)).sum())
     ends = np.cumsum([len(k) // 8 for k in rows["keys"].to_pylist()])[:-1]
     return pa.table({"block": rows["block"], "range": rows["range"],
-                     "counts": pa.array([t.tobytes() for t in np.split(totals[place], ends)], pa.binary()),
+                     "counts": pa.array([pack_counts(t) for t in np.split(totals[place], ends)], pa.binary()),
                      "words": pa.array([known] + [0] * (len(rows) - 1), pa.int64())})
 
 
@@ -128,7 +137,7 @@ def _score_block(total: int):
     def score(docs: pa.Table, ranges: pa.Table) -> pa.Table:
         own = TextArcs(texts_as_bytes(docs["text"]))
         ranges = ranges.sort_by("range")
-        counts = np.frombuffer(b"".join(ranges["counts"].to_pylist()), np.int64)
+        counts = np.concatenate([np.zeros(0, np.int64), *map(unpack_counts, ranges["counts"].to_pylist())])
         words, arcs = own.by_word_and_arc(counts)
         weights = arc_weights(arcs, words[own.source], word_weights(words, total)[own.target])
 
