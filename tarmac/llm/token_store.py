@@ -153,22 +153,24 @@ def _chosen_pairs(codes: np.ndarray, counts: np.ndarray, bits: int) -> np.ndarra
     return np.array(sorted(chosen), dtype=codes.dtype)
 
 
-def compress(ids: np.ndarray, first_symbol: int) -> tuple[np.ndarray, np.ndarray]:
-    """Re-Pair: (rules, symbols). Rule i is the pair that symbol ``first_symbol + i`` stands for.
+def compress(ids: np.ndarray, sizes: np.ndarray, first_symbol: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Re-Pair: (rules, symbols, ends). Rule i is the pair that symbol ``first_symbol + i`` stands for.
 
-    ``END_ID`` closes each document and takes part in no pair.
+    ``sizes`` are the ids of each document and ``ends`` the places in the
+    symbols where each ends. A document's last id takes part in no pair.
     """
     most = ROUNDS * PAIRS_PER_ROUND
     narrow = first_symbol + most < 1 << 16
     symbols = ids.astype(np.uint16 if narrow else np.uint32)
     wide, bits = (np.uint32, 16) if narrow else (np.uint64, 32)
+    last = np.zeros(len(symbols), dtype=bool)
+    last[np.cumsum(sizes) - 1] = True
     rules = []
     for _ in range(ROUNDS):
         if len(symbols) < 2:
             break
-        inner = symbols != END_ID
         codes = (symbols[:-1].astype(wide) << wide(bits)) | symbols[1:]
-        inner = inner[:-1] & inner[1:]
+        inner = ~(last[:-1] | last[1:])
         ordered = np.sort(codes[inner])
         new = np.flatnonzero(np.append(True, ordered[1:] != ordered[:-1])) if len(ordered) else np.zeros(0, int)
         pairs = _chosen_pairs(ordered[new], np.diff(np.append(new, len(ordered))), bits)
@@ -185,9 +187,9 @@ def compress(ids: np.ndarray, first_symbol: int) -> tuple[np.ndarray, np.ndarray
         symbols[places] = first_symbol + sum(map(len, rules)) + rule
         keep = np.ones(len(symbols), dtype=bool)
         keep[places + 1] = False
-        symbols = symbols[keep]
+        symbols, last = symbols[keep], last[keep]
         rules.append(np.stack([pairs >> wide(bits), pairs & wide((1 << bits) - 1)], axis=1).astype(symbols.dtype))
-    return np.concatenate(rules) if rules else np.zeros((0, 2), symbols.dtype), symbols
+    return np.concatenate(rules) if rules else np.zeros((0, 2), symbols.dtype), symbols, np.flatnonzero(last) + 1
 
 
 def expansion_lengths(rules: np.ndarray, first_symbol: int) -> np.ndarray:
@@ -246,12 +248,12 @@ SHARD_SCHEMA = ("part int, shard int, doc_ids array<{id}>, n_ids bigint, first_s
                 "lengths binary, symbols binary, doc_ends array<int>")
 
 
-def _shard(part: int, number: int, doc_ids: list, ids: np.ndarray, first_symbol: int, id_type) -> pa.RecordBatch:
-    rules, symbols = compress(ids, first_symbol)
+def _shard(part: int, number: int, doc_ids: list, ids: np.ndarray, sizes: np.ndarray, first_symbol: int,
+           id_type) -> pa.RecordBatch:
+    rules, symbols, ends = compress(ids, sizes, first_symbol)
     row = [part, number, doc_ids, len(ids), first_symbol, rules.astype("<u4").tobytes(),
            expansion_lengths(rules, first_symbol).astype("<u4").tobytes(), symbols.astype(
-               "<u2" if symbols.dtype == np.uint16 else "<u4").tobytes(),
-           (np.flatnonzero(symbols == END_ID) + 1).tolist()]
+               "<u2" if symbols.dtype == np.uint16 else "<u4").tobytes(), ends.tolist()]
     kinds = [pa.int32(), pa.int32(), pa.list_(id_type), pa.int64(), pa.int32(), pa.binary(), pa.binary(), pa.binary(),
              pa.list_(pa.int32())]
     names = ["part", "shard", "doc_ids", "n_ids", "first_symbol", "rules", "lengths", "symbols", "doc_ends"]
@@ -261,8 +263,9 @@ def _shard(part: int, number: int, doc_ids: list, ids: np.ndarray, first_symbol:
 def write_token_file(docs: DataFrame, path: str, tokenizer_file: str) -> None:
     """Tokenize whole texts in ascending doc_id order and write them to ``path``.
 
-    Each document ends with ``END_ID``, which must not occur inside one; a
-    null text is empty. Null ids come first, repeated ids stay side by side.
+    Each document ends with ``END_ID``, which may also occur inside one: where
+    documents end is stored. A null text is empty. Null ids come first,
+    repeated ids stay side by side.
     """
     with open(tokenizer_file, encoding="utf-8") as f:
         definition = f.read()
@@ -275,6 +278,7 @@ def write_token_file(docs: DataFrame, path: str, tokenizer_file: str) -> None:
         part, number, held = TaskContext.get().partitionId(), 0, 0
         doc_ids: list = []
         ids: list[np.ndarray] = []
+        counts: list[np.ndarray] = []
         for batch in batches:
             found, sizes = encoder.encode(batch["text"])
             ends = np.cumsum(sizes)
@@ -285,13 +289,16 @@ def write_token_file(docs: DataFrame, path: str, tokenizer_file: str) -> None:
                 last = min(int(np.searchsorted(ends, before + SHARD_IDS - held)) + 1, len(sizes))
                 doc_ids += batch["doc_id"][first:last].to_pylist()
                 ids.append(found[before:ends[last - 1]])
+                counts.append(sizes[first:last])
                 held += int(ends[last - 1] - before)
                 first = last
                 if held >= SHARD_IDS:
-                    yield _shard(part, number, doc_ids, np.concatenate(ids), first_symbol, batch["doc_id"].type)
-                    number, held, doc_ids, ids = number + 1, 0, [], []
+                    yield _shard(part, number, doc_ids, np.concatenate(ids), np.concatenate(counts), first_symbol,
+                                 batch["doc_id"].type)
+                    number, held, doc_ids, ids, counts = number + 1, 0, [], [], []
         if doc_ids:
-            yield _shard(part, number, doc_ids, np.concatenate(ids), first_symbol, batch["doc_id"].type)
+            yield _shard(part, number, doc_ids, np.concatenate(ids), np.concatenate(counts), first_symbol,
+                         batch["doc_id"].type)
 
     rows = text_rows(docs).repartitionByRange("doc_id").sortWithinPartitions("doc_id")
     id_type = docs.schema["doc_id"].dataType.simpleString()
