@@ -4,7 +4,7 @@ Every document belongs to a cell: its source, language and topic. The tokens
 per cell are raked: scaled so that the totals per source meet their targets,
 then those per language, then those per topic, and round again until all hold
 at once. A document is then sampled with the probability that turns its cell's
-tokens into the raked amount.
+tokens into the raked amount, and repeated where that is more than the cell has.
 
 Only the cells' token totals reach the driver, where the raking runs on
 arrays; their number is bounded by the sources, languages and topics there
@@ -138,12 +138,13 @@ def rake(cells: pd.DataFrame, targets: dict[str, pd.Series], tolerance: float =
 
 
 def sampling_plan(docs: DataFrame, share: float = SAMPLE_SHARE, seed: int = 7) -> DataFrame:
-    """Each document's columns in ``doc`` with topic, n_tokens, probability, weight and ``sampled``.
+    """Each document's columns in ``doc`` with topic, n_tokens, probability, weight, copies and ``sampled``.
 
     Null sources and languages are groups of their own. A cell that would need
     more tokens than it has is taken whole, and its documents' weight above 1
-    makes up for the rest. Documents without tokens are never sampled. The
-    draw is a hash of doc_id, so a rerun samples the same documents.
+    makes up for the rest: ``copies`` is the weight, rounded up or down at
+    random so that it is met on average. Documents without tokens are never
+    sampled. The draw is a hash of doc_id, so a rerun samples the same documents.
     """
     described = with_topic_and_tokens(docs, fit_topics(docs))
     # Null sources and languages share a spelling that no real one has.
@@ -165,8 +166,10 @@ def sampling_plan(docs: DataFrame, share: float = SAMPLE_SHARE, seed: int = 7) -
     draw = (F.pmod(F.xxhash64("doc.doc_id", F.lit(seed)), F.lit(1 << 53)) / F.lit(float(1 << 53)))
     return (described.join(rates, on, "left")
             .select("doc", "topic", "n_tokens", F.least("wanted", F.lit(1.0)).alias("probability"),
-                    F.greatest("wanted", F.lit(1.0)).alias("weight"))
-            .withColumn("sampled", (F.col("n_tokens") > 0) & (draw < F.col("probability"))))
+                    F.greatest("wanted", F.lit(1.0)).alias("weight"),
+                    F.when(F.col("n_tokens") > 0, F.floor("wanted").cast("int") + (draw < F.col("wanted") % 1).cast("int"))
+                    .otherwise(0).alias("copies"))
+            .withColumn("sampled", F.col("copies") > 0))
 
 
 def mixture_of_documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -177,5 +180,6 @@ def mixture_of_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def sampled_mixture(docs: DataFrame, share: float = SAMPLE_SHARE) -> DataFrame:
-    """The sampled documents, with all their columns."""
-    return sampling_plan(docs, share).filter("sampled").select("doc.*")
+    """The sampled documents with all their columns, those of scarce cells repeated by their weight."""
+    drawn = sampling_plan(docs, share).filter("sampled")
+    return drawn.select("doc", F.explode(F.array_repeat(F.lit(True), F.col("copies")))).select("doc.*")
