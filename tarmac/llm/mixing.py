@@ -6,31 +6,37 @@ then those per language, then those per topic, and round again until all hold
 at once. A document is then sampled with the probability that turns its cell's
 tokens into the raked amount, and repeated where that is more than the cell has.
 
-Only the cells' token totals reach the driver, where the raking runs on
-arrays; their number is bounded by the sources, languages and topics there
-are, and checked.
+Topics are clusters of documents with like words, fitted on all documents.
+Only the clusters' centres and the cells' token totals reach the driver, where
+the raking runs on arrays; the number of cells is bounded by the sources,
+languages and topics there are, and checked.
 """
 
 from __future__ import annotations
 
-from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Sequence
 from functools import reduce
+from zlib import crc32
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tarmac.llm.common import map_batches, read_documents, text_rows
+from tarmac.llm.common import map_batches, read_documents, store, texts_as_bytes
 from tarmac.llm.decontaminate import words_of
 
 MARGINS = ("source", "lang", "topic")
 TOPICS = 8
-# Documents the topics are fitted on, chosen by a hash of their ids, and words that tell topics apart.
-TOPIC_SAMPLE = 3_000
-TOPIC_WORDS = 2_000
+# Words are told apart by their hash, so that rare ones count too.
+BUCKETS = 1 << 14
+# Documents among which the centres start, before all documents move them.
+START_SAMPLE = 3_000
+# The centres have settled when none turns by more than this (1 less the cosine); passes made at most.
+SETTLED = 1e-4
+MOST_PASSES = 15
 # Targets follow the shares found, raised to this power: below 1, small groups gain.
 TEMPERING = 0.7
 # Tokens sampled, as a share of all.
@@ -42,56 +48,131 @@ MOST_CELLS = 1_000_000
 
 
 class TopicModel:
-    """Spherical k-means over the words that are neither rare nor everywhere."""
-
-    def __init__(self, texts: list[bytes], topics: int = TOPICS):
-        held = Counter(w for t in texts for w in set(words_of(t)))
-        useful = [w for w, n in held.items() if 3 <= n <= 0.4 * len(texts)]
-        chosen = sorted(useful, key=lambda w: (-held[w], w))[:TOPIC_WORDS]
-        self.vocabulary = {w: i for i, w in enumerate(chosen)}
-        rows = np.array([self.vector(t) for t in texts]) if texts and chosen else np.zeros((0, len(chosen)))
-        rows = rows[rows.any(axis=1)]
-        centres = rows[:1]
-        while 0 < len(centres) < min(topics, len(rows)):
-            # Next the text least like any centre so far.
-            centres = np.append(centres, rows[[(rows @ centres.T).max(axis=1).argmin()]], axis=0)
-        for _ in range(15 if len(rows) else 0):
-            nearest = (rows @ centres.T).argmax(axis=1)
-            sums = np.array([rows[nearest == k].sum(axis=0) if (nearest == k).any() else centres[k]
-                             for k in range(len(centres))])
-            centres = sums / np.linalg.norm(sums, axis=1, keepdims=True)
-        self.centres = centres.astype(np.float32)
-
-    def vector(self, text: bytes) -> np.ndarray:
-        found = np.fromiter((i for i in map(self.vocabulary.get, words_of(text)) if i is not None), np.int64)
-        counts = np.log1p(np.bincount(found, minlength=len(self.vocabulary))).astype(np.float32)
-        return counts / max(np.linalg.norm(counts), 1e-12)
-
-    def topic(self, text: bytes) -> int:
-        """The nearest centre; -1 for a text without any telling word."""
-        likeness = self.centres @ self.vector(text) if len(self.centres) else np.zeros(1)
-        return int(likeness.argmax()) if likeness.any() else -1
-
-
-def fit_topics(docs: DataFrame, sample: int = TOPIC_SAMPLE) -> TopicModel:
-    """Fit on at most ``sample`` documents."""
-    chosen = docs.select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample).distinct()
-    # The sample's size bounds this broadcast and what the driver receives.
-    texts = text_rows(docs).join(F.broadcast(chosen), "doc_id").orderBy("doc_id", "text").select("text").collect()
-    return TopicModel([(r["text"] or "").encode() for r in texts])
-
-
-def with_topic_and_tokens(docs: DataFrame, model: TopicModel) -> DataFrame:
-    """Each document's columns in ``doc``, its topic and its number of words; a null text has none."""
+    """Spherical k-means centres over hashed words, each weighted by how few documents have it."""
+
+    def __init__(self, rarity: np.ndarray, centres: np.ndarray):
+        self.rarity, self.centres = rarity, centres
+
+    def vectors(self, rows: HashedWords) -> np.ndarray:
+        """The weight of each of the rows' words, so that every document has length 1."""
+        weights = np.log1p(rows.counts) * self.rarity[rows.words]
+        lengths = np.sqrt(np.bincount(rows.document, weights ** 2, rows.size))
+        return weights / lengths[rows.document]
+
+    def topics(self, rows: HashedWords, weights: np.ndarray) -> np.ndarray:
+        """The nearest centre of each document; -1 for one without words."""
+        if not len(self.centres):
+            return np.full(rows.size, -1)
+        likeness = [np.bincount(rows.document, weights * c[rows.words], rows.size) for c in self.centres]
+        return np.where(np.bincount(rows.document, minlength=rows.size) > 0, np.argmax(likeness, axis=0), -1)
+
+    def sums(self, rows: HashedWords) -> np.ndarray:
+        """The sum of the documents nearest to each centre."""
+        weights = self.vectors(rows)
+        cells = self.topics(rows, weights)[rows.document] * BUCKETS + rows.words
+        return np.bincount(cells, weights, len(self.centres) * BUCKETS).reshape(-1, BUCKETS)
+
+    def moved(self, sums: np.ndarray) -> tuple[TopicModel, bool]:
+        """The model with its centres amid their documents, and whether any moved noticeably."""
+        lengths = np.linalg.norm(sums, axis=1, keepdims=True)
+        centres = np.where(lengths > 0, sums / np.maximum(lengths, 1e-12), self.centres)
+        return TopicModel(self.rarity, centres), bool(((centres * self.centres).sum(axis=1) < 1 - SETTLED).any())
+
+
+class HashedWords:
+    """The distinct hashed words of some documents, one after another, and how often each occurs."""
+
+    def __init__(self, batch: pa.RecordBatch | pa.Table):
+        words, counts = (c.combine_chunks() if isinstance(c, pa.ChunkedArray) else c for c in (batch["words"], batch["counts"]))
+        self.size = len(words)
+        self.words = words.flatten().to_numpy(zero_copy_only=False).astype(np.int64)
+        self.counts = counts.flatten().to_numpy(zero_copy_only=False)
+        self.document = np.repeat(np.arange(self.size), pc.list_value_length(words).to_numpy(zero_copy_only=False))
+
+
+def with_words(docs: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
+    """Each document's columns (all, or those named) in ``doc``, its hashed words with their counts, and its number of words.
+
+    A null text has no words.
+    """
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = [(t or "").encode() for t in batch["doc"].field("text").to_pylist()]
-            yield pa.record_batch([batch["doc"], pa.array([model.topic(t) for t in texts], pa.int32()),
-                                   pa.array([len(t.split()) for t in texts], pa.int64())], ["doc", "topic", "n_tokens"])
-
-    packed = docs.select(F.struct(*docs.columns).alias("doc"))
+            texts = texts_as_bytes(batch["text"])
+            found = [np.unique(np.fromiter(map(crc32, words_of(t)), np.int64) % BUCKETS, return_counts=True) for t in texts]
+            ends = np.cumsum([0, *(len(w) for w, _ in found)])
+            words, counts = (np.concatenate([f[i] for f in found] or [[]]) for i in (0, 1))
+            yield pa.record_batch([batch["doc"], pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(words.astype(np.int16))),
+                                   pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(counts.astype(np.int32))),
+                                   pa.array([len(t.split()) for t in texts], pa.int64())], ["doc", "words", "counts", "n_tokens"])
+
+    packed = docs.select(F.struct(*(columns or docs.columns)).alias("doc"), "text")
     kind = packed.schema["doc"].dataType.simpleString()
-    return map_batches(packed, describe, f"doc {kind}, topic int, n_tokens bigint")
+    return map_batches(packed, describe, f"doc {kind}, words array<smallint>, counts array<int>, n_tokens bigint")
+
+
+def _summed(rows: DataFrame, partial: Callable[[pa.RecordBatch], np.ndarray]) -> np.ndarray | None:
+    """The sum over all rows of the arrays that ``partial`` makes of each batch; its rows are added up apart."""
+    def of_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = sum(partial(b) for b in batches if b.num_rows)
+        if isinstance(total, np.ndarray):
+            yield pa.record_batch([pa.array(range(len(total)), pa.int32()), pa.array([t.astype("<f4").tobytes() for t in total], pa.binary())],
+                                  ["part", "total"])
+
+    def of_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        totals: dict[int, np.ndarray] = {}
+        for batch in batches:
+            for part, total in zip(batch["part"].to_pylist(), batch["total"].to_pylist(), strict=True):
+                totals[part] = totals.get(part, 0) + np.frombuffer(total, "<f4").astype(float)
+        yield pa.record_batch([pa.array(totals, pa.int32()), pa.array([t.tobytes() for t in totals.values()], pa.binary())],
+                              ["part", "total"])
+
+    schema = "part int, total binary"
+    found = map_batches(map_batches(rows, of_task, schema).repartition("part"), of_all, schema).collect()
+    return np.array([np.frombuffer(r["total"]) for r in sorted(found, key=lambda r: r["part"])]) if found else None
+
+
+def fit_topics(rows: DataFrame, topics: int = TOPICS) -> TopicModel:
+    """Fit on all documents, given with their hashed words; a few of them only tell where the centres start."""
+    rows = rows.filter("n_tokens > 0 and size(words) > 0")
+    held = _summed(rows.select("words", "counts"), lambda b: np.stack([
+        np.bincount(HashedWords(b).words, minlength=BUCKETS), np.full(BUCKETS, b.num_rows)]).astype(float))
+    if held is None:
+        return TopicModel(np.zeros(BUCKETS), np.zeros((0, BUCKETS)))
+    model = TopicModel(np.log((held[1] + 1) / np.maximum(held[0], 1)), np.zeros((0, BUCKETS)))
+    few = HashedWords(rows.select("words", "counts", F.xxhash64("doc.doc_id").alias("draw")).orderBy(
+        "draw", "words", "counts").limit(START_SAMPLE).toArrow())
+    weights, rng = model.vectors(few), np.random.default_rng(7)
+    far = np.ones(few.size)
+    while len(model.centres) < topics and far.sum() > 1e-6:
+        # Next a text drawn by how little it is like any centre so far.
+        own = few.document == rng.choice(few.size, p=far / far.sum())
+        centre = np.bincount(few.words[own], weights[own], BUCKETS)
+        model = TopicModel(model.rarity, np.append(model.centres, [centre], axis=0))
+        unlike = 1 - np.bincount(few.document, weights * centre[few.words], few.size)
+        far = np.minimum(far, np.where(unlike > 1e-9, unlike, 0))
+    for _ in range(MOST_PASSES):
+        model, moving = model.moved(model.sums(few))
+        if not moving:
+            break
+    for _ in range(MOST_PASSES):
+        shipped = rows.sparkSession.sparkContext.broadcast(model)
+        model, moving = model.moved(_summed(rows.select("words", "counts"), lambda b, m=shipped: m.value.sums(HashedWords(b))))
+        if not moving:
+            break
+    return model
+
+
+def with_topic(rows: DataFrame, model: TopicModel) -> DataFrame:
+    """The rows of ``with_words`` with each document's topic instead of its words."""
+    def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            words = HashedWords(batch)
+            topics = shipped.value.topics(words, shipped.value.vectors(words))
+            yield pa.record_batch([batch["doc"], pa.array(topics, pa.int32()), batch["n_tokens"]], ["doc", "topic", "n_tokens"])
+
+    shipped = rows.sparkSession.sparkContext.broadcast(model)
+    kind = rows.schema["doc"].dataType.simpleString()
+    return map_batches(rows, assign, f"doc {kind}, topic int, n_tokens bigint")
 
 
 def tempered_targets(cells: pd.DataFrame, margin: str, power: float = TEMPERING) -> pd.Series:
@@ -137,8 +218,9 @@ def rake(cells: pd.DataFrame, targets: dict[str, pd.Series], tolerance: float =
     return tokens
 
 
-def sampling_plan(docs: DataFrame, share: float = SAMPLE_SHARE, seed: int = 7) -> DataFrame:
-    """Each document's columns in ``doc`` with topic, n_tokens, probability, weight, copies and ``sampled``.
+def sampling_plan(docs: DataFrame, share: float = SAMPLE_SHARE, seed: int = 7,
+                  columns: Sequence[str] | None = None) -> DataFrame:
+    """Each document's columns (all, or those named) in ``doc`` with topic, n_tokens, probability, weight, copies and ``sampled``.
 
     Null sources and languages are groups of their own. A cell that would need
     more tokens than it has is taken whole, and its documents' weight above 1
@@ -146,10 +228,13 @@ def sampling_plan(docs: DataFrame, share: float = SAMPLE_SHARE, seed: int = 7) -
     random so that it is met on average. Documents without tokens are never
     sampled. The draw is a hash of doc_id, so a rerun samples the same documents.
     """
-    described = with_topic_and_tokens(docs, fit_topics(docs))
+    rows = store(with_words(docs, columns))
+    model = fit_topics(rows)
+    described = with_topic(rows, model)
+    narrow = with_topic(rows.select(F.struct("doc.source", "doc.lang").alias("doc"), "words", "counts", "n_tokens"), model)
     # Null sources and languages share a spelling that no real one has.
     named = {"source": F.coalesce("doc.source", F.lit("\0")), "lang": F.coalesce("doc.lang", F.lit("\0")), "topic": F.col("topic")}
-    found = described.select(*[c.alias(m) for m, c in named.items()], "n_tokens").groupBy(*MARGINS).agg(
+    found = narrow.select(*[c.alias(m) for m, c in named.items()], "n_tokens").groupBy(*MARGINS).agg(
         F.sum("n_tokens").alias("n_tokens")).limit(MOST_CELLS + 1).toPandas()
     if len(found) > MOST_CELLS:
         raise ValueError(f"more than {MOST_CELLS} combinations of source, language and topic; group the sources first")
@@ -174,9 +259,8 @@ def sampling_plan(docs: DataFrame, share: float = SAMPLE_SHARE, seed: int = 7) -
 
 def mixture_of_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's sampling probability, and whether it is in the mixture."""
-    docs = read_documents(spark, folder).select("doc_id", "text", "lang", "source")
-    return sampling_plan(docs).select("doc.doc_id", "doc.source", "doc.lang", "topic", "n_tokens", "probability",
-                                      "weight", "sampled")
+    return sampling_plan(read_documents(spark, folder), columns=["doc_id", "source", "lang"]).select(
+        "doc.doc_id", "doc.source", "doc.lang", "topic", "n_tokens", "probability", "weight", "sampled")
 
 
 def sampled_mixture(docs: DataFrame, share: float = SAMPLE_SHARE) -> DataFrame:
