@@ -1,10 +1,10 @@
-"""Near-duplicate detection by SimHash fingerprints and multi-index hashing.
+"""Near-duplicate detection by SimHash fingerprints filed under their near values.
 
 Each text becomes a 64-bit fingerprint: a bit is set when it is set in more
 than half of the hashes of the text's word shingles. Fingerprints that differ
 in few bits are then found without comparing pairs. Every distinct fingerprint
 is filed in a table under the keys of small Hamming balls: all values reached
-by flipping a few bits within its segments. Two fingerprints within the limit
+by flipping a few of its bits. Two fingerprints within the limit
 share at least one key, and those that share a key are checked on their whole
 distance. A key holds no more fingerprints than its ball has members, however
 many documents copy each other, so no bucket grows with the data.
