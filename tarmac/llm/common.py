@@ -38,6 +38,33 @@ def store(df: DataFrame) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+class Remembered:
+    """What ``make`` returns for keys, kept while they keep turning up.
+
+    Keys are looked up many at a time and made together where unknown. Once
+    ``room`` of them have been met, those that don't turn up again while as
+    many others do are forgotten, so frequent keys stay and memory is bounded.
+    """
+
+    def __init__(self, room: int, make: Callable[[list], list]):
+        self.room, self.make = room, make
+        self.recent: dict = {}
+        self.older: dict = {}
+
+    def __call__(self, keys: list) -> list:
+        recent, older = self.recent, self.older
+        unseen = list({k for k in keys if k not in recent})
+        if older:
+            recent.update({k: older[k] for k in unseen if k in older})
+            unseen = [k for k in unseen if k not in recent]
+        if unseen:
+            recent.update(zip(unseen, self.make(unseen), strict=True))
+        values = list(map(recent.__getitem__, keys))
+        if len(recent) > self.room:
+            self.older, self.recent = recent, {}
+        return values
+
+
 def texts_as_bytes(column: pa.Array) -> list[bytes]:
     """The UTF-8 bytes of each text; a null text counts as empty."""
     return [t or b"" for t in column.cast(pa.binary()).to_pylist()]

@@ -29,17 +29,15 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from tarmac.llm.common import map_batches, read_documents, text_rows
+from tarmac.llm.common import Remembered, map_batches, read_documents, text_rows
 from tarmac.session import checkpoint_dir
 
 END_ID = 2
 SHARD_IDS = 4_000_000
-ROUNDS = 4
-# Pairs replaced in one round, and the occurrences that make a pair worth a rule.
-PAIRS_PER_ROUND = 3_000
+# Occurrences that make a pair worth a rule.
 MIN_PAIR_COUNT = 12
-# Distinct words whose ids a worker remembers.
-CACHED_WORDS = 500_000
+# Distinct words, and pieces of words, whose ids a worker remembers.
+KNOWN_WORDS = 400_000
 
 # A single space between other characters always begins a new piece.
 _SAFE_CUT = re.compile(r"(?<=\S) (?=\S)")
@@ -49,10 +47,18 @@ _PIECE = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p
 _UNUSUAL = re.compile("[^\t\n\r\x20-\x7e\xa1-\u024f]")
 
 
-def _byte_letters() -> dict[int, str]:
+# White space that parts no words but stands beside a space.
+_SPACE = r"\t-\r\x1c-\x20\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}"
+_OUTER_SPACE = rf"\A\z|\A[{_SPACE}]|[{_SPACE}]\z"
+
+
+def _byte_letters() -> np.ndarray:
     """Byte-level vocabularies write bytes that don't print as the characters from 256 on."""
     plain = [*range(33, 127), *range(161, 173), *range(174, 256)]
-    return {b: chr(256 + i) for i, b in enumerate(b for b in range(256) if b not in plain)}
+    letters = np.arange(256, dtype="<u2")
+    others = np.setdiff1d(letters, plain)
+    letters[others] = 256 + np.arange(len(others))
+    return letters
 
 
 _LETTERS = _byte_letters()
@@ -63,133 +69,150 @@ class WordEncoder:
 
     Byte-level tokenizers never merge across the space that precedes a word,
     so a text's ids are those of its words, each with its leading space.
+    ``specials_as_text`` takes the names of special tokens as ordinary text;
+    otherwise they become those tokens, as in a plain call.
     """
 
-    def __init__(self, tokenizer_json: str):
+    def __init__(self, tokenizer_json: str, specials_as_text: bool = False):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
-        self.tokenizer.encode_special_tokens = True
+        self.tokenizer.encode_special_tokens = specials_as_text
+        self.specials = [] if specials_as_text else [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.model = self.tokenizer.model
-        # Ids as little-endian 32-bit bytes by word; None for words that can't be encoded alone.
-        self.known: dict[str, bytes | None] = {}
-        self.pieces: dict[str, bytes] = {}
+        # Ids are little-endian 32-bit bytes.
+        self.word_ids = Remembered(KNOWN_WORDS, self._encode_words)
+        self.piece_ids = Remembered(KNOWN_WORDS, self._encode_pieces)
 
-    def _whole(self, texts: list[str]) -> list[bytes]:
-        found = self.tokenizer.encode_batch(texts, add_special_tokens=False)
+    def whole(self, texts: list[str]) -> list[bytes]:
+        """The ids of each text, encoded by the tokenizer in one go."""
+        found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [np.array(e.ids, dtype="<u4").tobytes() for e in found]
 
-    def _piece(self, piece: str) -> bytes:
-        if piece.isascii() and piece.isprintable():
-            letters = piece.replace(" ", _LETTERS[32])
-        else:
-            letters = piece.encode().decode("latin-1").translate(_LETTERS)
-        ids = self.pieces[piece] = array("I", [t.id for t in self.model.tokenize(letters)]).tobytes()
-        return ids
-
-    def _learn(self, words: list[str]) -> None:
-        pieces, unusual = self.pieces, []
-        for word in words:
-            if word.isalpha() and not _UNUSUAL.search(word):
-                self.known[word] = pieces.get(piece := " " + word) or self._piece(piece)
-            elif not word or word[0].isspace() or word[-1].isspace():
-                self.known[word] = None
-            elif _UNUSUAL.search(word):
-                unusual.append(word)
-            else:
-                self.known[word] = b"".join([pieces.get(p) or self._piece(p) for p in _PIECE.findall(" " + word)])
-        self.known.update(zip(unusual, self._whole([" " + w for w in unusual]), strict=True))
+    def _encode_pieces(self, pieces: list[str]) -> list[bytes]:
+        # No UTF-8 text has the byte 255, so it can part the pieces.
+        joined = np.frombuffer(b"\xff".join(map(str.encode, pieces)), np.uint8)
+        letters = _LETTERS[joined].tobytes().decode("utf-16-le").split("\xff")
+        return [array("I", [t.id for t in tokens]).tobytes() for tokens in map(self.model.tokenize, letters)]
+
+    def _encode_words(self, words: list[str]) -> list[bytes]:
+        """Ids of words without outer white space, each after a space."""
+        if _UNUSUAL.search("".join(words)):
+            usual = [w for w in words if not _UNUSUAL.search(w)]
+            found = dict(zip(usual, self._encode_words(usual), strict=True)) if usual else {}
+            unusual = [w for w in words if w not in found]
+            found.update(zip(unusual, self.whole([" " + w for w in unusual]), strict=True))
+            return [found[w] for w in words]
+        pieces = _PIECE.findall(" " + " ".join(words))
+        ids = self.piece_ids(pieces)
+        starts = [i for i, p in enumerate(pieces) if p[0] == " "]
+        return [ids[a] if b - a == 1 else b"".join(ids[a:b]) for a, b in zip(starts, [*starts[1:], len(ids)], strict=True)]
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids, ``END_ID`` after each text, and the number of ids of each; a null text is empty."""
-        if len(self.known) > CACHED_WORDS:
-            self.known.clear()
-            self.pieces.clear()
-        split = pc.split_pattern(pc.fill_null(texts, ""), " ")
+        texts = pc.fill_null(texts, "")
+        split = pc.split_pattern(texts, " ")
         firsts = np.asarray(split.offsets)[:-1] - split.offsets[0].as_py()
         coded = split.flatten().dictionary_encode()
         place = np.array(coded.indices, dtype=np.int64)
         words = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
-        self._learn([w for w in words if w not in self.known])
-        table = list(map(self.known.__getitem__, words))
-        heads = self._whole([h.as_py() for h in split.flatten().take(pa.array(firsts))])
-        # A text with white space beside a space is cut only where that is safe, and encoded as one word.
-        odd = np.array([t is None for t in table])[place]
+        outer = pc.match_substring_regex(coded.dictionary, _OUTER_SPACE).to_numpy(zero_copy_only=False)
+        table = np.full(len(words), b"", object)
+        table[~outer] = self.word_ids([w for w, o in zip(words, outer.tolist(), strict=True) if not o])
+        heads = self.whole([h.as_py() for h in split.flatten().take(pa.array(firsts))])
+        # A text with white space beside a space is cut only where that is safe; one with special tokens isn't cut.
+        odd = outer[place]
         odd[firsts] = False
         document = np.repeat(np.arange(len(texts)), np.diff(np.append(firsts, len(place))))
-        alone = np.unique(document[odd])
+        special = np.zeros(len(texts), bool)
+        for name in self.specials:
+            special |= pc.match_substring(texts, name).to_numpy(zero_copy_only=False)
+        alone = np.union1d(document[odd], np.flatnonzero(special))
         for i in alone.tolist():
-            first, *rest = _SAFE_CUT.split(texts[i].as_py())
-            heads[i] = b"".join(self._whole([first, *(" " + r for r in rest)]))
+            first, *rest = [texts[i].as_py()] if special[i] else _SAFE_CUT.split(texts[i].as_py())
+            heads[i] = b"".join(self.whole([first, *(" " + r for r in rest)]))
         nothing, end = len(table), len(table) + 1
         place[np.isin(document, alone)] = nothing
         place[firsts] = np.arange(len(texts)) + end + 1
         place = np.insert(place, np.append(firsts[1:], len(place)), end)
-        table = [t or b"" for t in table] + [b"", END_ID.to_bytes(4, "little"), *heads]
-        sizes = np.fromiter(map(len, table), np.int64, len(table)) // 4
+        parts = [*table.tolist(), b"", END_ID.to_bytes(4, "little"), *heads]
+        sizes = np.fromiter(map(len, parts), np.int64, len(parts)) // 4
         starts = np.cumsum(sizes) - sizes
         long = sizes[place]
         shift = starts[place] - (np.cumsum(long) - long)
-        ids = np.frombuffer(b"".join(table), "<u4")[np.repeat(shift, long) + np.arange(long.sum())]
+        ids = np.frombuffer(b"".join(parts), "<u4")[np.repeat(shift, long) + np.arange(long.sum())]
         ends = np.cumsum(long)[np.flatnonzero(place == end)]
         return ids, np.diff(np.append(0, ends))
 
 
-def _chosen_pairs(codes: np.ndarray, counts: np.ndarray, bits: int) -> np.ndarray:
-    """The most frequent pairs such that no symbol is first in one and second in another.
+def _compatible(lefts: list[int], rights: list[int]) -> list[int]:
+    """Which pairs, the first ones preferred, to replace in one pass: their occurrences must not overlap.
 
-    Occurrences of such pairs can't overlap, so one pass replaces them all.
+    So no symbol may be first in one pair and second in another. A symbol
+    paired with itself takes part in no other pair.
     """
-    frequent = np.flatnonzero(counts >= MIN_PAIR_COUNT)
-    order = frequent[np.lexsort((codes[frequent], -counts[frequent]))][:4 * PAIRS_PER_ROUND]
-    role: dict[int, bool] = {}
+    role: dict[int, str] = {}
     chosen = []
-    for code in codes[order].tolist():
-        left, right = code >> bits, code & ((1 << bits) - 1)
-        if left != right and role.get(left, True) and not role.get(right, False):
-            role[left], role[right] = True, False
-            chosen.append(code)
-            if len(chosen) == PAIRS_PER_ROUND:
-                break
-    return np.array(sorted(chosen), dtype=codes.dtype)
+    for i, (left, right) in enumerate(zip(lefts, rights, strict=True)):
+        if left == right:
+            if left not in role:
+                role[left] = "both"
+                chosen.append(i)
+        elif role.get(left, "first") == "first" and role.get(right, "second") == "second":
+            role[left], role[right] = "first", "second"
+            chosen.append(i)
+    return chosen
 
 
 def compress(ids: np.ndarray, sizes: np.ndarray, first_symbol: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Re-Pair: (rules, symbols, ends). Rule i is the pair that symbol ``first_symbol + i`` stands for.
 
-    ``sizes`` are the ids of each document and ``ends`` the places in the
-    symbols where each ends. A document's last id takes part in no pair.
+    Goes on until no pair occurs ``MIN_PAIR_COUNT`` times. ``sizes`` are the
+    ids of each document and ``ends`` the places in the symbols where each
+    ends. A document's last id takes part in no pair.
     """
-    most = ROUNDS * PAIRS_PER_ROUND
-    narrow = first_symbol + most < 1 << 16
-    symbols = ids.astype(np.uint16 if narrow else np.uint32)
-    wide, bits = (np.uint32, 16) if narrow else (np.uint64, 32)
+    symbols = ids.astype(np.int64)
     last = np.zeros(len(symbols), dtype=bool)
     last[np.cumsum(sizes) - 1] = True
-    rules = []
-    for _ in range(ROUNDS):
-        if len(symbols) < 2:
-            break
-        codes = (symbols[:-1].astype(wide) << wide(bits)) | symbols[1:]
-        inner = ~(last[:-1] | last[1:])
-        ordered = np.sort(codes[inner])
-        new = np.flatnonzero(np.append(True, ordered[1:] != ordered[:-1])) if len(ordered) else np.zeros(0, int)
-        pairs = _chosen_pairs(ordered[new], np.diff(np.append(new, len(ordered))), bits)
-        if not len(pairs):
-            break
-        as_first = np.zeros(first_symbol + most, dtype=bool)
-        as_second = as_first.copy()
-        as_first[pairs >> wide(bits)] = True
-        as_second[pairs & wide((1 << bits) - 1)] = True
-        places = np.flatnonzero(inner & as_first[symbols[:-1]] & as_second[symbols[1:]])
-        rule = np.minimum(np.searchsorted(pairs, codes[places]), len(pairs) - 1)
-        same = pairs[rule] == codes[places]
-        places, rule = places[same], rule[same]
-        symbols[places] = first_symbol + sum(map(len, rules)) + rule
+    rules = [np.zeros((0, 2), np.int64)]
+    newest, count = 0, first_symbol
+    waiting = np.zeros((0, 2), np.int64)
+    while True:
+        # A pair becomes frequent only by a new symbol; others are counted again if they were frequent and had to wait.
+        as_first, as_second = np.zeros((2, count), dtype=bool)
+        as_first[waiting[:, 0]], as_second[waiting[:, 1]] = True, True
+        new = symbols >= newest
+        places = np.flatnonzero(~(last[:-1] | last[1:]) & (
+            new[:-1] | new[1:] | (as_first[symbols[:-1]] & as_second[symbols[1:]])))
+        bits, place_bits = count.bit_length(), len(symbols).bit_length()
+        if 2 * bits + place_bits > 63:
+            raise ValueError(f"a document of {len(symbols)} ids is too long for {first_symbol} kinds of ids")
+        # Sorting pairs with their places brings the occurrences of each together, in order.
+        keys = np.sort((symbols[places] << bits | symbols[places + 1]) << place_bits | places)
+        pairs = keys >> place_bits
+        starts = np.flatnonzero(np.diff(pairs, prepend=-1))
+        counts = np.diff(starts, append=len(pairs))
+        frequent = np.flatnonzero(counts >= MIN_PAIR_COUNT)
+        if not len(frequent):
+            return np.concatenate(rules), symbols, np.flatnonzero(last) + 1
+        frequent = frequent[np.argsort(-counts[frequent], kind="stable")]
+        codes = pairs[starts[frequent]]
+        found = np.stack([codes >> bits, codes & ((1 << bits) - 1)], axis=1)
+        chosen = _compatible(*found.T.tolist())
+        rules.append(found[chosen])
+        waiting = np.delete(found, chosen, axis=0)
+        often = counts[frequent[chosen]]
+        rule = np.repeat(np.arange(len(chosen)), often)
+        within = np.arange(len(rule)) - np.repeat(np.cumsum(often) - often, often)
+        places = keys[starts[frequent[chosen]][rule] + within] & ((1 << place_bits) - 1)
+        # In a run of one symbol every other pair is replaced.
+        run = np.maximum.accumulate(np.where((np.diff(places, prepend=-9) != 1) | (within == 0), np.arange(len(places)), 0))
+        free = (np.arange(len(places)) - run) % 2 == 0
+        places, rule = places[free], rule[free]
+        symbols[places] = count + rule
+        newest, count = count, count + len(chosen)
         keep = np.ones(len(symbols), dtype=bool)
         keep[places + 1] = False
         symbols, last = symbols[keep], last[keep]
-        rules.append(np.stack([pairs >> wide(bits), pairs & wide((1 << bits) - 1)], axis=1).astype(symbols.dtype))
-    return np.concatenate(rules) if rules else np.zeros((0, 2), symbols.dtype), symbols, np.flatnonzero(last) + 1
 
 
 def expansion_lengths(rules: np.ndarray, first_symbol: int) -> np.ndarray:
@@ -252,8 +275,9 @@ def _shard(part: int, number: int, doc_ids: list, ids: np.ndarray, sizes: np.nda
            id_type) -> pa.RecordBatch:
     rules, symbols, ends = compress(ids, sizes, first_symbol)
     row = [part, number, doc_ids, len(ids), first_symbol, rules.astype("<u4").tobytes(),
-           expansion_lengths(rules, first_symbol).astype("<u4").tobytes(), symbols.astype(
-               "<u2" if symbols.dtype == np.uint16 else "<u4").tobytes(), ends.tolist()]
+           expansion_lengths(rules, first_symbol).astype("<u4").tobytes(),
+           # All lower halves, then all upper ones, which are mostly zero and compress well.
+           np.stack([symbols & 0xFFFF, symbols >> 16]).astype("<u2").tobytes(), ends.tolist()]
     kinds = [pa.int32(), pa.int32(), pa.list_(id_type), pa.int64(), pa.int32(), pa.binary(), pa.binary(), pa.binary(),
              pa.list_(pa.int32())]
     names = ["part", "shard", "doc_ids", "n_ids", "first_symbol", "rules", "lengths", "symbols", "doc_ends"]
@@ -326,7 +350,8 @@ def decode_documents(shards: DataFrame, with_ids: bool = False) -> DataFrame:
                 rules = np.frombuffer(row["rules"], "<u4").reshape(-1, 2)
                 lengths = np.frombuffer(row["lengths"], "<u4").astype(np.int64)
                 ends = np.array(row["doc_ends"], np.int64)
-                symbols = np.frombuffer(row["symbols"], "<u2" if len(row["symbols"]) == 2 * ends[-1] else "<u4")
+                low, high = np.frombuffer(row["symbols"], "<u2").reshape(2, -1).astype(np.int64)
+                symbols = high << 16 | low
                 grammar = Grammar(rules, lengths, row["first_symbol"])
                 ids = grammar.expand(symbols)
                 stops = np.cumsum(grammar.lengths[symbols])[ends - 1]
