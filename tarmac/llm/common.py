@@ -38,6 +38,23 @@ def store(df: DataFrame) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+# A key counts as hot when it has more than one in this many of all rows, so there are fewer hot keys than this.
+HOT_KEYS = 1_000
+
+
+def join_by_key(rows: DataFrame, table: DataFrame, key: str, copies: str) -> DataFrame:
+    """Inner join with a table that has one row per key and says, in ``copies``, how many rows have it.
+
+    The few hot keys are broadcast, so their rows stay where they are; the
+    others are shuffled, none of which fills a task. Both frames are read more than once.
+    """
+    total = table.agg(F.sum(copies)).first()[0] or 0
+    is_hot = F.col(copies) * HOT_KEYS > total
+    hot = F.broadcast(table.filter(is_hot))
+    return rows.join(hot, key).unionByName(
+        rows.join(hot.select(key), key, "left_anti").join(table.filter(~is_hot), key))
+
+
 class Remembered:
     """What ``make`` returns for keys, kept while they keep turning up.
 

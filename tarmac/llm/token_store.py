@@ -1,6 +1,6 @@
 """Token-id files compressed with a Re-Pair grammar.
 
-Documents are tokenized in doc_id order and packed into shards of a few
+Documents are tokenized in doc_id order and packed into shards of two
 million ids. Within a shard, frequent pairs of neighbouring symbols are
 replaced by new symbols, again and again. A shard stores the pairs as rules,
 how many ids each new symbol expands to, and the remaining symbols. No pair
@@ -33,7 +33,7 @@ from tarmac.llm.common import Remembered, map_batches, read_documents, text_rows
 from tarmac.session import checkpoint_dir
 
 END_ID = 2
-SHARD_IDS = 4_000_000
+SHARD_IDS = 2_000_000
 # Occurrences that make a pair worth a rule.
 MIN_PAIR_COUNT = 12
 # Distinct words, and pieces of words, whose ids a worker remembers.
@@ -79,6 +79,7 @@ class WordEncoder:
         self.tokenizer.encode_special_tokens = specials_as_text
         self.specials = [] if specials_as_text else [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.model = self.tokenizer.model
+        self.letters = _LETTERS
         # Ids are little-endian 32-bit bytes.
         self.word_ids = Remembered(KNOWN_WORDS, self._encode_words)
         self.piece_ids = Remembered(KNOWN_WORDS, self._encode_pieces)
@@ -107,6 +108,15 @@ class WordEncoder:
         starts = [i for i, p in enumerate(pieces) if p[0] == " "]
         return [ids[a] if b - a == 1 else b"".join(ids[a:b]) for a, b in zip(starts, [*starts[1:], len(ids)], strict=True)]
 
+    def ids_of_words(self, words: list[str]) -> list[bytes]:
+        """Ids of distinct words, each after a space; white space within or around them is allowed."""
+        outer = pc.match_substring_regex(pa.array(words, pa.string()), _OUTER_SPACE + "| ").to_pylist()
+        inner = [w for w, o in zip(words, outer, strict=True) if not o]
+        others = [w for w, o in zip(words, outer, strict=True) if o]
+        found = dict(zip(inner, self._encode_words(inner), strict=True)) if inner else {}
+        found.update(zip(others, self.whole([" " + w for w in others]), strict=True))
+        return [found[w] for w in words]
+
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids, ``END_ID`` after each text, and the number of ids of each; a null text is empty."""
         texts = pc.fill_null(texts, "")
