@@ -24,10 +24,10 @@ DOCUMENTED_FALSE_FLAGS = ["F", "False", "0"]
 TAILNUM_PAD_CHARS = "@ -"
 
 # A valid padded HHMM clock: hour 00-23, minute 00-59.
-CLOCK_HHMM_PATTERN = r"^([01][0-9]|2[0-3])[0-5][0-9]$"
+CLOCK_HHMM_PATTERN = r"^([01][0-9]|2[0-3])[0-5][0-9]\z"
 
-# An optionally signed run of digits.
-INTEGER_PATTERN = r"^[+-]?[0-9]+$"
+# An optionally signed run of digits; $ would also match before a last line break.
+INTEGER_PATTERN = r"^[+-]?[0-9]+\z"
 
 # Delay threshold, in minutes, above which a departure counts as late.
 LATE_MINUTES = 15
@@ -91,7 +91,7 @@ def parse_clock(c) -> Column:
 def is_regular_clock(c) -> Column:
     """True for one to four digits that, padded to four, form a valid HHMM clock."""
     c = _col(c)
-    return c.rlike(r"^[0-9]{1,4}$") & F.lpad(c, 4, "0").rlike(CLOCK_HHMM_PATTERN)
+    return c.rlike(r"^[0-9]{1,4}\z") & F.lpad(c, 4, "0").rlike(CLOCK_HHMM_PATTERN)
 
 
 def seconds_to_clock(seconds) -> Column:
@@ -112,7 +112,7 @@ def whole_number(c) -> Column:
 def taxiin_clock(c) -> Column:
     """Taxi-in digits stored in a time column: n read as n seconds after midnight."""
     c = _col(c)
-    n = F.when(c.rlike(r"^[0-9]+$"), c.try_cast("bigint"))
+    n = F.when(c.rlike(r"^[0-9]+\z"), c.try_cast("bigint"))
     return F.when(n.isNotNull(), seconds_to_clock(n))
 
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tarmac.functions import cleanse as C
@@ -84,6 +84,41 @@ def schedule_revisions(spark: SparkSession, folder: str) -> DataFrame:
     return schedule_revisions_of(received_flights(all_delivered_lines(spark, folder)))
 
 
+def figures_as_known(history: DataFrame) -> DataFrame:
+    """Per month of flights, its flights and on-time rate as known at the start of every month since.
+
+    A version counts from the first such moment at or after its arrival until
+    the first at or after its replacement. So it only adds a gain and a loss to
+    its month's figures, and running sums over those few rows give every moment's.
+    """
+    def moment(time: str) -> Column:
+        start = F.date_trunc("month", time).cast("date")
+        return F.when(F.col(time) > start.cast("timestamp_ntz"), F.add_months(start, 1)).otherwise(start)
+
+    known, late = F.col("ARRDELAY").isNotNull(), F.coalesce(F.col("ARRDELAY") > C.LATE_MINUTES, F.lit(False))
+    held = history.select(F.trunc("FLIGHTDATE", "month").alias("month"), moment("valid_from").alias("start"), moment("valid_to").alias("end"),
+                          F.lit(1).alias("flights"), known.cast("int").alias("arrivals_known"), late.cast("int").alias("late_arrivals"))
+    figures = ["flights", "arrivals_known", "late_arrivals"]
+    last = held.agg(F.max("start")).first()[0]
+    signed = held.filter("end is null or end > start").select("month", F.inline(F.array(*[
+        F.struct(F.col(at).alias("known_at"), *[(sign * F.col(f)).alias(f) for f in figures]) for at, sign in (("start", 1), ("end", -1))])))
+    steps = signed.filter("known_at is not null").groupBy("month", "known_at").agg(*[F.sum(f).alias(f) for f in figures])
+    # From a month's first figures to the last moment, every moment has a row.
+    filled = steps.groupBy("month").agg(F.min("known_at").alias("first")).select("month", F.explode(
+        F.sequence("first", F.lit(last).cast("date"), F.expr("interval 1 month"))).alias("known_at"), *[F.lit(0).alias(f) for f in figures])
+    changes = steps.unionByName(filled).groupBy("month", "known_at").agg(*[F.sum(f).alias(f) for f in figures])
+    so_far = Window.partitionBy("month").orderBy("known_at")
+    totals = changes.select("known_at", "month", *[F.sum(f).over(so_far).cast("bigint").alias(f) for f in figures], F.col("flights").alias("net_change"))
+    return totals.filter("flights > 0").select(
+        "known_at", "month", *figures, F.try_divide(F.col("arrivals_known") - F.col("late_arrivals"), F.col("arrivals_known")).alias("ontime_rate"),
+        F.col("net_change").cast("bigint"))
+
+
+def monthly_figures_as_known(spark: SparkSession, folder: str) -> DataFrame:
+    """How each month's published flights and on-time rate moved as deliveries came in."""
+    return figures_as_known(build_flight_history(spark, folder))
+
+
 # Equivalent SQL (DuckDB), which the tests compare the jobs with.
 
 _ALL_LINES_CTE = D.JUDGED_LINES_CTE.replace(
@@ -115,3 +150,17 @@ SELECT AIRLINECODE, FLIGHTNUM, count(DISTINCT TRANSACTIONID) AS transactions,
        max(received_at) AS last_change
 FROM c WHERE dep_changed OR block_changed GROUP BY 1, 2
 """
+
+MONTHLY_FIGURES_AS_KNOWN_SQL = f"""
+WITH h AS ({BUILD_FLIGHT_HISTORY_SQL}),
+ends AS (SELECT CASE WHEN t = date_trunc('month', t) THEN t ELSE date_trunc('month', t) + INTERVAL 1 MONTH END AS moment
+         FROM (SELECT min(valid_from) AS t FROM h UNION ALL SELECT max(valid_from) FROM h)),
+moments AS (SELECT unnest(generate_series((SELECT min(moment) FROM ends), (SELECT max(moment) FROM ends), INTERVAL 1 MONTH)) AS moment),
+f AS (SELECT CAST(moment AS DATE) AS known_at, CAST(date_trunc('month', FLIGHTDATE) AS DATE) AS month, count(*) AS flights,
+             count(ARRDELAY) AS arrivals_known, count(*) FILTER (WHERE ARRDELAY > 15) AS late_arrivals
+      FROM moments JOIN h ON valid_from <= moment AND (valid_to IS NULL OR valid_to > moment) GROUP BY 1, 2)
+SELECT f.known_at, f.month, f.flights, f.arrivals_known, f.late_arrivals,
+       (f.arrivals_known - f.late_arrivals) / nullif(f.arrivals_known, 0) AS ontime_rate,
+       f.flights - coalesce(e.flights, 0) AS net_change
+FROM f LEFT JOIN f e ON e.month IS NOT DISTINCT FROM f.month AND e.known_at = f.known_at - INTERVAL 1 MONTH
+"""

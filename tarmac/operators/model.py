@@ -20,6 +20,7 @@ from tarmac.schemas import (
     FACT_COLUMNS,
     VIEW_COLUMNS,
 )
+from tarmac.session import store
 from tarmac.sources.tables import read_flight_records
 
 # First day of the calendar dimension.
@@ -209,9 +210,13 @@ def star_schema(spark: SparkSession, raw: DataFrame, calendar_end: str | None =
 
 def view_from_staging(spark: SparkSession, raw: DataFrame,
                       calendar_end: str | None = DEFAULT_CALENDAR_END) -> DataFrame:
-    """The reporting view computed straight from staging rows."""
+    """The reporting view over staging: the fact is read whenever the view is.
+
+    The airport and airline dimensions are built and stored once, here, so
+    neither measuring nor joining them reads staging again.
+    """
     airports, airlines, dates, fact = star_schema(spark, raw, calendar_end)
-    return flight_view(fact, dates, airlines, airports)
+    return flight_view(fact, dates, store(airlines), store(airports))
 
 
 # Jobs over a warehouse folder --------------------------------------------------------

@@ -30,12 +30,13 @@ from tarmac.schemas import STAGING_COLUMNS, STAGING_FIELDS, STAGING_NUMBERS
 # One field: a double-quoted run (quotes doubled inside) that ends at a '|' or
 # the end of the line, or else any run of characters other than '|'. The
 # look-behind anchors each match at the start of the line or just after a '|'.
-FIELD_PATTERN = r'(?<=^|\|)("[^"]*+(?:""[^"]*+)*+"(?=\||$)|[^|]*)'
-QUOTED_FIELD_PATTERN = r'^"[^"]*+(?:""[^"]*+)*+"$'
+# Patterns end in \z, as $ would also match before a last line break.
+FIELD_PATTERN = r'(?<=^|\|)("[^"]*+(?:""[^"]*+)*+"(?=\||\z)|[^|]*)'
+QUOTED_FIELD_PATTERN = r'^"[^"]*+(?:""[^"]*+)*+"\z'
 NULL_MARKER = "\\N"
-DECIMAL_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)$"
-ISO_DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
-COMPACT_DATE_PATTERN = r"^[0-9]{8}$"
+DECIMAL_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)\z"
+ISO_DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
+COMPACT_DATE_PATTERN = r"^[0-9]{8}\z"
 
 HEADER_TEXT = "|".join(STAGING_COLUMNS)
 FIELD_COUNT = len(STAGING_COLUMNS)

@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -65,6 +66,21 @@ def current_version_path(spark: SparkSession, root: str, name: str) -> str | Non
     return committed[-1] if committed else None
 
 
+def superseded_versions(spark: SparkSession, root: str, name: str, seconds: float = 0) -> list[str]:
+    """Paths of versions of table ``name`` that a newer one replaced at least ``seconds`` ago, oldest first.
+
+    Nothing here deletes them, as only the table's owner knows who still reads
+    what. With ``seconds`` above the run time of the longest job, no reader is left.
+    Not for tables stored in parts, whose old versions still hold current parts.
+    """
+    committed = [p for _, p, ok in _versions(spark, f"{root}/{name}") if ok]
+    if not committed:
+        return []
+    fs, _, jvm = _fs(spark, committed[0])
+    replaced = [fs.getFileStatus(jvm.org.apache.hadoop.fs.Path(p, SUCCESS_MARKER)).getModificationTime() for p in committed[1:]]
+    return [p for p, at in zip(committed, replaced, strict=False) if at <= 1000 * (time.time() - seconds)]
+
+
 def replace_table(df: DataFrame, root: str, name: str, partition_by: list | None = None,
                   sidecars: dict | None = None) -> str:
     """Write ``df`` as the next version of table ``name`` under ``root`` and return its path.
@@ -118,6 +134,31 @@ def discard_pending(spark: SparkSession, pending: str) -> None:
     fs.delete(src, True)
 
 
+# The sidecar that says where a table stored in parts keeps each part; null is the version's own folder.
+PARTS = "parts"
+
+
+def current_parts(spark: SparkSession, root: str, name: str) -> dict[str, str]:
+    """The folder of every part of table ``name``; none if it was never written."""
+    path = current_version_path(spark, root, name)
+    if path is None:
+        return {}
+    own = os.path.basename(path)
+    return {r.part: f"{root}/{name}/{r.version or own}/part={r.part}" for r in read_sidecar(spark, path, PARTS).collect()}
+
+
+def replace_parts(df: DataFrame, root: str, name: str, filled: set[str], emptied: set[str] = frozenset()) -> str:
+    """Write a version of table ``name`` that takes the parts ``filled`` from ``df`` and keeps all but ``emptied``.
+
+    ``df`` says in its text column ``part`` where a row belongs. The files of other parts stay
+    where they are; all parts change at once, with the new version's commit marker.
+    """
+    spark = df.sparkSession
+    kept = [(part, path.split("/")[-2]) for part, path in current_parts(spark, root, name).items() if part not in filled | set(emptied)]
+    places = spark.createDataFrame(kept + [(p, None) for p in sorted(filled)], "part string, version string")
+    return replace_table(df, root, name, partition_by=["part"], sidecars={PARTS: places})
+
+
 def read_sidecar(spark: SparkSession, version_path: str, key: str) -> DataFrame:
     """A sidecar frame stored with a table version by ``replace_table``."""
     return spark.read.parquet(f"{version_path}/_{key}")

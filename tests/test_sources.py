@@ -4,7 +4,9 @@ import datetime as dt
 import gzip
 import os
 
+from pyspark.sql import functions as F
 
+from tarmac.functions import cleanse as C
 from tarmac.schemas import GEO_COLUMNS, STAGING_COLUMNS
 from tarmac.sources import delivery as D
 from tarmac.sources import geo, sinks
@@ -20,6 +22,7 @@ def test_delivery_text_round_trip(spark, scratch_dir):
     os.makedirs(path)
     with gzip.open(os.path.join(path, "flights_000001.psv.gz"), "wt", encoding="utf-8") as f:
         f.write(text)
+    assert [r.TXT for r in D.scan_raw_lines(spark, path).collect()] == [header, "|".join(row1), "|".join(row2), ""]
     lines = D.read_delivery_text(spark, path).orderBy("line_no").collect()
     assert [r.line_no for r in lines] == [1, 2, 3, 4]
     assert lines[2].txt.endswith("\r") and lines[3].txt == ""
@@ -100,3 +103,12 @@ def test_lines_of_a_large_file_are_numbered_across_blocks(spark, scratch_dir):
         assert lines.filter("line_no != cast(txt as bigint)").count() == 0
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+
+
+def test_numbers_end_with_the_text(spark):
+    # Texts with a line break at the end, made up for the test.
+    row = spark.range(1).select(
+        C.whole_number(F.lit("12\n")).alias("a"), C.whole_number(F.lit("12")).alias("b"), C.taxiin_clock(F.lit("12\r")).alias("c"),
+        C.distance_miles(F.lit("580\n miles")).alias("d"), C.is_regular_clock(F.lit("0930\n")).alias("e"),
+        D.parse_number(F.lit("1.5\r")).alias("f"), D.parse_number(F.lit("1.5")).alias("g"), D.parse_date(F.lit("20240102\n")).alias("h")).first()
+    assert tuple(row) == (None, 12, None, None, False, None, 2, None)
