@@ -34,80 +34,88 @@ TOPICS = 8
 BUCKETS = 1 << 14
 # Documents among which the centres start, before all documents move them.
 START_SAMPLE = 3_000
-# The centres have settled when none turns by more than this (1 less the cosine); passes made at most.
-SETTLED = 1e-4
-MOST_PASSES = 15
+# The centres have settled when a pass adds no more than this share to the documents' likeness to them.
+SETTLED = 1e-3
 # Targets follow the shares found, raised to this power: below 1, small groups gain.
 TEMPERING = 0.7
 # Tokens sampled, as a share of all.
 SAMPLE_SHARE = 0.5
-TOLERANCE = 0.002
-MOST_SWEEPS = 200
+TOLERANCE = 1e-5
+MOST_SWEEPS = 500
 # Combinations of source, language and topic that the driver holds and every task gets.
 MOST_CELLS = 1_000_000
+# Stands for a null source or language among their names.
+_NULL = "\0"
 
 
 class TopicModel:
     """Spherical k-means centres over hashed words, each weighted by how few documents have it."""
 
     def __init__(self, rarity: np.ndarray, centres: np.ndarray):
-        self.rarity, self.centres = rarity, centres
+        # One row per word and one column per centre, so that a word's values lie together.
+        self.rarity, self.centres = rarity.astype(np.float32), centres.astype(np.float32)
 
     def vectors(self, rows: HashedWords) -> np.ndarray:
         """The weight of each of the rows' words, so that every document has length 1."""
-        weights = np.log1p(rows.counts) * self.rarity[rows.words]
-        lengths = np.sqrt(np.bincount(rows.document, weights ** 2, rows.size))
+        weights = np.log1p(rows.counts.astype(np.float32)) * self.rarity[rows.words]
+        lengths = np.sqrt(np.bincount(rows.document, weights * weights, rows.size)).astype(np.float32)
         return weights / lengths[rows.document]
 
-    def topics(self, rows: HashedWords, weights: np.ndarray) -> np.ndarray:
-        """The nearest centre of each document; -1 for one without words."""
-        if not len(self.centres):
-            return np.full(rows.size, -1)
-        likeness = [np.bincount(rows.document, weights * c[rows.words], rows.size) for c in self.centres]
-        return np.where(np.bincount(rows.document, minlength=rows.size) > 0, np.argmax(likeness, axis=0), -1)
+    def topics(self, rows: HashedWords, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The nearest centre of each document and how like it is (the cosine); -1 and 0 for one without words."""
+        topics, likeness = np.full(rows.size, -1), np.zeros(rows.size, np.float32)
+        held = np.flatnonzero(np.diff(rows.ends))
+        if self.centres.shape[1] and len(held):
+            values = self.centres[rows.words]
+            values *= weights[:, None]
+            sums = np.add.reduceat(values, rows.ends[held], axis=0)
+            topics[held], likeness[held] = np.argmax(sums, axis=1), sums.max(axis=1)
+        return topics, likeness
 
     def sums(self, rows: HashedWords) -> np.ndarray:
-        """The sum of the documents nearest to each centre."""
+        """The sum of the documents nearest to each centre; one more row begins with the likeness of all to their centres."""
         weights = self.vectors(rows)
-        cells = self.topics(rows, weights)[rows.document] * BUCKETS + rows.words
-        return np.bincount(cells, weights, len(self.centres) * BUCKETS).reshape(-1, BUCKETS)
+        topics, likeness = self.topics(rows, weights)
+        size = self.centres.shape[1]
+        sums = np.bincount(topics[rows.document] * BUCKETS + rows.words, weights, (size + 1) * BUCKETS).reshape(-1, BUCKETS)
+        sums[size, 0] = likeness.sum(dtype=float)
+        return sums
 
-    def moved(self, sums: np.ndarray) -> tuple[TopicModel, bool]:
-        """The model with its centres amid their documents, and whether any moved noticeably."""
-        lengths = np.linalg.norm(sums, axis=1, keepdims=True)
-        centres = np.where(lengths > 0, sums / np.maximum(lengths, 1e-12), self.centres)
-        return TopicModel(self.rarity, centres), bool(((centres * self.centres).sum(axis=1) < 1 - SETTLED).any())
+    def moved(self, sums: np.ndarray) -> tuple[TopicModel, float]:
+        """The model with its centres amid their documents, and how like their centres the documents were before."""
+        lengths = np.linalg.norm(sums[:-1], axis=1, keepdims=True)
+        centres = np.where(lengths > 0, sums[:-1] / np.maximum(lengths, 1e-12), self.centres.T)
+        return TopicModel(self.rarity, centres.T), float(sums[-1, 0])
 
 
 class HashedWords:
     """The distinct hashed words of some documents, one after another, and how often each occurs."""
 
     def __init__(self, batch: pa.RecordBatch | pa.Table):
-        words, counts = (c.combine_chunks() if isinstance(c, pa.ChunkedArray) else c for c in (batch["words"], batch["counts"]))
+        words = batch["words"].to_pylist()
         self.size = len(words)
-        self.words = words.flatten().to_numpy(zero_copy_only=False).astype(np.int64)
-        self.counts = counts.flatten().to_numpy(zero_copy_only=False)
-        self.document = np.repeat(np.arange(self.size), pc.list_value_length(words).to_numpy(zero_copy_only=False))
+        self.ends = np.cumsum([0, *(len(w) // 2 for w in words)])
+        self.words = np.frombuffer(b"".join(words), "<u2")
+        self.counts = np.frombuffer(b"".join(batch["counts"].to_pylist()), "<u2")
+        self.document = np.repeat(np.arange(self.size), np.diff(self.ends))
 
 
 def with_words(docs: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """Each document's columns (all, or those named) in ``doc``, its hashed words with their counts, and its number of words.
 
-    A null text has no words.
+    Words and counts are 16-bit numbers; a count beyond them stays at the largest. A null text has no words.
     """
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = texts_as_bytes(batch["text"])
-            found = [np.unique(np.fromiter(map(crc32, words_of(t)), np.int64) % BUCKETS, return_counts=True) for t in texts]
-            ends = np.cumsum([0, *(len(w) for w, _ in found)])
-            words, counts = (np.concatenate([f[i] for f in found] or [[]]) for i in (0, 1))
-            yield pa.record_batch([batch["doc"], pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(words.astype(np.int16))),
-                                   pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(counts.astype(np.int32))),
+            found = [np.unique(np.fromiter(map(crc32, words_of(t)), np.uint32).astype(np.uint16) % BUCKETS, return_counts=True) for t in texts]
+            yield pa.record_batch([batch["doc"], pa.array([w.astype("<u2").tobytes() for w, _ in found], pa.binary()),
+                                   pa.array([np.minimum(n, 65_535).astype("<u2").tobytes() for _, n in found], pa.binary()),
                                    pa.array([len(t.split()) for t in texts], pa.int64())], ["doc", "words", "counts", "n_tokens"])
 
     packed = docs.select(F.struct(*(columns or docs.columns)).alias("doc"), "text")
     kind = packed.schema["doc"].dataType.simpleString()
-    return map_batches(packed, describe, f"doc {kind}, words array<smallint>, counts array<int>, n_tokens bigint")
+    return map_batches(packed, describe, f"doc {kind}, words binary, counts binary, n_tokens bigint")
 
 
 def _summed(rows: DataFrame, partial: Callable[[pa.RecordBatch], np.ndarray]) -> np.ndarray | None:
@@ -133,33 +141,40 @@ def _summed(rows: DataFrame, partial: Callable[[pa.RecordBatch], np.ndarray]) ->
 
 def fit_topics(rows: DataFrame, topics: int = TOPICS) -> TopicModel:
     """Fit on all documents, given with their hashed words; a few of them only tell where the centres start."""
-    rows = rows.filter("n_tokens > 0 and size(words) > 0")
+    rows = rows.filter("n_tokens > 0 and length(words) > 0").select("doc.doc_id", "words", "counts")
     held = _summed(rows.select("words", "counts"), lambda b: np.stack([
         np.bincount(HashedWords(b).words, minlength=BUCKETS), np.full(BUCKETS, b.num_rows)]).astype(float))
     if held is None:
-        return TopicModel(np.zeros(BUCKETS), np.zeros((0, BUCKETS)))
-    model = TopicModel(np.log((held[1] + 1) / np.maximum(held[0], 1)), np.zeros((0, BUCKETS)))
-    few = HashedWords(rows.select("words", "counts", F.xxhash64("doc.doc_id").alias("draw")).orderBy(
+        return TopicModel(np.zeros(BUCKETS), np.zeros((BUCKETS, 0)))
+    model = TopicModel(np.log((held[1] + 1) / np.maximum(held[0], 1)), np.zeros((BUCKETS, 0)))
+    few = HashedWords(rows.select("words", "counts", F.xxhash64("doc_id").alias("draw")).orderBy(
         "draw", "words", "counts").limit(START_SAMPLE).toArrow())
     weights, rng = model.vectors(few), np.random.default_rng(7)
     far = np.ones(few.size)
-    while len(model.centres) < topics and far.sum() > 1e-6:
+    while model.centres.shape[1] < topics and far.sum() > 1e-6:
         # Next a text drawn by how little it is like any centre so far.
         own = few.document == rng.choice(few.size, p=far / far.sum())
         centre = np.bincount(few.words[own], weights[own], BUCKETS)
-        model = TopicModel(model.rarity, np.append(model.centres, [centre], axis=0))
+        model = TopicModel(model.rarity, np.append(model.centres, centre[:, None], axis=1))
         unlike = 1 - np.bincount(few.document, weights * centre[few.words], few.size)
-        far = np.minimum(far, np.where(unlike > 1e-9, unlike, 0))
-    for _ in range(MOST_PASSES):
-        model, moving = model.moved(model.sums(few))
-        if not moving:
-            break
-    for _ in range(MOST_PASSES):
-        shipped = rows.sparkSession.sparkContext.broadcast(model)
-        model, moving = model.moved(_summed(rows.select("words", "counts"), lambda b, m=shipped: m.value.sums(HashedWords(b))))
-        if not moving:
-            break
-    return model
+        far = np.minimum(far, np.where(unlike > 1e-6, unlike, 0))
+    model = _settle(model, lambda m: m.sums(few))
+
+    def over_all(m: TopicModel) -> np.ndarray:
+        shipped = rows.sparkSession.sparkContext.broadcast(m)
+        return _summed(rows.select("words", "counts"), lambda b: shipped.value.sums(HashedWords(b)))
+
+    return _settle(model, over_all)
+
+
+def _settle(model: TopicModel, sums: Callable[[TopicModel], np.ndarray]) -> TopicModel:
+    """Moves the centres until another pass no longer brings the documents noticeably closer to them."""
+    before = 0.0
+    while True:
+        model, likeness = model.moved(sums(model))
+        if likeness <= before * (1 + SETTLED):
+            return model
+        before = likeness
 
 
 def with_topic(rows: DataFrame, model: TopicModel) -> DataFrame:
@@ -167,7 +182,7 @@ def with_topic(rows: DataFrame, model: TopicModel) -> DataFrame:
     def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             words = HashedWords(batch)
-            topics = shipped.value.topics(words, shipped.value.vectors(words))
+            topics, _ = shipped.value.topics(words, shipped.value.vectors(words))
             yield pa.record_batch([batch["doc"], pa.array(topics, pa.int32()), batch["n_tokens"]], ["doc", "topic", "n_tokens"])
 
     shipped = rows.sparkSession.sparkContext.broadcast(model)
@@ -182,6 +197,14 @@ def tempered_targets(cells: pd.DataFrame, margin: str, power: float = TEMPERING)
     return tempered * (found.sum() / max(tempered.sum(), 1.0))
 
 
+def weighted_targets(cells: pd.DataFrame, margin: str, weights: dict[str | None, float]) -> pd.Series:
+    """Tokens wanted per value of a margin by given weights; values without a weight, or without tokens, get none."""
+    found = cells.groupby(margin)["n_tokens"].sum().astype(float)
+    named = pd.Series({_NULL if value is None else value: float(w) for value, w in weights.items()})
+    wanted = named.reindex(found.index).fillna(0.0).where(found > 0, 0.0)
+    return wanted * (found.sum() / max(wanted.sum(), 1e-300))
+
+
 def nested_targets(cells: pd.DataFrame, outer: pd.Series, power: float = TEMPERING) -> pd.Series:
     """Tokens wanted per (language, topic): each language's target, split among its topics.
 
@@ -218,10 +241,12 @@ def rake(cells: pd.DataFrame, targets: dict[str, pd.Series], tolerance: float =
     return tokens
 
 
-def sampling_plan(docs: DataFrame, share: float = SAMPLE_SHARE, seed: int = 7,
-                  columns: Sequence[str] | None = None) -> DataFrame:
+def sampling_plan(docs: DataFrame, share: float = SAMPLE_SHARE, seed: int = 7, columns: Sequence[str] | None = None,
+                  weights: dict[str, dict[str | None, float]] | None = None) -> DataFrame:
     """Each document's columns (all, or those named) in ``doc`` with topic, n_tokens, probability, weight, copies and ``sampled``.
 
+    ``weights`` may give target weights for ``source`` and ``lang``, each by
+    value; a margin without any follows the shares found, tempered.
     Null sources and languages are groups of their own. A cell that would need
     more tokens than it has is taken whole, and its documents' weight above 1
     makes up for the rest: ``copies`` is the weight, rounded up or down at
@@ -232,15 +257,15 @@ def sampling_plan(docs: DataFrame, share: float = SAMPLE_SHARE, seed: int = 7,
     model = fit_topics(rows)
     described = with_topic(rows, model)
     narrow = with_topic(rows.select(F.struct("doc.source", "doc.lang").alias("doc"), "words", "counts", "n_tokens"), model)
-    # Null sources and languages share a spelling that no real one has.
-    named = {"source": F.coalesce("doc.source", F.lit("\0")), "lang": F.coalesce("doc.lang", F.lit("\0")), "topic": F.col("topic")}
+    named = {"source": F.coalesce("doc.source", F.lit(_NULL)), "lang": F.coalesce("doc.lang", F.lit(_NULL)), "topic": F.col("topic")}
     found = narrow.select(*[c.alias(m) for m, c in named.items()], "n_tokens").groupBy(*MARGINS).agg(
         F.sum("n_tokens").alias("n_tokens")).limit(MOST_CELLS + 1).toPandas()
     if len(found) > MOST_CELLS:
         raise ValueError(f"more than {MOST_CELLS} combinations of source, language and topic; group the sources first")
     found["lang_topic"] = found["lang"] + "/" + found["topic"].astype(str)
-    languages = tempered_targets(found, "lang")
-    raked = rake(found, {"source": tempered_targets(found, "source"), "lang": languages,
+    sources, languages = (weighted_targets(found, m, weights[m]) if m in (weights or {}) else tempered_targets(found, m)
+                          for m in ("source", "lang"))
+    raked = rake(found, {"source": sources, "lang": languages,
                          "lang_topic": nested_targets(found, languages)})
     found["wanted"] = share * np.divide(raked, found["n_tokens"], out=np.zeros(len(found)), where=found["n_tokens"] > 0)
     rates = F.broadcast(docs.sparkSession.createDataFrame(
@@ -263,7 +288,11 @@ def mixture_of_documents(spark: SparkSession, folder: str) -> DataFrame:
         "doc.doc_id", "doc.source", "doc.lang", "topic", "n_tokens", "probability", "weight", "sampled")
 
 
-def sampled_mixture(docs: DataFrame, share: float = SAMPLE_SHARE) -> DataFrame:
-    """The sampled documents with all their columns, those of scarce cells repeated by their weight."""
-    drawn = sampling_plan(docs, share).filter("sampled")
+def sampled_mixture(docs: DataFrame, share: float = SAMPLE_SHARE,
+                    weights: dict[str, dict[str | None, float]] | None = None) -> DataFrame:
+    """The sampled documents with all their columns, those of scarce cells repeated by their weight.
+
+    ``weights`` are target weights as in ``sampling_plan``.
+    """
+    drawn = sampling_plan(docs, share, weights=weights).filter("sampled")
     return drawn.select("doc", F.explode(F.array_repeat(F.lit(True), F.col("copies")))).select("doc.*")
