@@ -35,7 +35,7 @@ BUCKETS = 1 << 14
 # Documents among which the centres start, before all documents move them.
 START_SAMPLE = 3_000
 # The centres have settled when a pass adds no more than this share to the documents' likeness to them.
-SETTLED = 1e-3
+SETTLED = 2e-4
 # Targets follow the shares found, raised to this power: below 1, small groups gain.
 TEMPERING = 0.7
 # Tokens sampled, as a share of all.
@@ -44,8 +44,8 @@ TOLERANCE = 1e-5
 MOST_SWEEPS = 500
 # Combinations of source, language and topic that the driver holds and every task gets.
 MOST_CELLS = 1_000_000
-# Stands for a null source or language among their names.
-_NULL = "\0"
+# Stands for a null source or language among their names. Not "\0", at which pandas ends a text.
+_NULL = "\x01none"
 
 
 class TopicModel:
