@@ -1,13 +1,17 @@
-"""Near-duplicate detection by SimHash fingerprints filed under their near values.
+"""Near-duplicate detection by SimHash fingerprints and multi-index hashing.
 
 Each text becomes a 64-bit fingerprint: a bit is set when it is set in more
 than half of the hashes of the text's word shingles. Fingerprints that differ
 in few bits are then found without comparing pairs. Every distinct fingerprint
-is filed in a table under the keys of small Hamming balls: all values reached
-by flipping a few of its bits. Two fingerprints within the limit
-share at least one key, and those that share a key are checked on their whole
-distance. A key holds no more fingerprints than its ball has members, however
-many documents copy each other, so no bucket grows with the data.
+is cut into segments and filed in one table per segment, under the segment's value. Two
+fingerprints within the limit differ little in at least one segment, so
+looking up the small Hamming ball around each segment's value finds
+them; those found together are checked on their whole distance.
+
+Large groups of near copies, or very many fingerprints, fill some buckets with
+more fingerprints than can be compared. Those are split by the whole
+fingerprint: each is filed under all values near it, where a bucket holds no more
+than a ball has members. So no bucket grows with the data and no link is lost.
 """
 
 from __future__ import annotations
@@ -21,11 +25,14 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tarmac.llm.common import map_batches, read_documents, store, text_rows, texts_as_bytes
+from tarmac.llm.common import join_by_key, map_batches, read_documents, store, text_rows, texts_as_bytes
 from tarmac.session import cut_lineage
 
 HASH_SEED = 42
 BITS = 64
+SEGMENTS = 3
+# Fingerprints compared with each other in one bucket of a segment's table; fuller ones are split.
+BUCKET_PRINTS = 64
 # Shingles unpacked to bits at once (64 bytes each); a multiple of 255, the rows a byte can count.
 _CHUNK = 255 * 256
 
@@ -70,31 +77,55 @@ def fingerprints(docs: DataFrame, shingle_words: int = 3) -> DataFrame:
     return map_batches(text_rows(docs), of_batches, f"doc_id {id_type}, print bigint")
 
 
-def _ball(radius: int) -> list[int]:
-    """Signed 64-bit masks of at most ``radius`` set bits."""
-    masks = [sum(1 << b for b in bits) for r in range(radius + 1) for bits in combinations(range(BITS), r)]
+def _ball(radius: int, width: int = BITS) -> list[int]:
+    """Signed 64-bit masks of at most ``radius`` set bits among the lowest ``width``."""
+    masks = [sum(1 << b for b in bits) for r in range(radius + 1) for bits in combinations(range(width), r)]
     return [m - (1 << BITS) if m >> (BITS - 1) else m for m in masks]
 
 
-def near_links(prints: DataFrame, max_bits: int = 2) -> DataFrame:
-    """Links (a, b) that join all distinct fingerprints differing in at most ``max_bits`` bits.
+def _filed_by_segment(prints: DataFrame, max_bits: int, segments: int) -> DataFrame:
+    """Rows (key, print, own): each fingerprint under the values near its own value in every segment."""
+    cuts = [BITS * i // segments for i in range(segments + 1)]
+    keys = []
+    for i, (low, high) in enumerate(zip(cuts, cuts[1:], strict=False)):
+        value = F.shiftrightunsigned("print", low).bitwiseAND(F.lit((1 << (high - low)) - 1))
+        # Of the differing bits, no more than this fall into the segment that has fewest.
+        keys += [F.struct((value.bitwiseXOR(F.lit(m)) * segments + i).alias("key"), F.lit(m == 0).alias("own"))
+                 for m in _ball(max_bits // segments, high - low)]
+    return prints.select("print", F.explode(F.array(*keys)).alias("k")).select("k.key", "print", "k.own")
 
-    Linked fingerprints form the same connected groups as all such pairs
-    would; every link itself satisfies the limit.
-    """
+
+def _links_in_balls(prints: DataFrame, max_bits: int) -> DataFrame:
+    """Links between fingerprints filed under all whole values within half the limit."""
     inner, outer = _ball(max_bits // 2), _ball((max_bits + 1) // 2)
     masks = F.array(*[F.struct(F.lit(m).alias("mask"), F.lit(i < len(inner)).alias("near"))
                       for i, m in enumerate(outer)])
-    filed = (prints.select("print", F.explode(masks).alias("m"))
+    # Each row becomes many, so they are dealt to all cores first.
+    spread = prints.repartition(4 * prints.sparkSession.sparkContext.defaultParallelism, "print")
+    filed = (spread.select("print", F.explode(masks).alias("m"))
              .select(F.col("print").bitwiseXOR(F.col("m.mask")).alias("key"), "print", "m.near"))
     # At most one row per member of the ball around the key.
     shared = filed.groupBy("key").agg(F.min(F.when(F.col("near"), F.col("print"))).alias("hub"),
                                       F.collect_list("print").alias("members"))
     return (shared.filter((F.size("members") > 1) & F.col("hub").isNotNull())
-            .select(F.explode("members").alias("a"), F.col("hub").alias("b"))
-            .filter((F.col("a") != F.col("b"))
-                    & (F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= max_bits))
-            .distinct())
+            .select(F.explode("members").alias("a"), F.col("hub").alias("b")).filter(F.col("a") != F.col("b")))
+
+
+def near_links(prints: DataFrame, max_bits: int = 2, segments: int = SEGMENTS) -> DataFrame:
+    """Links (a, b) that join all distinct fingerprints differing in at most ``max_bits`` bits.
+
+    Linked fingerprints form the same connected groups as all such pairs
+    would; every link itself satisfies the limit. There must be two ``segments`` or more.
+    """
+    filed = _filed_by_segment(prints, max_bits, segments)
+    sizes = store(filed.groupBy("key").agg(F.count(F.lit(1)).alias("n")).filter("n > 1"))
+    met = join_by_key(filed, sizes, "key", "n")
+    buckets = met.filter(F.col("n") <= BUCKET_PRINTS).groupBy("key").agg(
+        F.collect_list(F.when(F.col("own"), F.col("print"))).alias("owners"), F.collect_list("print").alias("members"))
+    pairs = buckets.select(F.explode("owners").alias("a"), "members").select("a", F.explode("members").alias("b")).filter(F.col("a") != F.col("b"))
+    crowded = met.filter(F.col("n") > BUCKET_PRINTS).select("print").distinct()
+    return (pairs.unionByName(_links_in_balls(crowded, max_bits))
+            .filter(F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= max_bits).distinct())
 
 
 def connected_groups(links: DataFrame) -> DataFrame:
@@ -134,14 +165,14 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_bits: int = 2)
     row and never becomes a component's id unless the component has no other.
     """
     prints = store(fingerprints(docs, shingle_words))
-    classes = cut_lineage(prints.groupBy("print").agg(F.min("doc_id").alias("first_id")))
+    classes = cut_lineage(prints.groupBy("print").agg(F.min("doc_id").alias("first_id"), F.count(F.lit(1)).alias("copies")))
     groups = connected_groups(near_links(classes.select("print"), max_bits))
     linked = classes.join(groups, classes["print"] == groups["node"]).select("print", "root", "first_id")
     smallest = linked.groupBy("root").agg(F.min("first_id").alias("group_id"))
     linked = linked.join(smallest, "root").select("print", "group_id")
-    ids = classes.join(linked, "print", "left").select(
-        "print", F.coalesce("group_id", "first_id").alias("component_id"))
-    return prints.join(ids, "print").select(
+    ids = store(classes.join(linked, "print", "left").select(
+        "print", "copies", F.coalesce("group_id", "first_id").alias("component_id")))
+    return join_by_key(prints, ids, "print", "copies").select(
         "doc_id", F.lower(F.lpad(F.hex("print"), 16, "0")).alias("fingerprint"), "component_id")
 
 
