@@ -30,7 +30,8 @@ from sentencepiece import SentencePieceProcessor
 from tarmac.llm.common import Remembered, join_by_key, map_batches, read_documents, store
 from tarmac.llm.token_store import WordEncoder, default_tokenizer_file
 
-KNOWN_WORDS = 200_000
+# Distinct words that a worker remembers, aligned, and pieces of words by themselves.
+KNOWN_WORDS = 120_000
 # A single space between other characters begins a new token in both vocabularies.
 _SAFE_CUT = re.compile(r"(?<=\S) (?=\S)")
 _SPACE = "▁"
@@ -44,7 +45,7 @@ class Aligner:
     """
 
     def __init__(self, tokenizer_json: str, piece_model: bytes):
-        self.first = WordEncoder(tokenizer_json, specials_as_text=True)
+        self.first = WordEncoder(tokenizer_json, specials_as_text=True, known=KNOWN_WORDS)
         self.second = SentencePieceProcessor(model_proto=piece_model)
         letters = {chr(c): b for b, c in enumerate(self.first.letters.tolist())}
         vocabulary = self.first.tokenizer.get_vocab()

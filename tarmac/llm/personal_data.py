@@ -22,6 +22,7 @@ from tarmac.llm.common import read_documents
 
 # Characters before and after a span in which context words count.
 CONTEXT_CHARS = 40
+SPANS_AT_ONCE = 200
 
 
 def _digits(match: Column) -> Column:
@@ -109,10 +110,18 @@ def _spans(kind: Kind, matches: Column, between: Column) -> Column:
         return F.struct((start + F.length(match)).alias("at"),
                         F.when(fits, F.array_append(state["found"], span)).otherwise(state["found"]).alias("found"))
 
+    def add_some(state: Column, first: Column) -> Column:
+        steps = F.sequence(first, F.least(first + SPANS_AT_ONCE, F.size(matches)) - 1)
+        some = F.aggregate(steps, F.struct(state["at"].alias("at"), none.alias("found")), add)
+        # An array of one element gives its lambda a value computed once.
+        return F.aggregate(F.array(some), state, lambda old, new: F.struct(
+            new["at"].alias("at"), F.concat(old["found"], new["found"]).alias("found")))
+
     none = F.expr("cast(array() as array<struct<kind:string,start:int,`end`:int,score:double>>)")
-    steps = F.sequence(F.lit(0), F.size(matches) - 1)
+    # Every added span copies those before it, so they are gathered in short arrays first.
+    firsts = F.sequence(F.lit(0), F.size(matches) - 1, F.lit(SPANS_AT_ONCE))
     return F.when(F.size(matches) == 0, none).otherwise(
-        F.aggregate(steps, F.struct(F.lit(0).alias("at"), none.alias("found")), add, lambda s: s["found"]))
+        F.aggregate(firsts, F.struct(F.lit(0).alias("at"), none.alias("found")), add_some, lambda s: s["found"]))
 
 
 def personal_data(docs: DataFrame, kinds: tuple[Kind, ...] = KINDS) -> DataFrame:

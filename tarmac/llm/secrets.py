@@ -46,7 +46,8 @@ TOKEN_RULES = (
     Rule("chat_token", r"\bxox[abprs]-[A-Za-z0-9-]{10,}"),
     Rule("cloud_key", r"\bAIza[A-Za-z0-9_-]{35}"),
     Rule("payment_key", r"\b[rs]k_live_[A-Za-z0-9]{16,}"),
-    Rule("web_token", r"\beyJ[A-Za-z0-9_-]{8,}\.eyJ[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]{8,}"),
+    # Starts only where a run of such characters does, so that a long run is read once.
+    Rule("web_token", r"(?<![A-Za-z0-9_-])eyJ[A-Za-z0-9_-]{8,}\.eyJ[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]{8,}"),
 )
 RULES = BASE_RULES + TOKEN_RULES
 

@@ -73,7 +73,7 @@ class WordEncoder:
     otherwise they become those tokens, as in a plain call.
     """
 
-    def __init__(self, tokenizer_json: str, specials_as_text: bool = False):
+    def __init__(self, tokenizer_json: str, specials_as_text: bool = False, known: int = KNOWN_WORDS):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.tokenizer.encode_special_tokens = specials_as_text
@@ -81,8 +81,8 @@ class WordEncoder:
         self.model = self.tokenizer.model
         self.letters = _LETTERS
         # Ids are little-endian 32-bit bytes.
-        self.word_ids = Remembered(KNOWN_WORDS, self._encode_words)
-        self.piece_ids = Remembered(KNOWN_WORDS, self._encode_pieces)
+        self.word_ids = Remembered(known, self._encode_words)
+        self.piece_ids = Remembered(known, self._encode_pieces)
 
     def whole(self, texts: list[str]) -> list[bytes]:
         """The ids of each text, encoded by the tokenizer in one go."""
