@@ -37,7 +37,7 @@ SHARD_IDS = 2_000_000
 # Occurrences that make a pair worth a rule.
 MIN_PAIR_COUNT = 12
 # Distinct words, and pieces of words, whose ids a worker remembers.
-KNOWN_WORDS = 400_000
+KNOWN_WORDS = 150_000
 
 # A single space between other characters always begins a new piece.
 _SAFE_CUT = re.compile(r"(?<=\S) (?=\S)")
