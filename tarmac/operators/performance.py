@@ -1,8 +1,8 @@
-"""Operational performance analyses: aircraft turnarounds, delay build-up and route trends."""
+"""Operational performance analyses: aircraft turnarounds, delay build-up and shifts, and route trends."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tarmac.functions import cleanse as C
@@ -11,6 +11,9 @@ from tarmac.operators.sequence import sequence_within_groups
 from tarmac.operators.tails import LEG_ORDER_COLUMNS, TAIL_DAY, leg_order, tail_legs
 from tarmac.sources.tables import read_flight_records
 
+# Days with departures that each side of a shift in delays needs.
+SHIFT_DAYS = 28
+
 
 def _minutes(clock):
     """'HH:mm:ss' as minutes after midnight."""
@@ -115,6 +118,40 @@ def airport_hourly_congestion(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def delay_shifts(raw: DataFrame, least_days: int = SHIFT_DAYS) -> DataFrame:
+    """Per departure airport, the date that best splits its daily mean delays into two levels.
+
+    Flights are averaged per airport and date first, so a window sees one row a
+    day. Values are taken relative to the airport's mean: the error that a split
+    removes then follows from the sum and the number of the days before it.
+    """
+    days = raw.filter("ORIGINAIRPORTCODE is not null and FLIGHTDATE is not null and DEPDELAY is not null").groupBy(
+        "ORIGINAIRPORTCODE", "FLIGHTDATE").agg(F.avg("DEPDELAY").alias("delay"))
+    airport = Window.partitionBy("ORIGINAIRPORTCODE")
+    earlier = airport.orderBy("FLIGHTDATE").rowsBetween(Window.unboundedPreceding, -1)
+    # An airport whose days are all alike has no spread at all, whatever rounding its mean has.
+    mean = F.when(F.min("delay").over(airport) == F.max("delay").over(airport), F.col("delay")).otherwise(F.avg("delay").over(airport))
+    series = days.withColumns({"mean": mean, "days": F.count(F.lit(1)).over(airport)}).withColumn("off", F.col("delay") - F.col("mean"))
+    splits = series.select(
+        "ORIGINAIRPORTCODE", "FLIGHTDATE", "mean", F.count(F.lit(1)).over(earlier).alias("before"), "days",
+        F.sum("off").over(earlier).alias("off_before"), F.sum(F.col("off") * F.col("off")).over(airport).alias("error"),
+    ).withColumn("after", F.col("days") - F.col("before")).filter((F.col("before") >= least_days) & (F.col("after") >= least_days))
+    removed = F.col("off_before") * F.col("off_before") * (1 / F.col("before") + 1 / F.col("after"))
+    explained = F.when(F.col("error") > 0, F.least(removed / F.col("error"), F.lit(1.0)))
+    # Splits that differ by rounding alone are ties.
+    rank = F.struct(F.round(F.coalesce(explained, F.lit(0.0)), 12), -F.unix_date("FLIGHTDATE"))
+    best = splits.groupBy("ORIGINAIRPORTCODE").agg(F.max_by(F.struct(
+        F.col("FLIGHTDATE").alias("shift_date"), F.col("before").alias("days_before"), F.col("after").alias("days_after"),
+        (F.col("mean") + F.col("off_before") / F.col("before")).alias("level_before"),
+        (F.col("mean") - F.col("off_before") / F.col("after")).alias("level_after"), explained.alias("explained")), rank).alias("best"))
+    return best.select("ORIGINAIRPORTCODE", "best.*")
+
+
+def airport_delay_shifts(spark: SparkSession, folder: str) -> DataFrame:
+    """When each departure airport's delay level shifted most, and how clearly."""
+    return delay_shifts(read_flight_records(spark, folder))
+
+
 # Equivalent SQL (DuckDB), which the tests compare the jobs with.
 
 def _minutes_sql(c: str) -> str:
@@ -177,3 +214,19 @@ SELECT airport_code, hour, CAST(sum(dep) AS BIGINT) AS departures, CAST(sum(arr)
        CAST(sum(dep) + sum(arr) AS BIGINT) AS movements, avg(taxi_out) AS avg_taxi_out, avg(taxi_in) AS avg_taxi_in
 FROM m WHERE airport_code IS NOT NULL AND hour IS NOT NULL GROUP BY 1, 2
 """
+
+AIRPORT_DELAY_SHIFTS_SQL = f"""
+WITH s AS (SELECT ORIGINAIRPORTCODE, CAST(FLIGHTDATE AS DATE) AS day, avg(DEPDELAY) AS delay FROM flight_records
+           WHERE ORIGINAIRPORTCODE IS NOT NULL AND FLIGHTDATE IS NOT NULL AND DEPDELAY IS NOT NULL GROUP BY 1, 2),
+p AS (SELECT a.ORIGINAIRPORTCODE, a.day AS shift_date, count(*) FILTER (WHERE b.day < a.day) AS days_before,
+             count(*) FILTER (WHERE b.day >= a.day) AS days_after,
+             avg(b.delay) FILTER (WHERE b.day < a.day) AS level_before, avg(b.delay) FILTER (WHERE b.day >= a.day) AS level_after,
+             var_pop(b.delay) FILTER (WHERE b.day < a.day) AS spread_before,
+             var_pop(b.delay) FILTER (WHERE b.day >= a.day) AS spread_after, var_pop(b.delay) * count(*) AS undivided
+      FROM s a JOIN s b USING (ORIGINAIRPORTCODE) GROUP BY 1, 2),
+e AS (SELECT *, spread_before * days_before + spread_after * days_after AS error FROM p
+      WHERE days_before >= {SHIFT_DAYS} AND days_after >= {SHIFT_DAYS})
+SELECT ORIGINAIRPORTCODE, shift_date, days_before, days_after, level_before, level_after,
+       CASE WHEN undivided > 0 THEN 1 - error / undivided END AS explained
+FROM e QUALIFY row_number() OVER (PARTITION BY ORIGINAIRPORTCODE ORDER BY round(error, 8), shift_date) = 1
+"""

@@ -1,4 +1,4 @@
-"""How the flown schedule holds up: connections, disrupted days, traffic by weekday and fleet use."""
+"""How the flown schedule holds up: connections, disrupted days, traffic by weekday, fleet use and flights aloft."""
 
 from __future__ import annotations
 
@@ -17,11 +17,22 @@ LONGEST_CONNECTION = 180
 BASE_DAYS = 28
 
 
-def _minutes(clock: str) -> Column:
+def _minutes(clock: str | Column) -> Column:
     """'HH:mm:ss' as minutes after midnight."""
     return F.substring(clock, 1, 2).cast("int") * 60 + F.substring(clock, 4, 2).cast("int")
 
 
+def scheduled_flights(raw: DataFrame) -> DataFrame:
+    """Flights with a route, date and both clocks, and the minutes since 1970 at which they leave and land on schedule."""
+    day = F.unix_date("FLIGHTDATE").cast("bigint") * C.MINUTES_PER_DAY
+    clocked = raw.withColumns({"day": day, "dep": C.parse_clock("CRSDEPTIME"), "arr": C.parse_clock("CRSARRTIME")}).dropna(
+        subset=["ORIGINAIRPORTCODE", "DESTAIRPORTCODE", "day", "dep", "arr"])
+    next_day = F.when(F.col("arr") > F.col("dep"), 0).otherwise(C.MINUTES_PER_DAY)
+    return clocked.select(
+        "AIRLINECODE", "ORIGINAIRPORTCODE", "DESTAIRPORTCODE", "DEPDELAY", "ARRDELAY",
+        (F.col("day") + _minutes("dep")).alias("leaves"), (F.col("day") + _minutes("arr") + next_day).alias("lands"))
+
+
 def missed_connections(raw: DataFrame) -> DataFrame:
     """Per airport of transfer and airline, the connections on schedule and those that delays break.
 
@@ -29,14 +40,7 @@ def missed_connections(raw: DataFrame) -> DataFrame:
     meets the departures of its airline and airport in at most two of them,
     however many flights the airport has.
     """
-    day = F.datediff("FLIGHTDATE", F.lit("1970-01-01").cast("date")).cast("bigint") * C.MINUTES_PER_DAY
-    clocked = raw.select(*STAGING_COLUMNS).distinct().select(
-        "AIRLINECODE", "ORIGINAIRPORTCODE", "DESTAIRPORTCODE", "DEPDELAY", "ARRDELAY", day.alias("day"),
-        C.parse_clock("CRSDEPTIME").alias("dep"), C.parse_clock("CRSARRTIME").alias("arr")).dropna(
-            subset=["AIRLINECODE", "ORIGINAIRPORTCODE", "DESTAIRPORTCODE", "day", "dep", "arr"])
-    next_day = F.when(F.col("arr") > F.col("dep"), 0).otherwise(C.MINUTES_PER_DAY)
-    flights = clocked.withColumns({"leaves": F.col("day") + _minutes("dep"),
-                                   "lands": F.col("day") + _minutes("arr") + next_day})
+    flights = scheduled_flights(raw.select(*STAGING_COLUMNS).distinct()).dropna(subset=["AIRLINECODE"])
 
     def slot(minute: Column) -> Column:
         return F.floor(minute / LONGEST_CONNECTION)
@@ -123,6 +127,44 @@ def fleet_in_service(spark: SparkSession, folder: str) -> DataFrame:
         (F.coalesce(F.sum("minutes"), F.lit(0)) / 60 / F.sum("days")).alias("block_hours_per_day"))
 
 
+def flights_aloft(raw: DataFrame) -> DataFrame:
+    """Per airline and day, the flights in the air and the most of them in one minute.
+
+    Each flight adds one to its first minute of a day and takes it back at the
+    minute of landing. These changes are summed per minute first, so a day
+    has at most 1,440 rows to run through, however many flights it has.
+    """
+    day_start = F.unix_date("FLIGHTDATE").cast("bigint") * C.MINUTES_PER_DAY
+    taxi_out, taxi_in = C.whole_number("TAXIOUT"), C.whole_number("TAXIIN")
+    takeoff = day_start + _minutes(C.parse_clock("CRSDEPTIME")) + F.col("DEPDELAY") + taxi_out
+    flights = raw.select(*STAGING_COLUMNS).distinct().select(
+        "AIRLINECODE", takeoff.alias("up"), (takeoff + F.col("ACTUALELAPSEDTIME") - taxi_out - taxi_in).alias("down"),
+    ).filter("down > up")
+
+    def day_of(minute: Column) -> Column:
+        return F.floor(minute / C.MINUTES_PER_DAY).cast("int")
+
+    pieces = flights.withColumn("day", F.explode(F.sequence(day_of(F.col("up")), day_of(F.col("down") - 1))))
+    midnight = F.col("day").cast("bigint") * C.MINUTES_PER_DAY
+    changes = pieces.select("AIRLINECODE", "day", F.inline(F.array(
+        F.struct(F.greatest(F.col("up") - midnight, F.lit(0)).alias("minute"), F.lit(1).alias("started"), F.lit(1).alias("change")),
+        F.struct((F.col("down") - midnight).alias("minute"), F.lit(0).alias("started"), F.lit(-1).alias("change")),
+    ))).filter(F.col("minute") < C.MINUTES_PER_DAY)
+    minutes = changes.groupBy("AIRLINECODE", "day", "minute").agg(F.sum("started").alias("started"), F.sum("change").alias("change"))
+    so_far = Window.partitionBy("AIRLINECODE", "day").orderBy("minute").rowsBetween(Window.unboundedPreceding, 0)
+    peaks = minutes.withColumn("aloft", F.sum("change").over(so_far)).groupBy("AIRLINECODE", "day").agg(
+        F.sum("started").alias("flights"), F.max(F.struct("aloft", (-F.col("minute")).alias("before"))).alias("peak"))
+    date = F.date_from_unix_date("day")
+    return peaks.select(
+        "AIRLINECODE", date.alias("day"), "flights", F.col("peak.aloft").alias("peak"),
+        (date.cast("timestamp_ntz") + F.make_dt_interval(mins=(-F.col("peak.before")).cast("int"))).alias("peak_at"))
+
+
+def peak_flights_aloft(spark: SparkSession, folder: str) -> DataFrame:
+    """The most flights each airline has in the air at once on each day: a lower bound for its fleet."""
+    return flights_aloft(read_flight_records(spark, folder))
+
+
 # Equivalent SQL (DuckDB), which the tests compare the jobs with.
 
 _DISTINCT_FACT = model.FLIGHT_FACT_SQL.replace("FROM flight_records", "FROM (SELECT DISTINCT * FROM flight_records)")
@@ -159,6 +201,27 @@ b AS (SELECT *, disrupted / flights AS disrupted_share,
 SELECT *, disrupted_share - base_share AS excess FROM b
 """
 
+# Counts the flights of every single minute.
+PEAK_FLIGHTS_ALOFT_SQL = """
+WITH raw AS (SELECT DISTINCT * FROM flight_records),
+t AS (SELECT AIRLINECODE, CAST(FLIGHTDATE AS DATE) AS d, DEPDELAY, ACTUALELAPSEDTIME, lpad(CRSDEPTIME, 4, '0') AS clock,
+             CASE WHEN regexp_full_match(TAXIOUT, '[+-]?[0-9]+') THEN TRY_CAST(TAXIOUT AS BIGINT) END AS o,
+             CASE WHEN regexp_full_match(TAXIIN, '[+-]?[0-9]+') THEN TRY_CAST(TAXIIN AS BIGINT) END AS i FROM raw),
+f AS (SELECT row_number() OVER () AS id, AIRLINECODE, ACTUALELAPSEDTIME - o - i AS long,
+             date_diff('minute', TIMESTAMP '1970-01-01', CAST(d AS TIMESTAMP)) + DEPDELAY + o + CASE
+                 WHEN regexp_full_match(clock, '([01][0-9]|2[0-3])[0-5][0-9]')
+                 THEN CAST(substr(clock, 1, 2) AS BIGINT) * 60 + CAST(substr(clock, 3, 2) AS BIGINT)
+                 WHEN clock = '2400' THEN 0 END AS up FROM t),
+m AS (SELECT id, AIRLINECODE, unnest(range(up, up + long)) AS minute FROM f WHERE long > 0 AND up IS NOT NULL),
+n AS (SELECT AIRLINECODE, minute, count(*) AS aloft FROM m GROUP BY 1, 2),
+d AS (SELECT AIRLINECODE, minute // 1440 AS day, count(DISTINCT id) AS flights FROM m GROUP BY 1, 2),
+p AS (SELECT AIRLINECODE, minute // 1440 AS day, minute, aloft FROM n
+      QUALIFY row_number() OVER (PARTITION BY AIRLINECODE, day ORDER BY aloft DESC, minute) = 1)
+SELECT d.AIRLINECODE, DATE '1970-01-01' + CAST(d.day AS INTEGER) AS day, d.flights, p.aloft AS peak,
+       TIMESTAMP '1970-01-01' + to_minutes(p.minute) AS peak_at
+FROM d JOIN p ON d.AIRLINECODE IS NOT DISTINCT FROM p.AIRLINECODE AND d.day = p.day
+"""
+
 WEEKDAY_TRAFFIC_PROFILE_SQL = f"""
 WITH flight_fact AS ({model.FLIGHT_FACT_SQL}),
 date_dim AS ({model.DATE_DIM_SQL.replace("DATE '2025-02-13'", "current_date")}),

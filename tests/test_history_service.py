@@ -14,6 +14,7 @@ CASES = [
     (service.airport_disruption_days, service.AIRPORT_DISRUPTION_DAYS_SQL),
     (service.weekday_traffic_profile, service.WEEKDAY_TRAFFIC_PROFILE_SQL),
     (service.fleet_in_service, service.FLEET_IN_SERVICE_SQL),
+    (service.peak_flights_aloft, service.PEAK_FLIGHTS_ALOFT_SQL),
     (geography.geography_totals_by_region, geography.GEOGRAPHY_TOTALS_BY_REGION_SQL),
 ]
 
