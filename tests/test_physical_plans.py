@@ -38,6 +38,11 @@ def test_view_joins_are_broadcast(spark, sf_small):
     assert "SortMergeJoin" not in plan and "ShuffledHashJoin" not in plan
 
 
+def test_view_cleans_a_flight_before_the_joins_repeat_it(spark, sf_small):
+    plan = _plan(model.view_from_staging(spark, read_flight_records(spark, sf_small)))
+    assert plan.rindex("BroadcastHashJoin") < plan.index("Generate inline") < plan.index("flight_records.parquet")
+
+
 def test_scans_read_only_needed_columns(spark, sf_small):
     df = reports.delay_by_route(spark, sf_small)
     plan = df._jdf.queryExecution().executedPlan().toString()
