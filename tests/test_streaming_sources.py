@@ -43,3 +43,15 @@ def test_text_stream_line_positions(spark, scratch_dir):
     staged = sorted((r.line_no, r.TRANSACTIONID) for r in S.staged_lines(spark, root).collect())
     assert staged == [(2, "1"), (3, "2")]
     assert S.quarantined_lines(spark, root).count() == 0
+
+
+def test_small_deliveries_share_a_batch(spark, scratch_dir):
+    landing = os.path.join(scratch_dir, "inbound")
+    os.makedirs(landing)
+    for i in range(5):
+        _delivery(os.path.join(landing, f"flights_{i:06}.psv.gz"), [_row(str(i), "AAA")], 1_700_000_000 + i)
+    for name, limit, batches in [("shared", None, 1), ("single", 1, 5)]:
+        root, cp = os.path.join(scratch_dir, name, "out"), os.path.join(scratch_dir, name, "cp")
+        S.start_stage_flight_lines(S.delivery_text_stream(spark, landing, limit), root, cp).awaitTermination()
+        assert sorted(r.TRANSACTIONID for r in S.staged_lines(spark, root).collect()) == list("01234")
+        assert len([f for f in os.listdir(os.path.join(root, "staging")) if f.startswith("batch_id=")]) == batches
