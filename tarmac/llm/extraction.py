@@ -210,26 +210,49 @@ def _own_text(lines: list[tuple[str, int]], neighbour: list[tuple[str, int]] | N
                        if place == _ARTICLE or ((place == _DOUBTFUL or not declared) and (not s or copies)))
 
 
-# Pages of a large host that are compared among themselves.
+# Fewest pages, on average, in the groups that pages are dealt into.
 GROUP_PAGES = 500
 
 
+def _dealt(pages: DataFrame) -> DataFrame:
+    """The pages with their host, path and ``part``: a run of the host's pages in order, ended by its neighbours' pages.
+
+    Runs begin at pages picked by a hash, fewer than about ``HOT_KEYS`` of them
+    in all, so that no task gets all of a large host. The first and last page
+    of a run are also dealt to the run beside it, there with ``own`` false:
+    every page meets both its neighbours, wherever the runs begin.
+    """
+    url = F.coalesce("url", F.lit(""))
+    keyed = pages.select("page_id", "url", "html", F.lower(F.regexp_extract(url, r"^[^/?#]*//([^/?#]*)", 1)).alias("host"),
+                         F.regexp_extract(url, r"^[^/?#]*//[^/?#]*([^?#]*)", 1).alias("path"))
+    place = F.struct("path", url.alias("url"), "page_id")
+    apart = max(GROUP_PAGES, pages.count() // HOT_KEYS)
+    starts = (keyed.filter(F.pmod(F.xxhash64("path", "url", "page_id"), F.lit(apart)) == 0)
+              .groupBy("host").agg(F.collect_set(place).alias("starts")))
+    run = F.when(F.col("starts").isNull(), 0).otherwise(F.size(F.filter("starts", lambda s: s <= F.col("place"))))
+    placed = keyed.withColumn("place", place).join(F.broadcast(starts), "host", "left").withColumn("run", run)
+    ends = placed.filter("starts is not null").groupBy("host", "run").agg(F.max("place").alias("end"))
+    parts = F.array("run", F.when(F.array_contains("starts", F.col("place")), F.col("run") - 1),
+                    F.when((F.col("place") == F.col("end")) & (F.col("run") < F.size("starts")), F.col("run") + 1))
+    return (placed.join(F.broadcast(ends), ["host", "run"], "left")
+            .select("page_id", "url", "html", "host", "path", "run", F.explode(F.array_compact(parts)).alias("part"))
+            .withColumn("own", F.col("part") == F.col("run")).drop("run"))
+
+
 def main_texts(pages: DataFrame) -> DataFrame:
     """One row (page_id, url, text, n_chars) per page; null or empty html gives an empty text.
 
     A page is compared with the one before or after it in the order of host
     and path, whichever shares more of its path. The only page of a host has
-    none to compare with, and pages without a URL are not compared. A host with
-    a noticeable share of all pages is dealt by the hash of the path into groups of about
-    ``GROUP_PAGES``, each compared within itself, so that no task gets all of
-    them. Groups depend on the pages alone, not on how many tasks there are.
+    none to compare with, and pages without a URL are not compared. How many
+    pages or tasks there are has no influence on this.
     """
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def rows() -> Iterator[tuple]:
             for batch in batches:
                 groups = zip(batch["host"].to_pylist(), batch["part"].to_pylist(), strict=True)
                 yield from zip(batch["page_id"].to_pylist(), batch["url"].to_pylist(), groups, batch["path"].to_pylist(),
-                               map(text_lines, (h or "" for h in batch["html"].to_pylist())), strict=True)
+                               map(text_lines, (h or "" for h in batch["html"].to_pylist())), batch["own"].to_pylist(), strict=True)
 
         def packed(found: list[tuple]) -> pa.RecordBatch:
             ids, urls, texts = zip(*found, strict=True)
@@ -240,7 +263,7 @@ def main_texts(pages: DataFrame) -> DataFrame:
         done: list[tuple] = []
         chars = 0
         for after in _with_last(rows()):
-            if page is not None:
+            if page is not None and page[5]:
                 near = [p for p in (before, after) if p is not None and page[2][0] and p[2] == page[2]]
                 best = max(near, key=lambda p: _common_prefix(p[3], page[3]), default=None)
                 done.append((page[0], page[1], _own_text(page[4], best[4] if best else None)))
@@ -253,17 +276,8 @@ def main_texts(pages: DataFrame) -> DataFrame:
             yield packed(done)
 
     id_kind = {"bigint": pa.int64(), "int": pa.int32()}.get(pages.schema["page_id"].dataType.simpleString(), pa.string())
-    url = F.coalesce("url", F.lit(""))
-    keyed = pages.select("page_id", "url", "html", F.lower(F.regexp_extract(url, r"^[^/?#]*//([^/?#]*)", 1)).alias("host"),
-                         F.regexp_extract(url, r"^[^/?#]*//[^/?#]*([^?#]*)", 1).alias("path"))
-    sizes = keyed.groupBy("host").agg(F.count(F.lit(1)).alias("pages"))
-    total = pages.count()
-    # Fewer than HOT_KEYS hosts can have more than that share of the pages.
-    large = F.broadcast(sizes.filter((F.col("pages") > GROUP_PAGES) & (F.col("pages") * HOT_KEYS > total)))
-    part = F.pmod(F.xxhash64("path", F.when(F.col("host") == "", F.col("page_id"))), F.ceil(F.col("pages") / GROUP_PAGES))
-    dealt = keyed.join(large, "host", "left").select("page_id", "url", "html", "host", "path", F.coalesce(part, F.lit(0)).alias("part"))
     order = ["host", "part", "path", "url", "page_id"]
-    return map_batches(dealt.repartition("host", "part").sortWithinPartitions(*order), extract,
+    return map_batches(_dealt(pages).repartition("host", "part").sortWithinPartitions(*order), extract,
                        f"page_id {pages.schema['page_id'].dataType.simpleString()}, url string, text string, n_chars bigint")
 
 
