@@ -211,7 +211,7 @@ def _own_text(lines: list[tuple[str, int]], neighbour: list[tuple[str, int]] | N
 
 
 # Fewest pages, on average, in the groups that pages are dealt into.
-GROUP_PAGES = 500
+GROUP_PAGES = 100
 
 
 def _dealt(pages: DataFrame) -> DataFrame:
