@@ -3,6 +3,8 @@
 import gzip
 import os
 
+import pytest
+
 from tarmac.schemas import STAGING_COLUMNS
 from tarmac.streaming import deliveries as S
 
@@ -55,3 +57,20 @@ def test_small_deliveries_share_a_batch(spark, scratch_dir):
         S.start_stage_flight_lines(S.delivery_text_stream(spark, landing, limit), root, cp).awaitTermination()
         assert sorted(r.TRANSACTIONID for r in S.staged_lines(spark, root).collect()) == list("01234")
         assert len([f for f in os.listdir(os.path.join(root, "staging")) if f.startswith("batch_id=")]) == batches
+
+
+@pytest.mark.parametrize("start", [S.start_dest_traffic_counts])
+def test_state_has_at_most_a_partition_per_core(spark, scratch_dir, start):
+    landing = os.path.join(scratch_dir, "inbound")
+    os.makedirs(landing)
+    _delivery(os.path.join(landing, "flights_000001.psv.gz"), [_row("1", "AAA")], 1_700_000_000)
+    cp = os.path.join(scratch_dir, "cp")
+    configured = spark.conf.get(S.SHUFFLE_PARTITIONS)
+    try:
+        spark.conf.set(S.SHUFFLE_PARTITIONS, "40")
+        start(S.delivery_text_stream(spark, landing), os.path.join(scratch_dir, "out"), cp).awaitTermination()
+        assert spark.conf.get(S.SHUFFLE_PARTITIONS) == "40"
+    finally:
+        spark.conf.set(S.SHUFFLE_PARTITIONS, configured)
+    partitions = [p for p in os.listdir(os.path.join(cp, "state", "0")) if p.isdigit()]
+    assert len(partitions) == spark.sparkContext.defaultParallelism
