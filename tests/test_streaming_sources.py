@@ -59,7 +59,7 @@ def test_small_deliveries_share_a_batch(spark, scratch_dir):
         assert len([f for f in os.listdir(os.path.join(root, "staging")) if f.startswith("batch_id=")]) == batches
 
 
-@pytest.mark.parametrize("start", [S.start_dest_traffic_counts, S.start_running_airline_counts])
+@pytest.mark.parametrize("start", [S.start_dest_traffic_counts, S.start_running_airline_counts, S.start_dedupe_lines])
 def test_state_has_at_most_a_partition_per_core(spark, scratch_dir, start):
     landing = os.path.join(scratch_dir, "inbound")
     os.makedirs(landing)
