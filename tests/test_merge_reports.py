@@ -6,6 +6,7 @@ import pytest
 
 from tarmac.operators import deliveries, history, model, monthly, totals
 from tarmac.plans import changes
+from tarmac.schemas import FACT_COLUMNS
 from tarmac.sources import sinks
 from tests.oracle import assert_same
 
@@ -61,6 +62,25 @@ def test_changes_count_repeated_rows(spark):
     assert updated.exceptAll(after).isEmpty() and after.exceptAll(updated).isEmpty()
 
 
+def test_changes_of_joined_rows(spark):
+    # Label x of key 1 goes, y comes twice; key 2 has a label only before, key 3 only afterwards.
+    before = spark.createDataFrame([(1, 7), (1, 7), (2, 8), (3, 9), (None, 5)], "k int, v int")
+    after = spark.createDataFrame([(1, 7), (2, 8), (3, 9), (None, 5), (None, 6)], "k int, v int")
+    old = spark.createDataFrame([(1, "x"), (1, "z"), (2, "q"), (None, "n")], "k int, label string")
+    new = spark.createDataFrame([(1, "y"), (1, "y"), (1, "z"), (3, "r"), (None, "m")], "k int, label string")
+    found = changes.row_changes(before, after, {"k": (old, new)})
+    whole = changes.row_changes(before.join(old, "k", "left"), after.join(new, "k", "left"))
+    assert found.count() == 8
+    assert found.exceptAll(whole).isEmpty() and whole.exceptAll(found).isEmpty()
+
+
+def test_changes_compare_flights_before_joining_labels(spark, sf_small, monkeypatch):
+    compared = []
+    monkeypatch.setattr(changes, "_counted", lambda b, a, names, real=changes._counted: compared.append(b.columns) or real(b, a, names))
+    changes.snapshot_changes(spark, sf_small)
+    assert compared[0] == FACT_COLUMNS and max(map(len, compared[1:])) < 5
+
+
 def test_view_reads_staging_once(spark, sf_small):
     plan = model.build_flight_view(spark, sf_small)._jdf.queryExecution().executedPlan().toString()
     assert plan.count(os.path.join(sf_small, "flight_records.parquet")) == 1
