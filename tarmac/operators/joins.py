@@ -41,3 +41,17 @@ def broadcast_if_small(df: DataFrame, max_bytes: int = DEFAULT_BROADCAST_BYTES)
     if measured_bytes(measured) <= max_bytes:
         return F.broadcast(measured)
     return measured
+
+
+def without_repeats(df: DataFrame) -> DataFrame:
+    """``df`` with exact repeated rows removed (nulls equal), for wide rows of which few repeat.
+
+    A first pass counts 64-bit hashes of whole rows. Rows whose hash occurs once have no
+    copy and pass through; only the others are compared in full. So tasks hold hashes, not
+    rows, and hardly any rows are shuffled. ``df`` is read several times and must give the same rows each time.
+    """
+    marked = df.withColumn("_hash", F.xxhash64(*df.columns))
+    repeated = broadcast_if_small(
+        marked.groupBy("_hash").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select("_hash"))
+    single = marked.join(repeated, "_hash", "left_anti").select(*df.columns)
+    return single.unionByName(marked.join(repeated, "_hash", "left_semi").select(*df.columns).distinct())

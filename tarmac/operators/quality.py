@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 
 from tarmac.functions import cleanse as C
 from tarmac.operators import model
-from tarmac.operators.joins import broadcast_if_small
+from tarmac.operators.joins import broadcast_if_small, without_repeats
 from tarmac.schemas import (
     CLOCK_COLUMNS,
     DATE_KEY_WIDTH,
@@ -219,7 +219,7 @@ def duplicate_transactions(spark: SparkSession, folder: str) -> DataFrame:
 
 def dedupe_flight_records(spark: SparkSession, folder: str) -> DataFrame:
     """Staged flights with exact repeated rows removed (nulls equal), values unchanged."""
-    return read_flight_records(spark, folder).select(*STAGING_COLUMNS).distinct()
+    return without_repeats(read_flight_records(spark, folder).select(*STAGING_COLUMNS))
 
 
 # Documented cleaning variants and their disagreements --------------------------------------

@@ -3,6 +3,7 @@
 from pyspark.sql import functions as F
 
 from tarmac.operators import maps, model, quality, reports, rollups
+from tarmac.operators.joins import without_repeats
 from tarmac.sources.geo import read_airport_geo
 from tarmac.sources.tables import read_flight_records
 
@@ -59,3 +60,19 @@ def test_tag_row_filter_reaches_the_scan(spark, sf_small):
 def test_filters_reach_the_scan(spark, sf_small):
     plan = reports.cancellation_rate_by_origin(spark, sf_small)._jdf.queryExecution().executedPlan().toString()
     assert "IsNotNull(ORIGINAIRPORTCODE)" in plan
+
+
+def test_repeats_are_removed_with_nulls_equal(spark):
+    # Rows one and two differ, but hash alike, as nulls add nothing to a hash.
+    rows = [("a", None, 1), (None, "a", 1), ("b", None, None), ("b", None, None), (None, None, None), (None, None, None), ("c", "c", 2)]
+    df = spark.createDataFrame(rows, "x string, y string, n int")
+    assert sorted(map(tuple, without_repeats(df).collect()), key=str) == sorted(set(rows), key=str)
+
+
+def _passes_single_rows_on(df) -> bool:
+    """Whether rows without a copy are told apart by a join instead of being grouped with all others."""
+    return "LeftAnti" in _plan(df)
+
+
+def test_dedupe_groups_only_rows_with_copies(spark, sf_small):
+    assert _passes_single_rows_on(quality.dedupe_flight_records(spark, sf_small))
