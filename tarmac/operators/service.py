@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tarmac.functions import cleanse as C
 from tarmac.operators import model
+from tarmac.operators.joins import without_repeats
 from tarmac.schemas import STAGING_COLUMNS
 from tarmac.sources import sinks
 from tarmac.sources.tables import read_flight_records
@@ -137,7 +138,7 @@ def flights_aloft(raw: DataFrame) -> DataFrame:
     day_start = F.unix_date("FLIGHTDATE").cast("bigint") * C.MINUTES_PER_DAY
     taxi_out, taxi_in = C.whole_number("TAXIOUT"), C.whole_number("TAXIIN")
     takeoff = day_start + _minutes(C.parse_clock("CRSDEPTIME")) + F.col("DEPDELAY") + taxi_out
-    flights = raw.select(*STAGING_COLUMNS).distinct().select(
+    flights = without_repeats(raw.select(*STAGING_COLUMNS)).select(
         "AIRLINECODE", takeoff.alias("up"), (takeoff + F.col("ACTUALELAPSEDTIME") - taxi_out - taxi_in).alias("down"),
     ).filter("down > up")
 

@@ -2,7 +2,7 @@
 
 from pyspark.sql import functions as F
 
-from tarmac.operators import maps, model, quality, reports, rollups
+from tarmac.operators import maps, model, quality, reports, rollups, service
 from tarmac.operators.joins import without_repeats
 from tarmac.sources.geo import read_airport_geo
 from tarmac.sources.tables import read_flight_records
@@ -76,3 +76,7 @@ def _passes_single_rows_on(df) -> bool:
 
 def test_dedupe_groups_only_rows_with_copies(spark, sf_small):
     assert _passes_single_rows_on(quality.dedupe_flight_records(spark, sf_small))
+
+
+def test_flights_aloft_groups_only_rows_with_copies(spark, sf_small):
+    assert _passes_single_rows_on(service.peak_flights_aloft(spark, sf_small))
