@@ -41,7 +41,7 @@ def missed_connections(raw: DataFrame) -> DataFrame:
     meets the departures of its airline and airport in at most two of them,
     however many flights the airport has.
     """
-    flights = scheduled_flights(raw.select(*STAGING_COLUMNS).distinct()).dropna(subset=["AIRLINECODE"])
+    flights = scheduled_flights(without_repeats(raw.select(*STAGING_COLUMNS))).dropna(subset=["AIRLINECODE"])
 
     def slot(minute: Column) -> Column:
         return F.floor(minute / LONGEST_CONNECTION)

@@ -80,3 +80,7 @@ def test_dedupe_groups_only_rows_with_copies(spark, sf_small):
 
 def test_flights_aloft_groups_only_rows_with_copies(spark, sf_small):
     assert _passes_single_rows_on(service.peak_flights_aloft(spark, sf_small))
+
+
+def test_connections_group_only_rows_with_copies(spark, sf_small):
+    assert _passes_single_rows_on(service.missed_connections_by_airport(spark, sf_small))
