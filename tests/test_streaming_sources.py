@@ -1,11 +1,13 @@
 """Streaming from raw delivery files: whole-file reads give exact line numbers and receipt times."""
 
+import datetime as dt
 import gzip
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
-from tarmac.schemas import STAGING_COLUMNS
+from tarmac.schemas import FLIGHT_LINE_DDL, STAGING_COLUMNS
 from tarmac.streaming import deliveries as S
 
 
@@ -74,3 +76,26 @@ def test_state_has_at_most_a_partition_per_core(spark, scratch_dir, start):
         spark.conf.set(S.SHUFFLE_PARTITIONS, configured)
     partitions = [p for p in os.listdir(os.path.join(cp, "state", "0")) if p.isdigit()]
     assert len(partitions) == spark.sparkContext.defaultParallelism
+
+
+def test_daily_report_parses_each_line_once(spark, scratch_dir, monkeypatch):
+    # Made-up flights in two deliveries; the second has one line behind the watermark.
+    def line(i, day, delay):
+        return "|".join([str(i), day, *[""] * 16, delay, *[""] * 12])
+
+    rows = [("a", 2, dt.datetime(2024, 3, 1), line(1, "2024-02-28", "20")), ("a", 3, dt.datetime(2024, 3, 1), line(2, "2024-02-28", "")),
+            ("b", 2, dt.datetime(2024, 3, 2), line(3, "2024-02-28", "5")), ("b", 3, dt.datetime(2024, 3, 2), line(4, "2024-01-01", "30"))]
+    landing = os.path.join(scratch_dir, "landing")
+    spark.createDataFrame(rows, FLIGHT_LINE_DDL).coalesce(1).write.parquet(landing)
+    parsed = spark.sparkContext.accumulator(0)
+
+    def seen(txt):
+        parsed.add(1)
+        return txt
+
+    judge = S.D.judge_lines
+    monkeypatch.setattr(S.D, "judge_lines", lambda lines: judge(lines.withColumn("txt", F.udf(seen).asNondeterministic()("txt"))))
+    root = os.path.join(scratch_dir, "out")
+    S.start_daily_ontime_with_watermark(S.delivery_line_stream(spark, landing), root, os.path.join(scratch_dir, "cp")).awaitTermination()
+    assert [tuple(r) for r in S.daily_ontime(spark, root).collect()] == [(dt.date(2024, 2, 28), 3, 1, 0)]
+    assert parsed.value == len(rows)
